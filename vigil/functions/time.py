@@ -79,3 +79,9 @@ def within_hours(ts: Column, start_second: int = 6 * 3600, end_second: int = 23
 
 def _clock_text(second: int) -> str:
     return f"{second // 3600:02d}:{second % 3600 // 60:02d}:{second % 60:02d}.000000"
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock literal (no time zone), independent of the session's
+    and the Python process's time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
