@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil.operators.series import (
     clean_points, milestone_progress, next_milestone, next_on_path, path_arrays, prepare_series,
     running_total, series_endpoints, split_targets, target_path, target_progress)
-from vigil.session import join_path, output_root
+from vigil.session import join_path, run_folder
 from vigil.sources.sinks import export_sections
 from vigil.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def progress_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     series and the target paths as report sections under ``out_dir``
     (default: the session's output folder).  Returns the progress section as
     read back from the written data."""
-    root = out_dir or join_path(output_root(spark), "progress_report")
+    root = out_dir or run_folder(spark, "progress_report")
     sections = {
         "series": cleaned_series(spark, data_dir),
         "targets": metric_target_paths(spark, data_dir),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (runtime
@@ -62,3 +64,10 @@ def join_path(root: str, *parts: str) -> str:
     for part in parts:
         out += "/" + str(part).strip("/")
     return out
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the output root.  Jobs
+    write their default outputs here, so a run never replaces data that an
+    earlier run (or anyone else) wrote."""
+    return join_path(output_root(spark), job, f"run-{uuid.uuid4().hex[:16]}")
