@@ -70,3 +70,11 @@ def array_field(v: Column, name: str) -> Column:
 def object_keys(text: Column) -> Column:
     """Top-level keys of a JSON object text, NULL when it is not one."""
     return F.json_object_keys(text)
+
+
+def int_list_field(v: Column, name: str) -> Column:
+    """A top-level array of JSON integers as ``array<int>``; other elements
+    become NULL; [] when absent or not an array."""
+    items = array_field(v, name)
+    ints = F.transform(items, lambda e: F.when(is_integer(e), F.try_variant_get(e, F.lit("$"), "int")))
+    return F.coalesce(ints, F.array().cast("array<int>"))

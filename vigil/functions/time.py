@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -85,3 +86,12 @@ def wall_clock(value) -> Column:
     """A wall-clock literal (no time zone), independent of the session's
     and the Python process's time zones."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def literal_for(value, data_type) -> Column:
+    """A literal of ``value`` typed like a column of ``data_type``.  Wall-clock
+    timestamps get a zone-free literal, so comparing them never shifts by the
+    session's or the process's time zone."""
+    if isinstance(data_type, TimestampNTZType) and value is not None:
+        return wall_clock(value)
+    return F.lit(value)

@@ -117,34 +117,6 @@ def gap_blocks(df: DataFrame, key: str, ts: str, tie: str, gap: Column) -> DataF
             .drop("_day", "_gap", "_prev", "_prev_day_last", "_start", "_start_so_far", "_carried"))
 
 
-def _greedy_fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (task, block, ts, check_id), keeping only the last
-    fired check of the current block.  A row fires when it is a candidate,
-    comes more than ``mute`` seconds after the last fired row, and its
-    slot-day differs from the last fired row's (rows without slots always
-    differ)."""
-    state_key = None
-    last_ts = None
-    last_slot_day = None
-    for batch in batches:
-        keep = []
-        for row in batch.itertuples(index=False):
-            key = (row.task_id, row.block_ts, row.block_tie)
-            if key != state_key:
-                state_key, last_ts, last_slot_day = key, None, None
-            if not row.candidate:
-                keep.append(False)
-                continue
-            slot_day = None if pd.isna(row.slot) else (row.day, row.slot)
-            cooled = last_ts is None or (row.ts - last_ts) > pd.Timedelta(seconds=float(row.mute))
-            fresh = slot_day is None or slot_day != last_slot_day
-            fire = bool(cooled and fresh)
-            if fire:
-                last_ts, last_slot_day = row.ts, slot_day
-            keep.append(fire)
-        yield batch[keep]
-
-
 def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -> DataFrame:
     """Checks that fire under a per-task cooldown of ``mute`` seconds and,
     when ``slot`` is given, at most once per matched slot and day (rows with
@@ -166,4 +138,34 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
             .withColumn("block_tie", F.col("_block.check_id")).drop("_block"))
     ordered = (flat.repartition("task_id", "block_ts")
                .sortWithinPartitions("task_id", "block_ts", "block_tie", "ts", "check_id"))
-    return ordered.mapInPandas(_greedy_fire, ordered.schema).select("task_id", "check_id", "ts", "slot")
+
+    # Defined here so it is shipped to the executors by value: running a
+    # cooldown does not require the package to be installed on them.
+    def greedy_fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walk rows sorted by (task, block, ts, check_id), keeping only the last
+        fired check of the current block.  A row fires when it is a candidate,
+        comes more than ``mute`` seconds after the last fired row, and its
+        slot-day differs from the last fired row's (rows without slots always
+        differ)."""
+        state_key = None
+        last_ts = None
+        last_slot_day = None
+        for batch in batches:
+            keep = []
+            for row in batch.itertuples(index=False):
+                key = (row.task_id, row.block_ts, row.block_tie)
+                if key != state_key:
+                    state_key, last_ts, last_slot_day = key, None, None
+                if not row.candidate:
+                    keep.append(False)
+                    continue
+                slot_day = None if pd.isna(row.slot) else (row.day, row.slot)
+                cooled = last_ts is None or (row.ts - last_ts) > pd.Timedelta(seconds=float(row.mute))
+                fresh = slot_day is None or slot_day != last_slot_day
+                fire = bool(cooled and fresh)
+                if fire:
+                    last_ts, last_slot_day = row.ts, slot_day
+                keep.append(fire)
+            yield batch[keep]
+
+    return ordered.mapInPandas(greedy_fire, ordered.schema).select("task_id", "check_id", "ts", "slot")

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.time import literal_for
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -42,11 +44,11 @@ def resolve_periods(df: DataFrame, date: str, interval: int = 0,
     current = base.agg(F.max(date)).first()[0]
     if current is None:
         raise ValueError(f"no {date} value to compare")
-    bound = _step_back(current, interval)
-    before = F.col(date) <= F.lit(bound) if inclusive else F.col(date) < F.lit(bound)
+    bound = literal_for(_step_back(current, interval), df.schema[date].dataType)
+    before = F.col(date) <= bound if inclusive else F.col(date) < bound
     previous = base.where(before).agg(F.max(date)).first()[0]
     if previous is None:
-        raise ValueError(f"no {date} value before {bound} to compare {current} with")
+        raise ValueError(f"no {date} value before {_step_back(current, interval)} to compare {current} with")
     return Periods(previous=previous, current=current)
 
 

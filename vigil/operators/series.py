@@ -134,3 +134,24 @@ def target_progress(endpoints: DataFrame, constants: DataFrame, series: str = "m
     return (endpoints.join(constants, series)
             .select(series, "last_y", "target",
                     F.try_divide(F.col("last_y"), F.col("target")).alias("progress")))
+
+
+def progress(endpoints: DataFrame, targets: DataFrame, series: str = "metric") -> DataFrame:
+    """Endpoints with target and progress for every series.  A constant
+    target c wins: progress = last_y / c.  Milestones: the target is the
+    first path entry at or after the last point; rising paths (first_y below
+    the final milestone) give last_y / target, others (first_y - last_y) /
+    (first_y - target).  NULL without targets or on a zero divisor."""
+    constants, _ = split_targets(targets, series)
+    arrays = path_arrays(target_path(endpoints, targets, series), series)
+    entry = next_on_path("path", F.col("last_at"))
+    final = F.try_element_at(F.col("path"), F.lit(-1))["target"]
+    t = F.coalesce(F.col("_c"), entry["target"])
+    rising = F.col("first_y") < final
+    value = (F.when(F.col("_c").isNotNull(), F.try_divide(F.col("last_y"), F.col("_c")))
+              .when(rising, F.try_divide(F.col("last_y"), t))
+              .otherwise(F.try_divide(F.col("first_y") - F.col("last_y"), F.col("first_y") - t)))
+    return (endpoints.join(constants.withColumnRenamed("target", "_c"), series, "left")
+            .join(arrays, series, "left")
+            .select(series, "first_at", "first_y", "last_at", "last_y",
+                    t.alias("target"), value.alias("progress")))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.series import (
-    clean_points, milestone_progress, next_milestone, next_on_path, path_arrays, prepare_series,
-    running_total, series_endpoints, split_targets, target_path, target_progress)
+    clean_points, milestone_progress, next_milestone, prepare_series, progress, running_total,
+    series_endpoints, split_targets, target_path, target_progress)
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import export_sections
 from vigil.sources.tables import read_table
@@ -83,23 +83,7 @@ def progress_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per metric with points: endpoints, target and progress.  A
     constant target wins over milestones; metrics without targets keep NULL
     target and progress."""
-    endpoints = _endpoints(spark, data_dir)
-    targets = kpi_targets(spark, data_dir)
-    constants, _ = split_targets(targets)
-    path = target_path(endpoints, targets)
-    arrays = path_arrays(path)
-    entry = next_on_path("path", F.col("last_at"))
-    final = F.try_element_at(F.col("path"), F.lit(-1))["target"]
-    t = F.coalesce(F.col("c"), entry["target"])
-    rising = F.col("first_y") < final
-    progress = (F.when(F.col("c").isNotNull(), F.try_divide(F.col("last_y"), F.col("c")))
-                 .when(rising, F.try_divide(F.col("last_y"), t))
-                 .otherwise(F.try_divide(F.col("first_y") - F.col("last_y"), F.col("first_y") - t)))
-    return (endpoints
-            .join(constants.withColumnRenamed("target", "c"), "metric", "left")
-            .join(arrays, "metric", "left")
-            .select("metric", "first_at", "first_y", "last_at", "last_y",
-                    t.alias("target"), progress.alias("progress")))
+    return progress(_endpoints(spark, data_dir), kpi_targets(spark, data_dir))
 
 
 def progress_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

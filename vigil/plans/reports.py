@@ -61,12 +61,14 @@ def lag_units_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Units by shipping lag under three region filters: raw aligned table,
     cumulative-share display table and a legend of the conditions, written as
     sections; returns the long display table."""
-    long = lag_units_report_table(spark, data_dir)
+    root = out_dir or run_folder(spark, "multi_series_report")
+    long_path = join_path(root, "long")
+    write_section(lag_units_report_table(spark, data_dir), long_path)
+    long = spark.read.parquet(long_path)
     raw = long.groupBy("lag_days").pivot("series", list(REGION_SERIES)).agg(F.first("value"))
     shown = long.groupBy("lag_days").pivot("series", list(REGION_SERIES)).agg(F.first("display"))
     legend = spark.createDataFrame([(n, c or "every row") for n, c in REGION_SERIES.items()],
                                    "series string, condition string")
-    root = out_dir or run_folder(spark, "multi_series_report")
     export_sections(spark, {"raw": raw, "display": shown, "legend": legend}, root)
     return long
 
