@@ -75,7 +75,11 @@ def resolve_batch_periods(facts: DataFrame, specs: Sequence[ChangeSpec], date: s
     return out
 
 
-def _tagged(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date: str) -> DataFrame:
+def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date: str = "day") -> DataFrame:
+    """(report_id, key, detail, v, is_cur, link) rows: every fact row once per
+    report whose filter holds on one of that report's two days.  Reports
+    whose periods did not resolve are skipped."""
+    specs = [s for s in specs if periods.get(s.report_id) is not None]
     tags = []
     for s in specs:
         prev, cur = periods[s.report_id]
@@ -117,14 +121,15 @@ def _pick(side: str, aggregate: Column, distinct: Column, with_distinct: bool) -
     return F.coalesce(plain, F.lit(0).cast(_VALUE))
 
 
-def change_report_batch(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict,
-                        date: str = "day", movers: int = 10) -> DataFrame:
+def change_report_batch(rows: DataFrame, specs: Sequence[ChangeSpec], periods: dict,
+                        movers: int = 10) -> DataFrame:
     """Stacked sections of every report whose periods resolved: 'total',
     'movers', one section per bucket, and 'detail' drill-downs, with
-    ``report_id`` leading every row."""
+    ``report_id`` leading every row.  ``rows`` comes from :func:`tag_rows`;
+    it feeds three aggregates, so callers on large inputs persist it."""
     specs = [s for s in specs if periods.get(s.report_id) is not None]
     if not specs:
-        return facts.sparkSession.createDataFrame(
+        return rows.sparkSession.createDataFrame(
             [], f"report_id long, section string, parent string, key string, previous {MONEY}, "
                 f"current {MONEY}, change {MONEY}, ratio double, rank int")
     with_distinct = any(s.distinct for s in specs)
@@ -133,7 +138,6 @@ def change_report_batch(facts: DataFrame, specs: Sequence[ChangeSpec], periods:
     threshold = F.element_at(_map({s.report_id: float(s.threshold) for s in specs}), F.col("report_id"))
     show = F.element_at(_map({s.report_id: s.show_details for s in specs}), F.col("report_id"))
     limit = F.element_at(_map({s.report_id: s.detail_limit for s in specs}), F.col("report_id"))
-    rows = _tagged(facts, specs, periods, date)
 
     def measured(df: DataFrame) -> DataFrame:
         return df.select(*[c for c in df.columns if c[:2] not in ("p_", "c_")],

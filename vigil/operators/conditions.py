@@ -72,6 +72,14 @@ def align_series(df: DataFrame, key: str, conditions: Mapping[str, Column | str
     return wide.where(present).select(key, *conditions.keys())
 
 
+def series_long(wide: DataFrame, key: str, names: list[str], series: str = "series",
+                value: str = "value") -> DataFrame:
+    """Unpivot an aligned table to the full key x series grid
+    ``(key, series, value)``, gaps kept as NULL values."""
+    entries = F.array(*[F.struct(F.lit(n).alias(series), F.col(n).alias(value)) for n in names])
+    return wide.select(key, F.explode(entries).alias("_e")).select(key, f"_e.{series}", f"_e.{value}")
+
+
 def pivot_series(long: DataFrame, key: str, names: list[str], series: str = "series",
                  value: str = "value") -> DataFrame:
     """Align a long series table on ``key``: one column per name, gaps NULL.

@@ -20,7 +20,7 @@ from vigil.functions.json import int_list_field, parse_object, string_field
 from vigil.functions.text import extract_mentions
 from vigil.functions.time import calendar_match, within_hours
 from vigil.operators.alerts import cooldown_fire, task_settings, with_slots
-from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods
+from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
 from vigil.operators.gates import gate_passes
 from vigil.operators.reports import tagged_series
 from vigil.operators.schedules import completion_marks, due_reports
@@ -149,10 +149,16 @@ def _run_change_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
             specs = [_change_spec(d["id"], infos[d["id"]]) for d in group]
             periods = resolve_batch_periods(facts, specs, date)
             path = join_path(batch.root, "change_reports", str(table))
-            report = change_report_batch(facts, specs, periods, date)
-            report.write.mode("overwrite").partitionBy("report_id", "section").parquet(path)
-            counts = _section_counts(spark, path, ["report_id"])
+            rows = tag_rows(facts, specs, periods, date).persist()
+            try:
+                report = change_report_batch(rows, specs, periods)
+                report.sortWithinPartitions("report_id", "section").write.mode("overwrite").parquet(path)
+            finally:
+                rows.unpersist()
             sections = _section_counts(spark, path, ["report_id", "section"])
+            counts = {}
+            for (rid, _), n in sections.items():
+                counts[(rid,)] = counts.get((rid,), 0) + n
         except Exception as exc:
             for d in group:
                 batch.fail(d, "".join(traceback.format_exception_only(exc)).strip())
