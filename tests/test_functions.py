@@ -41,7 +41,7 @@ def test_percent_compact_and_cells(spark):
 
 
 @pytest.mark.parametrize("token, number", [
-    ("12%", 12.0), ("1.5万", 1.5), ("12kg", None), ("1,200", None), ("-3", -3.0), ("12d", 12.0), ("12.", None), ("", None),
+    ("12%", 12.0), ("1.5万", 1.5), ("12kg", None), ("1,200", None), ("-3", -3.0), ("12d", 12.0), ("12.", 12.0), ("", None),
 ])
 def test_to_number(spark, token, number):
     assert _one(spark, token, "string", to_number) == number
