@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.json import field, integer_field, is_integer, parse_object
 from vigil.functions.time import second_of_day
+from vigil.session import reliable_checkpoint
 
 SLOT_GRACE = 3600
 
@@ -131,7 +132,7 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
             (slot if slot is not None else F.lit(None)).cast("int").alias("slot"),
             F.greatest(mute.cast("long"), F.lit(0)).alias("mute"),
             F.lit(True).alias("candidate")]
-    prepared = checks.select(*cols)
+    prepared = reliable_checkpoint(checks.select(*cols))
     gap = F.col("mute") if slot is None else F.greatest(F.col("mute"), F.lit(SLOT_GRACE))
     blocked = gap_blocks(prepared, "task_id", "ts", "check_id", gap)
     flat = (blocked.withColumn("block_ts", F.col("_block.ts"))

@@ -71,3 +71,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     write their default outputs here, so a run never replaces data that an
     earlier run (or anyone else) wrote."""
     return join_path(output_root(spark), job, f"run-{uuid.uuid4().hex[:16]}")
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: the rows are
+    written once, later plans read them back, and a lost executor never forces
+    recomputation from the sources."""
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(join_path(checkpoint_root(spark), "vigil-lineage"))
+    return df.checkpoint(eager=True)

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import checkpoint_root, join_path
+from vigil.session import reliable_checkpoint
 from vigil.sources.tables import table_path
 
 
@@ -46,8 +46,7 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
     existing rows of the touched partitions together with the updates and
     returns their new content.  Returns the touched partition values.
     """
-    spark.sparkContext.setCheckpointDir(join_path(checkpoint_root(spark), "vigil-lineage"))
-    updates = updates.checkpoint()
+    updates = reliable_checkpoint(updates)
     touched = {r[0] for r in updates.select(partition).distinct().collect()}
     existing = read_state(spark, path)
     if existing is not None and keys:
@@ -59,7 +58,7 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
     pool = updates
     if existing is not None:
         pool = existing.where(F.col(partition).isin(touched)).unionByName(updates, allowMissingColumns=True)
-    merged = merge(pool).where(F.col(partition).isin(touched)).checkpoint()
+    merged = reliable_checkpoint(merge(pool).where(F.col(partition).isin(touched)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
     return touched
