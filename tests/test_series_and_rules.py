@@ -29,7 +29,7 @@ def _targets(spark, rows):
 
 
 def test_running_total_and_constant_target(spark, points):
-    run = running_total(prepare_series(points)).orderBy("seq").collect()
+    run = running_total(points).orderBy("seq").collect()
     assert [r.running for r in run] == [10.0, 40.0, 60.0]
     ends = series_endpoints(prepare_series(points))
     consts, _ = split_targets(_targets(spark, [("m", None, 120.0)]))

@@ -30,7 +30,7 @@ def cleaned_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative value of each metric series in x order."""
-    out = running_total(prepare_series(metric_points(spark, data_dir)))
+    out = running_total(metric_points(spark, data_dir))
     return out.select("metric", "point_id", F.col("seq").cast("int").alias("seq"), "running")
 
 
