@@ -89,13 +89,15 @@ def progress_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Progress of every metric against its target, written with the cleaned
     series and the target paths as report sections under ``out_dir``
-    (default: the session's output folder).  Returns the progress section as
-    read back from the written data."""
+    (default: a fresh run folder).  The cleaned series is written first and
+    the endpoints are taken from it, so the source is cleaned only once.
+    Returns the progress section as read back from the written data."""
     root = out_dir or run_folder(spark, "progress_report")
-    sections = {
-        "series": cleaned_series(spark, data_dir),
-        "targets": metric_target_paths(spark, data_dir),
-        "progress": progress_table(spark, data_dir),
-    }
-    export_sections(spark, sections, root)
+    export_sections(spark, {"series": cleaned_series(spark, data_dir)}, root)
+    series = spark.read.parquet(join_path(root, "series"))
+    endpoints = series_endpoints(series)
+    targets = kpi_targets(spark, data_dir)
+    export_sections(spark, {"targets": target_path(endpoints, targets).select(
+                                "metric", F.col("pos").cast("int").alias("pos"), "x_at", "target"),
+                            "progress": progress(endpoints, targets)}, root)
     return spark.read.parquet(join_path(root, "progress"))
