@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.alerts import (
     cooldown_fire, fire_once_per_slot, slot_outcomes, task_settings, with_slots)
+from vigil.operators.tables import preview
 from vigil.operators.versions import drop_copies
 from vigil.sources.tables import read_table
 
@@ -29,11 +30,8 @@ def check_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle, and the count is a partial aggregate, so a busy task sends few
     rows."""
     rows = task_checks(spark, data_dir).where(F.col("row_count") > 0).select("task_id", "check_id", "ts")
-    order = Window.partitionBy("task_id").orderBy(F.col("ts").desc(), F.col("check_id").desc())
-    top = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PREVIEW_ROWS)
-    totals = rows.groupBy("task_id").agg(F.count(F.lit(1)).alias("total"))
-    return top.join(totals, "task_id").select("task_id", "check_id", F.col("rank").cast("int").alias("rank"),
-                                              "total")
+    top = preview(rows, ["task_id"], [F.col("ts").desc(), F.col("check_id").desc()], PREVIEW_ROWS)
+    return top.select("task_id", "check_id", F.col("rank").cast("int").alias("rank"), "total")
 
 
 def _slotted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@ noise digests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.json import parse_object
 from vigil.functions.text import empty_message, extract_mentions, split_list
+from vigil.operators.tables import latest_per_key
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import write_batches
 from vigil.sources.tables import read_table
@@ -71,10 +72,8 @@ def message_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hundred messages of every alert task, newest first.  The
     rank filter lets Spark keep only a hundred rows per task in each map task
     before the shuffle, so a busy task costs no more than a quiet one."""
-    order = Window.partitionBy("task_id").orderBy(F.col("dt").desc(), F.col("id").desc())
-    ranked = (robot_messages(spark, data_dir).select("task_id", "id", "dt")
-              .withColumn("rank", F.row_number().over(order)))
-    return ranked.where(F.col("rank") <= HISTORY_SIZE).withColumn("rank", F.col("rank").cast("int"))
+    messages = robot_messages(spark, data_dir).select("task_id", "id", "dt")
+    return latest_per_key(messages, ["task_id"], [F.col("dt").desc(), F.col("id").desc()], HISTORY_SIZE)
 
 
 def outbox_records(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from vigil.operators.periods import period_diff
 from vigil.operators.reports import (
     card_text, change_report, feed_cards, flagged_rows_html, markdown_tables)
 from vigil.operators.rules import exact_quantiles
+from vigil.operators.tables import project_filter
 from vigil.plans.facts import (
     MONEY, amount_measure, compared_facts, current_facts, day_periods, stock_facts)
 from vigil.plans.lag_series import REGION_SERIES, lag_units_report_table
@@ -206,9 +207,9 @@ def region_change_alert(spark: SparkSession, data_dir: str, out_dir: str | None
 def fact_returns_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's column list with aliased expressions and a predicate, applied
     to the fact table as stored."""
-    facts = stock_facts(spark, data_dir)
-    return (facts.where(F.expr("qty < 0 AND amount IS NOT NULL"))
-            .selectExpr("fact_id", "upper(trim(warehouse)) AS wh", "amount", "abs(qty) AS units"))
+    return project_filter(stock_facts(spark, data_dir),
+                          ["fact_id", "upper(trim(warehouse)) AS wh", "amount", "abs(qty) AS units"],
+                          "qty < 0 AND amount IS NOT NULL")
 
 
 RECENT_TOTALS_SQL = ("SELECT warehouse, count(*) AS n, sum(amount) AS amount FROM stock_facts "
