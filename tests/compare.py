@@ -1,6 +1,5 @@
 """Run a plain-SQL statement in DuckDB over the same tables and compare."""
 
-import datetime as dt
 import decimal
 import math
 import os
