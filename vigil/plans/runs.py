@@ -142,13 +142,16 @@ def _run_change_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
     by_table: dict[tuple, list] = {}
     for d in due:
         info = infos[d["id"]]
-        by_table.setdefault((info.get("table"), info.get("date", "day")), []).append(d)
-    for (table, date), group in by_table.items():
+        # Distinct aggregates expand every tagged row, so reports that need
+        # them are batched apart from the plain ones.
+        key = (info.get("table"), info.get("date", "day"), bool(info.get("distinct")))
+        by_table.setdefault(key, []).append(d)
+    for (table, date, distinct), group in by_table.items():
         try:
             facts = spark.table(table)
             specs = [_change_spec(d["id"], infos[d["id"]]) for d in group]
             periods = resolve_batch_periods(facts, specs, date)
-            path = join_path(batch.root, "change_reports", str(table))
+            path = join_path(batch.root, "change_reports", f"{table}{'_distinct' if distinct else ''}")
             rows = tag_rows(facts, specs, periods, date).persist()
             try:
                 report = change_report_batch(rows, specs, periods)
