@@ -243,7 +243,8 @@ def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         members = spark.createDataFrame(
             [(f"{d['id']}:{i}", queries[sql]) for d in due for i, sql in enumerate(infos[d["id"]].get("sql") or [])],
             "metric string, query string")
-        series = (points.join(members, "query").withColumn("point_id", F.monotonically_increasing_id())
+        # A deterministic tie-breaker: recomputing a lost task gives the same ids.
+        series = (points.join(members, "query").withColumn("point_id", F.xxhash64("query", "x_at", "y"))
                   .select("metric", "point_id", "x_at", "y"))
         ends = series_endpoints(clean_points(series))
         goals = spark.createDataFrame(targets, "metric string, target_at timestamp_ntz, target double")
