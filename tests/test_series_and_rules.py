@@ -136,3 +136,21 @@ def test_exact_quantiles_match_interpolation(spark):
         return clean[lo] + (h - lo) * (clean[min(lo + 1, len(clean) - 1)] - clean[lo])
     assert (got.n, got.q1, got.q5, got.q9) == (8, pytest.approx(interp(0.1)), pytest.approx(interp(0.5)),
                                               pytest.approx(interp(0.9)))
+
+
+def test_bucketed_quantiles_equal_plain_ones(spark):
+    import random
+    from vigil.operators.rules import exact_quantiles_bucketed
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else "cold", float(rng.choice([rng.randint(0, 50), rng.random() * 1000])))
+            for i in range(3000)] + [("hot", None), ("tiny", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
+    plain = {r.g: tuple(r) for r in exact_quantiles(df, F.col("v"), ps, ["g"]).collect()}
+    bucketed = {r.g: tuple(r) for r in exact_quantiles_bucketed(df, F.col("v"), ps, ["g"], buckets=16).collect()}
+    assert plain.keys() == bucketed.keys()
+    for g in plain:
+        assert plain[g][:2] == bucketed[g][:2]
+        assert list(bucketed[g][2:]) == pytest.approx(list(plain[g][2:]))
+    whole = exact_quantiles_bucketed(df, F.col("v"), ps, buckets=8).first()
+    assert whole.n == 3001
