@@ -90,7 +90,7 @@ def task_alert_state(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hourly_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   max_files: int | None = None, delay: str = "7 days") -> DataFrame:
+                   max_files: int | None = None, delay: str = "7 days", close: bool = True) -> DataFrame:
     """Hourly presence and absence alerts per task over the check stream.
 
     Checks are counted in tumbling event-time hours behind a watermark, and a
@@ -99,7 +99,12 @@ def hourly_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     input is exhausted, a heartbeat row moves the watermark past the last
     hour so the final windows close too.  Absence (an hour without any check
     between a task's first and last hour) is read off the closed windows.
-    Event time runs in the session time zone, which should be UTC."""
+    Event time runs in the session time zone, which should be UTC.
+
+    ``close`` writes the heartbeat; it ends the stream's event time for this
+    output folder, so rows arriving in a later run with older event times
+    count as late.  A continuously running monitor leaves it off and lets
+    new checks move the watermark."""
     root = out_dir or run_folder(spark, "hourly_monitor")
     heartbeat_dir = join_path(root, "heartbeat")
     closed = join_path(root, "closed")
@@ -125,7 +130,7 @@ def hourly_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return query
 
     query = run()
-    latest = _max_event_time(query)
+    latest = _max_event_time(query) if close else None
     if latest is not None:
         beat_at = latest + _delay_span(delay) + dt.timedelta(hours=1, seconds=1)
         spark.createDataFrame([(None, None, beat_at, None)], checks.schema).write.mode("append").parquet(heartbeat_dir)
