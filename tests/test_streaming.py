@@ -65,3 +65,16 @@ def test_errors_are_emitted_once(spark, small_dir, scratch_dir):
     _split_table(spark, small_dir, data, "error_log", "err_time", 1, F.col("err_time") >= "2025-04-01")
     final = route_errors(spark, data, out)
     assert_same_rows(final, sql_text("route_errors"), small_dir)
+
+
+def test_replayed_error_batch_keeps_its_rows(spark, small_dir, scratch_dir):
+    from vigil.streaming.errors import error_recipients
+    from vigil.streaming.state import read_state
+    errors = spark.read.parquet(os.path.join(small_dir, "error_log.parquet"))
+    emitted = os.path.join(scratch_dir, "emitted")
+    first = error_recipients(errors).withColumn("batch", F.lit(0).cast("long"))
+    first.write.partitionBy("batch").parquet(emitted)
+    done = read_state(spark, emitted)
+    earlier = done.where(F.col("batch") != F.lit(0)).select("id").distinct()
+    replay = error_recipients(errors).join(earlier, "id", "left_anti")
+    assert replay.count() == first.count()

@@ -38,7 +38,10 @@ def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         routed = error_recipients(batch)
         done = read_state(spark, emitted)
         if done is not None:
-            routed = routed.join(done.select("id").distinct(), "id", "left_anti")
+            # A replayed batch must rewrite its own rows, not drop them as
+            # already emitted, so its own partition is left out of the check.
+            earlier = done.where(F.col("batch") != F.lit(batch_id)).select("id").distinct()
+            routed = routed.join(earlier, "id", "left_anti")
         (routed.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(emitted))
