@@ -68,13 +68,13 @@ def test_errors_are_emitted_once(spark, small_dir, scratch_dir):
 
 
 def test_replayed_error_batch_keeps_its_rows(spark, small_dir, scratch_dir):
-    from vigil.streaming.errors import error_recipients
-    from vigil.streaming.state import read_state
+    from vigil.streaming.errors import emit_error_batch
     errors = spark.read.parquet(os.path.join(small_dir, "error_log.parquet"))
+    early, late = errors.where(F.col("err_time") < "2025-04-01"), errors.where(F.col("err_time") >= "2025-04-01")
     emitted = os.path.join(scratch_dir, "emitted")
-    first = error_recipients(errors).withColumn("batch", F.lit(0).cast("long"))
-    first.write.partitionBy("batch").parquet(emitted)
-    done = read_state(spark, emitted)
-    earlier = done.where(F.col("batch") != F.lit(0)).select("id").distinct()
-    replay = error_recipients(errors).join(earlier, "id", "left_anti")
-    assert replay.count() == first.count()
+    emit_error_batch(spark, emitted, early, 0)
+    emit_error_batch(spark, emitted, late, 1)
+    before = _rows(spark.read.parquet(emitted))
+    emit_error_batch(spark, emitted, late, 1)
+    emit_error_batch(spark, emitted, errors, 2)
+    assert _rows(spark.read.parquet(emitted)) == before

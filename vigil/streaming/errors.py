@@ -23,6 +23,21 @@ def error_recipients(errors: DataFrame, fallback: str = FALLBACK) -> DataFrame:
     return fresh.select("id", F.explode(recipients).alias("recipient"), "err_time", "source")
 
 
+def emit_error_batch(spark: SparkSession, emitted: str, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch's routed errors to the emitted table, leaving
+    out errors emitted by earlier batches.  A replayed batch rewrites its own
+    partition with the same rows: its own partition is not counted as
+    already emitted."""
+    routed = error_recipients(batch)
+    done = read_state(spark, emitted)
+    if done is not None:
+        earlier = done.where(F.col("batch") != F.lit(batch_id)).select("id").distinct()
+        routed = routed.join(earlier, "id", "left_anti")
+    (routed.withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(emitted))
+
+
 def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  max_files: int | None = None) -> DataFrame:
     """Stream error records to recipients, each error emitted once.
@@ -35,16 +50,7 @@ def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     emitted = join_path(root, "emitted")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        routed = error_recipients(batch)
-        done = read_state(spark, emitted)
-        if done is not None:
-            # A replayed batch must rewrite its own rows, not drop them as
-            # already emitted, so its own partition is left out of the check.
-            earlier = done.where(F.col("batch") != F.lit(batch_id)).select("id").distinct()
-            routed = routed.join(earlier, "id", "left_anti")
-        (routed.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(emitted))
+        emit_error_batch(spark, emitted, batch, batch_id)
 
     run_available(read_table_stream(spark, data_dir, "error_log", max_files), join_path(root, "checkpoint"), sink)
     return read_state(spark, emitted, EMITTED_SCHEMA).select("id", "recipient", "err_time", "source")
