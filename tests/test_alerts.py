@@ -152,3 +152,42 @@ def test_record_validation(spark, text, valid, missing, wrong, extra):
     assert (row.valid, row.missing, row.wrong_type, row.extra) == (valid, missing, wrong, extra)
     if valid:
         assert json.loads(row.clean) == {"id": 1, "name": "a"}
+
+
+def _greedy(rows, mute, slot_of=None):
+    fired, last, last_slot = [], None, None
+    for task, cid, ts in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        if fired and fired[-1][0] != task:
+            last, last_slot = None, None
+        slot = slot_of(ts) if slot_of else None
+        if slot_of and slot is None:
+            continue
+        if (last is None or (ts - last).total_seconds() > mute) and (slot is None or slot != last_slot):
+            fired.append((task, cid))
+            last, last_slot = ts, slot
+    return sorted(c for _, c in fired)
+
+
+def test_long_blocks_over_several_days_match_one_walk(spark):
+    start = dt.datetime(2024, 1, 8, 0, 0)
+    rows = [(1, i, start + dt.timedelta(minutes=7 * i)) for i in range(3 * 24 * 60 // 7)]
+    rows += [(2, 10000 + i, start + dt.timedelta(minutes=13 * i, seconds=i % 5)) for i in range(600)]
+    df = spark.createDataFrame([(t, c, ts, 1) for t, c, ts in rows], CHECKS)
+    fired = cooldown_fire(df, F.lit(1500)).collect()
+    assert sorted(r.check_id for r in fired) == _greedy(rows, 1500)
+
+
+def test_long_blocks_with_slots_match_one_walk(spark):
+    start = dt.datetime(2024, 1, 8, 0, 0)
+    rows = [(1, i, start + dt.timedelta(minutes=9 * i)) for i in range(3 * 24 * 60 // 9)]
+    slots = [s * 3600 for s in range(0, 24, 2)]
+
+    def slot_of(ts):
+        sec = ts.hour * 3600 + ts.minute * 60 + ts.second
+        hits = [s for s in slots if 0 <= sec - s < 3600]
+        return (ts.date(), max(hits)) if hits else None
+    df = spark.createDataFrame([(t, c, ts, 1) for t, c, ts in rows], CHECKS)
+    slotted = with_slots(df, _settings(spark, slots, 2000))
+    candidates = slotted.where(~F.col("has_slots") | F.col("slot").isNotNull())
+    fired = cooldown_fire(candidates, F.col("mute"), F.col("slot")).collect()
+    assert sorted(r.check_id for r in fired) == _greedy(rows, 2000, slot_of)

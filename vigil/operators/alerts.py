@@ -118,6 +118,59 @@ def gap_blocks(df: DataFrame, key: str, ts: str, tie: str, gap: Column) -> DataF
             .drop("_day", "_gap", "_prev", "_prev_day_last", "_start", "_start_so_far", "_carried"))
 
 
+_CHUNK = ["task_id", "block_ts", "block_tie", "day"]
+
+
+def _walk_chunks(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Walk every chunk (task, block, day) of ``rows`` in (ts, check_id)
+    order, starting from the chunk's entry state in ``entries`` (last fired
+    ts, day and slot before the chunk; NULL for none).  Returns the fired rows
+    (kind 'fire') and one exit state per chunk (kind 'exit')."""
+    joined = rows.join(entries, _CHUNK)
+    ordered = (joined.repartition("task_id", "block_ts", "day")
+               .sortWithinPartitions(*_CHUNK, "ts", "check_id"))
+    schema = ("kind string, task_id long, block_ts timestamp_ntz, block_tie long, day date, "
+              "check_id long, ts timestamp_ntz, slot int, out_day date")
+
+    # Defined here so it is shipped to the executors by value: running a
+    # cooldown does not require the package to be installed on them.
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One pass with O(1) state: a row fires when it comes more than
+        ``mute`` seconds after the last fired row and its slot-day differs
+        from the last fired row's (rows without slots always differ)."""
+        key = None
+        last_ts = last_day = last_slot = None
+        out: list[tuple] = []
+
+        def close():
+            if key is not None:
+                out.append(("exit", *key, None, last_ts, last_slot, last_day))
+
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                row_key = (row.task_id, row.block_ts, row.block_tie, row.day)
+                if row_key != key:
+                    close()
+                    key = row_key
+                    last_ts = None if pd.isna(row.in_ts) else row.in_ts
+                    last_day = None if pd.isna(row.in_day) else row.in_day
+                    last_slot = None if pd.isna(row.in_slot) else int(row.in_slot)
+                slot = None if pd.isna(row.slot) else int(row.slot)
+                cooled = last_ts is None or (row.ts - last_ts) > pd.Timedelta(seconds=float(row.mute))
+                fresh = slot is None or last_slot is None or slot != last_slot or row.day != last_day
+                if cooled and fresh:
+                    last_ts, last_day, last_slot = row.ts, row.day, slot
+                    out.append(("fire", *row_key, row.check_id, row.ts, slot, row.day))
+            if len(out) > 10000:
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+                out = []
+        close()
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+
+    return ordered.mapInPandas(walk, schema)
+
+
 def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -> DataFrame:
     """Checks that fire under a per-task cooldown of ``mute`` seconds and,
     when ``slot`` is given, at most once per matched slot and day (rows with
@@ -126,47 +179,49 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
     outside every slot change nothing.
 
     ``checks`` needs task_id, check_id and ts.  Blocks split where a gap
-    exceeds the mute (and the slot grace, when slots apply).  Returns task_id,
+    exceeds the mute (and the slot grace, when slots apply): a block's first
+    row always fires.  Inside a block, each day is a chunk walked in
+    parallel from an assumed entry state (nothing fired before it); then only
+    the chunks whose true entry state - the exit state of the day before -
+    differs from the assumed one are walked again, until no entry changes.
+    The result is exactly the sequential walk, while a task that checks
+    around the clock is still spread over its days.  Returns task_id,
     check_id, ts and slot of the fired rows."""
     cols = [F.col("task_id"), F.col("check_id"), F.col("ts"), F.to_date("ts").alias("day"),
             (slot if slot is not None else F.lit(None)).cast("int").alias("slot"),
-            F.greatest(mute.cast("long"), F.lit(0)).alias("mute"),
-            F.lit(True).alias("candidate")]
+            F.greatest(mute.cast("long"), F.lit(0)).alias("mute")]
     prepared = reliable_checkpoint(checks.select(*cols))
     gap = F.col("mute") if slot is None else F.greatest(F.col("mute"), F.lit(SLOT_GRACE))
     blocked = gap_blocks(prepared, "task_id", "ts", "check_id", gap)
-    flat = (blocked.withColumn("block_ts", F.col("_block.ts"))
-            .withColumn("block_tie", F.col("_block.check_id")).drop("_block"))
-    ordered = (flat.repartition("task_id", "block_ts")
-               .sortWithinPartitions("task_id", "block_ts", "block_tie", "ts", "check_id"))
-
-    # Defined here so it is shipped to the executors by value: running a
-    # cooldown does not require the package to be installed on them.
-    def greedy_fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Walk rows sorted by (task, block, ts, check_id), keeping only the last
-        fired check of the current block.  A row fires when it is a candidate,
-        comes more than ``mute`` seconds after the last fired row, and its
-        slot-day differs from the last fired row's (rows without slots always
-        differ)."""
-        state_key = None
-        last_ts = None
-        last_slot_day = None
-        for batch in batches:
-            keep = []
-            for row in batch.itertuples(index=False):
-                key = (row.task_id, row.block_ts, row.block_tie)
-                if key != state_key:
-                    state_key, last_ts, last_slot_day = key, None, None
-                if not row.candidate:
-                    keep.append(False)
-                    continue
-                slot_day = None if pd.isna(row.slot) else (row.day, row.slot)
-                cooled = last_ts is None or (row.ts - last_ts) > pd.Timedelta(seconds=float(row.mute))
-                fresh = slot_day is None or slot_day != last_slot_day
-                fire = bool(cooled and fresh)
-                if fire:
-                    last_ts, last_slot_day = row.ts, slot_day
-                keep.append(fire)
-            yield batch[keep]
-
-    return ordered.mapInPandas(greedy_fire, ordered.schema).select("task_id", "check_id", "ts", "slot")
+    rows = reliable_checkpoint(blocked.withColumn("block_ts", F.col("_block.ts"))
+                               .withColumn("block_tie", F.col("_block.check_id")).drop("_block"))
+    entry_cols = [F.lit(None).cast("timestamp_ntz").alias("in_ts"), F.lit(None).cast("date").alias("in_day"),
+                  F.lit(None).cast("int").alias("in_slot")]
+    entries = rows.select(*_CHUNK).distinct().select(*_CHUNK, *entry_cols)
+    walked = reliable_checkpoint(_walk_chunks(rows, entries))
+    fired = walked.where(F.col("kind") == "fire")
+    state = reliable_checkpoint(
+        walked.where(F.col("kind") == "exit").select(
+            *_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"))
+        .join(entries, _CHUNK))
+    in_block = Window.partitionBy("task_id", "block_ts", "block_tie").orderBy("day")
+    while True:
+        expected = state.select(
+            *_CHUNK, "in_ts", "in_day", "in_slot",
+            F.lag("out_ts").over(in_block).alias("want_ts"), F.lag("out_day").over(in_block).alias("want_day"),
+            F.lag("out_slot").over(in_block).alias("want_slot"))
+        changed = reliable_checkpoint(expected.where(
+            ~(F.col("in_ts").eqNullSafe(F.col("want_ts")) & F.col("in_day").eqNullSafe(F.col("want_day"))
+              & F.col("in_slot").eqNullSafe(F.col("want_slot"))))
+            .select(*_CHUNK, F.col("want_ts").alias("in_ts"), F.col("want_day").alias("in_day"),
+                    F.col("want_slot").alias("in_slot")))
+        if changed.isEmpty():
+            break
+        again = reliable_checkpoint(_walk_chunks(rows.join(changed.select(*_CHUNK), _CHUNK, "left_semi"), changed))
+        fired = reliable_checkpoint(fired.join(changed.select(*_CHUNK), _CHUNK, "left_anti")
+                                    .unionByName(again.where(F.col("kind") == "fire")))
+        redone = (again.where(F.col("kind") == "exit")
+                  .select(*_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"))
+                  .join(changed, _CHUNK))
+        state = reliable_checkpoint(state.join(changed.select(*_CHUNK), _CHUNK, "left_anti").unionByName(redone))
+    return fired.select("task_id", "check_id", "ts", "slot")
