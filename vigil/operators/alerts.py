@@ -3,13 +3,14 @@ cooldowns (mutes).
 
 Cooldown is order dependent: a check fires only if it comes more than the
 mute period after the task's last *fired* check, so ``lag`` over checks gives
-the wrong answer.  The work is split into independent blocks instead: a check
-whose gap to the previous check of its task exceeds the block gap can never be
-muted (and, with slots, can never share a slot window with an earlier check),
-so it starts a block that depends on nothing before it.  Blocks are found with
-windows partitioned by task and day plus small per-day tables, and the greedy
-walk then streams through each block sorted, holding O(1) state - a busy task
-is spread over many blocks instead of landing whole in one task.
+the wrong answer.  The work is split instead.  A check whose gap to the
+previous check of its task exceeds the block gap can never be muted (and,
+with slots, can never share a slot window with an earlier check), so it
+starts a block that depends on nothing before it.  Blocks are found with
+windows partitioned by task and day plus small per-day tables.  Inside a
+block each day is walked in parallel from an assumed entry state, and days
+whose true entry state differs are walked again until none changes; each walk
+streams through sorted rows holding O(1) state.
 """
 
 from __future__ import annotations
