@@ -154,3 +154,14 @@ def test_bucketed_quantiles_equal_plain_ones(spark):
         assert list(bucketed[g][2:]) == pytest.approx(list(plain[g][2:]))
     whole = exact_quantiles_bucketed(df, F.col("v"), ps, buckets=8).first()
     assert whole.n == 3001
+
+
+def test_rules_read_from_definition_text(cells):
+    from vigil.operators.rules import rules_from_text
+    rules = rules_from_text("score > 25% #aaa; score > Q0.5 #bbb; level = null #ccc; level <> 'high' #ddd; rate > 5 #eee")
+    assert [(r.kind, r.value, r.label) for r in rules] == [
+        ("range", 0.25, "#aaa"), ("quantile", 0.5, "#bbb"), ("null", None, "#ccc"), ("text", "high", "#ddd"),
+        ("const", 5.0, "#eee")]
+    flagged = flag_cells(cells, rules)
+    assert {r.id: r.score_flag for r in flagged.collect()} == {1: None, 2: None, 3: "#aaa", 4: "#aaa", 5: None}
+    assert {r.id: r.level_flag for r in flagged.collect()} == {1: None, 2: "#ccc", 3: "#ccc", 4: "#ddd", 5: None}

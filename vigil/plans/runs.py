@@ -23,6 +23,7 @@ from vigil.operators.alerts import cooldown_fire, task_settings, with_slots
 from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
 from vigil.operators.gates import gate_passes
 from vigil.operators.reports import tagged_series
+from vigil.operators.rules import flag_cells, rules_from_text
 from vigil.operators.schedules import completion_marks, due_reports
 from vigil.operators.series import clean_points, progress, series_endpoints
 from vigil.operators.versions import drop_copies
@@ -175,24 +176,29 @@ def _run_change_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
 
 
 def _run_table_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    results: dict[str, object] = {}
+    results: dict[tuple, object] = {}
     for d in due:
+        colours = infos[d["id"]].get("colors") or ""
         for sql in infos[d["id"]].get("sql") or []:
-            if sql in results:
+            if (sql, colours) in results:
                 continue
             path = join_path(batch.root, "sections", f"q{len(results)}")
             try:
-                write_section(spark.sql(sql), path)
-                results[sql] = spark.read.parquet(path).count()
+                section = spark.sql(sql)
+                rules = [r for r in rules_from_text(colours) if r.column in section.columns]
+                write_section(flag_cells(section, rules) if rules else section, path)
+                results[(sql, colours)] = spark.read.parquet(path).count()
             except Exception as exc:
-                results[sql] = exc
+                results[(sql, colours)] = exc
     for d in due:
         queries = infos[d["id"]].get("sql") or []
-        failed = [results[q] for q in queries if isinstance(results[q], Exception)]
+        colours = infos[d["id"]].get("colors") or ""
+        outcomes = [results[(q, colours)] for q in queries]
+        failed = [o for o in outcomes if isinstance(o, Exception)]
         if failed or not queries:
             batch.fail(d, str(failed[0]) if failed else "no section query")
             continue
-        counts = [results[q] for q in queries]
+        counts = outcomes
         send = counts[0] > 0 if d["builder_name"] == "simple" else True
         batch.done(d, len(queries), sum(counts), send)
 
