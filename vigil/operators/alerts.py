@@ -196,28 +196,27 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
     blocked = gap_blocks(prepared, "task_id", "ts", "check_id", gap)
     rows = reliable_checkpoint(blocked.withColumn("block_ts", F.col("_block.ts"))
                                .withColumn("block_tie", F.col("_block.check_id")).drop("_block"))
-    entry_cols = [F.lit(None).cast("timestamp_ntz").alias("in_ts"), F.lit(None).cast("date").alias("in_day"),
-                  F.lit(None).cast("int").alias("in_slot")]
-    entries = rows.select(*_CHUNK).distinct().select(*_CHUNK, *entry_cols)
-    walked = reliable_checkpoint(_walk_chunks(rows, entries))
+    no_entry = [F.lit(None).cast("timestamp_ntz").alias("in_ts"), F.lit(None).cast("date").alias("in_day"),
+                F.lit(None).cast("int").alias("in_slot")]
+    walked = reliable_checkpoint(_walk_chunks(rows, rows.select(*_CHUNK).distinct().select(*_CHUNK, *no_entry)))
     fired = walked.where(F.col("kind") == "fire")
-    state = reliable_checkpoint(
-        walked.where(F.col("kind") == "exit").select(
-            *_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"))
-        .join(entries, _CHUNK))
+    state = walked.where(F.col("kind") == "exit").select(
+        *_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"), *no_entry)
     in_block = Window.partitionBy("task_id", "block_ts", "block_tie").orderBy("day")
     while True:
         expected = state.select(
             *_CHUNK, "in_ts", "in_day", "in_slot",
             F.lag("out_ts").over(in_block).alias("want_ts"), F.lag("out_day").over(in_block).alias("want_day"),
             F.lag("out_slot").over(in_block).alias("want_slot"))
-        changed = reliable_checkpoint(expected.where(
+        changed = expected.where(
             ~(F.col("in_ts").eqNullSafe(F.col("want_ts")) & F.col("in_day").eqNullSafe(F.col("want_day"))
-              & F.col("in_slot").eqNullSafe(F.col("want_slot"))))
-            .select(*_CHUNK, F.col("want_ts").alias("in_ts"), F.col("want_day").alias("in_day"),
-                    F.col("want_slot").alias("in_slot")))
+              & F.col("in_slot").eqNullSafe(F.col("want_slot")))).select(
+            *_CHUNK, F.col("want_ts").alias("in_ts"), F.col("want_day").alias("in_day"),
+            F.col("want_slot").alias("in_slot"))
         if changed.isEmpty():
             break
+        # Keep this round's entries on disk so later rounds do not grow lineage.
+        changed = reliable_checkpoint(changed)
         again = reliable_checkpoint(_walk_chunks(rows.join(changed.select(*_CHUNK), _CHUNK, "left_semi"), changed))
         fired = reliable_checkpoint(fired.join(changed.select(*_CHUNK), _CHUNK, "left_anti")
                                     .unionByName(again.where(F.col("kind") == "fire")))
