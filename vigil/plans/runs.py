@@ -233,9 +233,9 @@ def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         for i, sql in enumerate(info.get("sql") or []):
             queries.setdefault(sql, f"s{len(queries)}")
             name = f"{d['id']}:{i}"
+            texts = info.get("targets") or []
             try:
-                targets += _targets_rows(name, (info.get("targets") or [""] * (i + 1))[i]
-                                         if i < len(info.get("targets") or []) else "")
+                targets += _targets_rows(name, texts[i] if i < len(texts) else "")
             except (ValueError, TypeError):
                 pass
     if not queries:
@@ -249,8 +249,9 @@ def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         members = spark.createDataFrame(
             [(f"{d['id']}:{i}", queries[sql]) for d in due for i, sql in enumerate(infos[d["id"]].get("sql") or [])],
             "metric string, query string")
-        # A deterministic tie-breaker: recomputing a lost task gives the same ids.
-        series = (points.join(members, "query").withColumn("point_id", F.xxhash64("query", "x_at", "y"))
+        # A deterministic id per series and point: recomputing a lost task
+        # gives the same ids, and two reports sharing a query keep their own.
+        series = (points.join(members, "query").withColumn("point_id", F.xxhash64("metric", "x_at", "y"))
                   .select("metric", "point_id", "x_at", "y"))
         ends = series_endpoints(clean_points(series))
         goals = spark.createDataFrame(targets, "metric string, target_at timestamp_ntz, target double")
