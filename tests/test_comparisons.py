@@ -108,3 +108,26 @@ def test_drill_path_matches_brute_force(snap):
         expected.append((depth, key, sums[key][1] - sums[key][0]))
         scope = [r for r in scope if r[col] == key]
     assert [(p["level"], p["key"], float(p["change"])) for p in path] == expected
+
+
+def test_batched_reports_equal_single_reports(spark, small_dir):
+    import os
+    from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
+    from vigil.operators.periods import period_filter
+    from vigil.operators.reports import change_report
+    facts = spark.read.parquet(os.path.join(small_dir, "stock_facts.parquet"))
+    specs = [ChangeSpec(1, "region", "item", "amount", "sum", interval=0, threshold=0.05, show_details=3,
+                        detail_limit=5),
+             ChangeSpec(2, "warehouse", "sku", "qty", "max", interval=1, threshold=30, show_details=2,
+                        detail_limit=2, where="qty <> 0")]
+    periods = resolve_batch_periods(facts, specs)
+    batched = change_report_batch(tag_rows(facts, specs, periods), specs, periods)
+    for spec in specs:
+        prev, cur = periods[spec.report_id]
+        scoped = facts.where(spec.where) if spec.where else facts
+        single = change_report(period_filter(scoped, "day", Periods(prev, cur)), spec.key, spec.detail, "day",
+                               F.col(spec.value), Periods(prev, cur), threshold=spec.threshold,
+                               show_details=spec.show_details, detail_limit=spec.detail_limit, agg=spec.aggregate)
+        mine = sorted(tuple(r)[1:] for r in batched.where(F.col("report_id") == spec.report_id).collect())
+        theirs = sorted(tuple(r) for r in single.collect())
+        assert [r[:6] for r in mine] == [r[:6] for r in theirs]

@@ -151,14 +151,14 @@ def _all_not_null(keys: list[str]) -> Column:
 
 
 def period_total(df: DataFrame, date: str, measure: Column, periods: Periods,
-                 null_as_zero: bool = True) -> DataFrame:
-    """One row over all rows of both dates, NULL keys included; a date
-    without rows totals 0."""
+                 null_as_zero: bool = True, agg: str = "sum") -> DataFrame:
+    """One row over all rows of both dates, NULL keys included, with the same
+    aggregate as the per-key comparison; a date without rows gives 0."""
     on_prev = F.col(date) == F.lit(periods.previous)
     on_cur = F.col(date) == F.lit(periods.current)
     total = df.where(in_periods(date, periods)).agg(
-        F.coalesce(measure_in_period(measure, on_prev, "sum", null_as_zero), F.lit(0)).alias("previous"),
-        F.coalesce(measure_in_period(measure, on_cur, "sum", null_as_zero), F.lit(0)).alias("current"),
+        F.coalesce(measure_in_period(measure, on_prev, agg, null_as_zero), F.lit(0)).alias("previous"),
+        F.coalesce(measure_in_period(measure, on_cur, agg, null_as_zero), F.lit(0)).alias("current"),
     )
     return (total
             .select(F.lit(periods.previous).alias("previous_day"),

@@ -27,7 +27,7 @@ def change_report(two_days: DataFrame, key: str, detail: str, date: str, measure
     'detail' (top children of the first ``show_details`` keys of every
     bucket, in each parent's direction)."""
     diff = period_diff(two_days, [key], date, measure, periods, agg)
-    total = period_total(two_days, date, measure, periods)
+    total = period_total(two_days, date, measure, periods, agg=agg)
     ranked = rank_changes(classify_change(diff, threshold), key, "bucket", show_details)
     parents = ranked.where("drilled").select(key, is_rising(F.col("bucket"), F.col("change")).alias("rising"))
     children = top_contributors(
