@@ -165,3 +165,16 @@ def test_rules_read_from_definition_text(cells):
     flagged = flag_cells(cells, rules)
     assert {r.id: r.score_flag for r in flagged.collect()} == {1: None, 2: None, 3: "#aaa", 4: "#aaa", 5: None}
     assert {r.id: r.level_flag for r in flagged.collect()} == {1: None, 2: "#ccc", 3: "#ccc", 4: "#ddd", 5: None}
+
+
+def test_tagged_series_equal_conditional_series(spark, small_dir):
+    import os
+    from vigil.operators.conditions import conditional_series
+    from vigil.operators.reports import tagged_series
+    facts = spark.read.parquet(os.path.join(small_dir, "stock_facts.parquet"))
+    conditions = {"south": "region = 'south'", "north": "region = 'north'", "late": "lag_days > 7", "all": ""}
+    tagged = tagged_series(facts, "lag_days", conditions, "sum(qty)", "sum(qty) >= 5")
+    conditional = conditional_series(facts, "lag_days", conditions, F.col("qty"), "sum", having=lambda v: v >= 5)
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("lag_days", "series", "value").collect()), key=repr)
+    assert rows(tagged) == rows(conditional)
