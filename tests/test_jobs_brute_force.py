@@ -3,6 +3,7 @@ the small table set and the odd-rows set."""
 
 import json
 import os
+from datetime import time as dt_time
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
@@ -135,3 +136,33 @@ def test_batch_runs_account_for_every_due_report(spark, data_dir, scratch_dir):
     assert sorted(r.report_id for r in outcomes) == sorted(r[0] for r in due)
     assert {r.status for r in outcomes} <= {"sent", "suppressed", "failed"}
     assert all(r.error for r in outcomes if r.status == "failed")
+
+
+def test_alert_run_only_sends_allowed_checks(spark, data_dir, scratch_dir):
+    tasks_rows = pq.read_table(os.path.join(data_dir, "alert_tasks.parquet")).to_pylist()
+    checks = {r["check_id"]: r for r in pq.read_table(os.path.join(data_dir, "task_checks.parquet")).to_pylist()}
+    docs = {}
+    for row in tasks_rows:
+        try:
+            doc = json.loads(row["task"])
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            docs[row["id"]] = doc
+    outbox = runs.run_alert_tasks(spark, data_dir, scratch_dir).collect()
+    assert outbox
+    for r in outbox:
+        doc = docs[r.task_id]
+        check = checks[r.check_id]
+        assert doc.get("active") == "1"
+        ts = check["ts"]
+        assert dt_time(6) <= ts.time() < dt_time(23)
+        days = [d for d in doc.get("days") or [] if isinstance(d, int)]
+        weekdays = [d for d in doc.get("weekdays") or [] if isinstance(d, int)]
+        assert (not days or ts.day in days) and (not weekdays or ts.isoweekday() in weekdays)
+        if doc.get("msgMaker") == "not_exist":
+            assert check["row_count"] == 0
+        else:
+            assert check["row_count"] > 0
+        assert r.code in (0, 404)
+        assert json.loads(r.payload)["msgtype"] == "markdown"
