@@ -178,3 +178,14 @@ def test_tagged_series_equal_conditional_series(spark, small_dir):
     def rows(df):
         return sorted((tuple(r) for r in df.select("lag_days", "series", "value").collect()), key=repr)
     assert rows(tagged) == rows(conditional)
+
+
+def test_bucketed_quantiles_with_a_repeated_value(spark):
+    from vigil.operators.rules import exact_quantiles_bucketed
+    rows = [("g", 0.0)] * 900 + [("g", float(i)) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = {"q50": 0.5, "q95": 0.95, "q99": 0.99}
+    plain = exact_quantiles(df, F.col("v"), ps, ["g"]).first()
+    bucketed = exact_quantiles_bucketed(df, F.col("v"), ps, ["g"], buckets=8).first()
+    assert bucketed.n == plain.n == 1000
+    assert list(bucketed)[1:] == pytest.approx(list(plain)[1:])
