@@ -26,27 +26,27 @@ def numbered_within(df: DataFrame, series: str, x: str, key: str, y: str | None
     add the running sum ``running`` - without ordering a whole series in one
     task.
 
-    Rows are numbered and summed within (series, day of x) in parallel; the
-    per-day counts and sums form a small table whose running totals per
-    series give each day's offsets, which are added back.  Days follow x, so
-    the result equals one ordered pass over the series, and a series holding
-    a large share of all rows is spread over its days."""
-    day = F.to_date(F.col(x))
-    within = Window.partitionBy(series, "_day").orderBy(F.col(x), F.col(key))
+    Rows are numbered and summed within (series, hour of x) in parallel; the
+    per-hour counts and sums form a small table whose running totals per
+    series give each hour's offsets, which are added back.  Hours follow x,
+    so the result equals one ordered pass over the series, and a series
+    holding a large share of all rows is spread over its hours."""
+    bucket = F.date_trunc("hour", F.col(x))
+    within = Window.partitionBy(series, "_bucket").orderBy(F.col(x), F.col(key))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_day", day).withColumn("_local_seq", F.row_number().over(within))
+    rows = df.withColumn("_bucket", bucket).withColumn("_local_seq", F.row_number().over(within))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if y is not None:
         rows = rows.withColumn("_local_sum", F.sum(F.col(y)).over(running))
         aggs.append(F.sum(F.col(y)).alias("_s"))
-    earlier = Window.partitionBy(series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = df.withColumn("_day", day).groupBy(series, "_day").agg(*aggs)
-    offsets = days.select(series, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_seq_before"),
-                          *([F.sum("_s").over(earlier).alias("_sum_before")] if y is not None else []))
-    out = rows.join(offsets, [series, "_day"]).withColumn("seq", F.col("_seq_before") + F.col("_local_seq"))
+    earlier = Window.partitionBy(series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = df.withColumn("_bucket", bucket).groupBy(series, "_bucket").agg(*aggs)
+    offsets = buckets.select(series, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_seq_before"),
+                             *([F.sum("_s").over(earlier).alias("_sum_before")] if y is not None else []))
+    out = rows.join(offsets, [series, "_bucket"]).withColumn("seq", F.col("_seq_before") + F.col("_local_seq"))
     if y is not None:
         out = out.withColumn("running", F.coalesce(F.col("_sum_before"), F.lit(0.0)) + F.col("_local_sum"))
-    return out.drop("_day", "_local_seq", "_local_sum", "_seq_before", "_sum_before")
+    return out.drop("_bucket", "_local_seq", "_local_sum", "_seq_before", "_sum_before")
 
 
 def prepare_series(points: DataFrame, series: str = "metric", key: str = "point_id",
