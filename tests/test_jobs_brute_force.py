@@ -166,3 +166,10 @@ def test_alert_run_only_sends_allowed_checks(spark, data_dir, scratch_dir):
             assert check["row_count"] > 0
         assert r.code in (0, 404)
         assert json.loads(r.payload)["msgtype"] == "markdown"
+
+
+def test_forced_test_runs_are_marked(spark, small_dir, scratch_dir):
+    forced = runs.run_alert_tasks(spark, small_dir, scratch_dir, force=True, test=True).collect()
+    assert forced
+    assert all(r.test and r.text.startswith("[TEST]") for r in forced)
+    assert all(json.loads(r.payload)["markdown"]["text"] == r.text for r in forced)

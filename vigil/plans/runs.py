@@ -267,14 +267,17 @@ def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         batch.done(d, 1, n, True)
 
 
-def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    force: bool = False, test: bool = False) -> DataFrame:
     """Evaluate every active alert task over its checks in one plan:
     calendar lists (every non-empty list must match), quiet hours, the gate
     (a failed evaluation never alerts), the task's condition (rows for
     'exist' and 'feed_card', no rows for 'not_exist'), send slots together
     with the cooldown, the message and its payload, routing to destinations
     with a status per destination, and a logged outbox partitioned by day.
-    Returns the outbox rows."""
+    ``force`` skips the calendar and quiet-hour filters; ``test`` marks every
+    outbox row as a test and prefixes its text with '[TEST]'.  Returns the
+    outbox rows."""
     tasks = read_table(spark, data_dir, "alert_tasks")
     v = parse_object(F.col("task"))
     config = tasks.select(
@@ -287,9 +290,10 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     active = config.where(F.col("active") == "1")
     checks = (drop_copies(read_table(spark, data_dir, "task_checks"), "check_id")
               .join(active, "task_id")
-              .where(calendar_match(F.col("ts"), F.col("days"), F.col("weekdays"), "all"))
-              .where(within_hours(F.col("ts")))
               .where(F.col("row_count").isNotNull()))
+    if not force:
+        checks = (checks.where(calendar_match(F.col("ts"), F.col("days"), F.col("weekdays"), "all"))
+                  .where(within_hours(F.col("ts"))))
     wanted = (F.when(F.col("maker") == "not_exist", F.col("row_count") == 0)
                .otherwise(F.col("row_count") > 0))
     slotted = with_slots(checks.where(wanted), task_settings(tasks))
@@ -305,11 +309,12 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
                             .otherwise(F.array().cast("array<string>"))))
     routed = route_to_destinations(messages.withColumn("robot", F.coalesce(F.col("robot"), F.lit(""))),
                                    read_table(spark, data_dir, "destinations"))
+    text = F.concat(F.lit("[TEST]"), F.col("text")) if test else F.col("text")
     outbox = routed.select(
         F.to_date("ts").alias("batch_id"), "task_id", "check_id", "ts", "destination",
-        F.when(F.col("known"), F.lit(0)).otherwise(F.lit(404)).alias("code"), "text",
-        message_payload(F.col("text"), F.col("mentions")).alias("payload"),
-        F.lit(False).alias("is_empty"), F.lit(False).alias("test"))
+        F.when(F.col("known"), F.lit(0)).otherwise(F.lit(404)).alias("code"), text.alias("text"),
+        message_payload(text, F.col("mentions")).alias("payload"),
+        F.lit(False).alias("is_empty"), F.lit(test).alias("test"))
     path = join_path(out_dir or run_folder(spark, "alert_run"), "outbox")
     write_batches(outbox, path)
     return spark.read.parquet(path)
