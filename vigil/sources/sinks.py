@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.session import join_path
 
@@ -47,14 +46,3 @@ def write_batches(df: DataFrame, path: str, batch_col: str = "batch_id", fmt: st
     present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(batch_col).format(fmt).save(path))
-
-
-def outbox_rows(messages: DataFrame, batch: F.Column, destination: F.Column, text: F.Column,
-                is_empty: F.Column, test: bool = False) -> DataFrame:
-    """Shape sent messages as outbox rows.  Test sends get a '[TEST]' text
-    prefix so they can never be mistaken for real deliveries."""
-    shown = F.concat(F.lit("[TEST]"), text) if test else text
-    return messages.select(batch.alias("batch_id"), "*").select(
-        "batch_id", *[c for c in messages.columns],
-        destination.alias("destination"), is_empty.alias("is_empty"),
-        shown.alias("text"), F.lit(test).alias("test"))
