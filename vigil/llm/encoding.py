@@ -20,10 +20,9 @@ BYTE_BPE = "byte_bpe_50k.json"
 _UNSAFE = re.compile(r" (?:\s|\Z)")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
-# Latin letters with at most one closing mark: the split pattern takes the letters
-# as one token string and the mark as another.
-_PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,!?;:]?)")
+# Letters that every version of the split pattern knows as such.
 _LAST_LATIN = "\u024f"
+_MARKS = frozenset(".,!?;:")
 
 _MAX_CACHED_CHARS = 48
 
@@ -65,26 +64,35 @@ def is_byte_level(tokenizer) -> bool:
 
 
 class WordCache(dict):
-    """Maps a word, meant with a space before it, to ``measure`` of its ids.
+    """Maps a word to ``measure`` of its ids, ``space`` being put before it.
 
+    Plain words, closing marks and line ends are token strings of their own, so
+    they are looked up one by one; ``starts`` has the words that start a line.
     Words seen first are the frequent ones, so when the cache is full the newer
     half goes."""
 
-    def __init__(self, tokenizer, measure, limit: int = 400_000, seed=None):
+    def __init__(self, tokenizer, measure, space: str, starts: WordCache | None = None, limit: int = 800_000, seed=None):
         super().__init__(seed or {})
-        self.tokenizer, self.measure, self.limit = tokenizer, measure, limit
-        self.marks = {mark: measure(tokenizer.encode(mark, add_special_tokens=False).ids)
-                      for mark in ".,!?;:"}
+        self.tokenizer, self.measure, self.space, self.limit = tokenizer, measure, space, limit
+        self.starts = self if starts is None else starts
+        self.letter_space = space.translate(_BYTE_CHARACTERS)
+        self.marks = {mark: self.encoded(mark) for mark in [*_MARKS, "\n"]}
+
+    def encoded(self, text: str):
+        return self.measure(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str):
-        plain = _PLAIN_WORD.fullmatch(word) if word and max(word) <= _LAST_LATIN else None
-        if plain and plain[2]:
-            value = self[plain[1]] + self.marks[plain[2]]
-        elif plain:  # one token string: no need to look for others
-            letters = (" " + word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            value = self.measure([token.id for token in self.tokenizer.model.tokenize(letters)])
+        if "\n" in word:
+            line, _, rest = word.partition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():
+                return self[line] + self.marks["\n"] + self.starts[rest]
+        if word[-1:] in self.marks and word[:-1].isalpha() and max(word) <= _LAST_LATIN:
+            value = self[word[:-1]] + self.marks[word[-1]]
+        elif word.isalpha() and max(word) <= _LAST_LATIN:  # one token string: no need to look for others
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            value = self.measure([token.id for token in self.tokenizer.model.tokenize(self.letter_space + letters)])
         else:
-            value = self.measure(self.tokenizer.encode(" " + word, add_special_tokens=False).ids)
+            value = self.encoded(self.space + word)
         if len(word) <= _MAX_CACHED_CHARS:
             self[word] = value
         return value
@@ -99,10 +107,11 @@ class CachedEncoder:
     """Measures of the pieces of a text: joined or summed, they are those of
     the whole text as the tokenizer encodes it, without added special tokens."""
 
-    def __init__(self, path: str | None, measure, limit: int = 400_000, seed=None):
+    def __init__(self, path: str | None, measure, seed=None):
         self.tokenizer = load_tokenizer(path)
         self.measure = measure
-        self.words = WordCache(self.tokenizer, measure, limit, seed)
+        self.starts = WordCache(self.tokenizer, measure, "")
+        self.words = WordCache(self.tokenizer, measure, " ", self.starts, seed=seed)
         self.cuttable = is_byte_level(self.tokenizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -115,7 +124,11 @@ class CachedEncoder:
         parts = _SAFE_CUT.split(text) if _UNSAFE.search(text) else text.split(" ")
         if parts[0] == "" and len(parts) > 1:  # the text starts with a space
             return list(map(self.words.__getitem__, parts[1:]))
-        return [self.whole(parts[0]), *map(self.words.__getitem__, parts[1:])]
+        return [self.starts[parts[0]], *map(self.words.__getitem__, parts[1:])]
+
+    def trim(self) -> None:
+        self.starts.trim()
+        self.words.trim()
 
 
 def id_width(tokenizer) -> int:
@@ -132,10 +145,10 @@ def _little_endian(values: array) -> bytes:
 class IdEncoder(CachedEncoder):
     """Encodes texts to little-endian unsigned ids of ``width`` bytes each."""
 
-    def __init__(self, path: str | None = None, limit: int = 400_000):
+    def __init__(self, path: str | None = None):
         self.width = id_width(load_tokenizer(path))
         kind = {2: "H", 4: "I"}[self.width]
-        super().__init__(path, lambda ids: _little_endian(array(kind, ids)), limit)
+        super().__init__(path, lambda ids: _little_endian(array(kind, ids)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for null or empty texts."""
@@ -150,5 +163,5 @@ def worker_encoder(path: str | None) -> IdEncoder:
     key = tokenizer_file(path)
     if key not in _ENCODERS:
         _ENCODERS[key] = IdEncoder(path)
-    _ENCODERS[key].words.trim()
+    _ENCODERS[key].trim()
     return _ENCODERS[key]

@@ -41,7 +41,7 @@ def document_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop]))
                          for piece, (start, stop) in enumerate(zip(edges, edges[1:]))]
-            encoder.words.trim()
+            encoder.trim()
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(

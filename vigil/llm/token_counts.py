@@ -53,7 +53,7 @@ def token_counts(docs: DataFrame, limit: int = 512, tokenizer_path: str | None =
         for batch in batches:
             texts = batch.pop("text")
             yield batch.assign(n_tokens=[sum(counter.pieces(text)) if text else 0 for text in texts])
-            counter.words.trim()
+            counter.trim()
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return (texts.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")

@@ -81,7 +81,7 @@ def write_token_records(docs: DataFrame, folder: str, end_id: int | None = None,
             yield pd.DataFrame({"record": [
                 frame(int(doc_id).to_bytes(8, "little", signed=True) + encoder.encode(text) + end)
                 for doc_id, text in zip(batch["doc_id"], batch["text"])]})
-            encoder.words.trim()
+            encoder.trim()
 
     ordered = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
