@@ -27,7 +27,8 @@ def frequent_word_lengths(docs: DataFrame, size: int = 20_000, tracked: int = 65
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 48")
     sketches = (words.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part"))
                 .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")))
-    found = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(
+    # Grouped, since the function can't merge the empty state of a task without rows.
+    found = sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(
         F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()
     words = [entry["item"] for entry in found["top"] or []] if found else []
     encoded = load_tokenizer(tokenizer_path).encode_batch([" " + word for word in words], add_special_tokens=False)
