@@ -29,6 +29,8 @@ def test_format_metric_signed(spark, value, expected):
 def test_percent_compact_and_cells(spark):
     assert _one(spark, 0.5, "double", lambda c: format_percent(c, signed=True)) == "+50.00%"
     assert _one(spark, 0.0, "double", lambda c: format_percent(c, signed=True)) == "0.00%"
+    assert _one(spark, 0.123449996, "double", format_percent) == "12.34%"
+    assert _one(spark, -0.12345, "double", format_percent) == "-12.35%"
     assert _one(spark, None, "double", format_percent) == ""
     assert _one(spark, float("nan"), "double", format_percent) == ""
     assert _one(spark, 19900.0, "double", format_compact) == "1.99万"
@@ -57,6 +59,7 @@ def test_text_helpers(spark):
     assert _one(spark, "no address", "string", extract_emails) == []
     assert _one(spark, "123456789012", "string", extract_mentions) == ["12345678901"]
     assert _one(spark, "1， 3,,5", "string", split_list) == ["1", "3", "5"]
+    assert _one(spark, "\t1\u3000,\xa02 \n, \t", "string", split_list) == ["1", "2"]
 
 
 def test_time_helpers(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from vigil.streaming import sql_text
-from vigil.streaming.checks import first_daily_checks, task_alert_state
+from vigil.streaming.checks import first_daily_checks, hourly_monitor, task_alert_state
 from vigil.streaming.errors import route_errors
 from vigil.streaming.facts import region_daily_totals
 
@@ -45,6 +45,34 @@ def test_alert_state_is_order_free(spark, small_dir, scratch_dir):
                      sql_text("task_alert_state"), small_dir)
 
 
+def test_hourly_monitor_loses_no_late_check(spark, small_dir, scratch_dir):
+    whole = _rows(hourly_monitor(spark, small_dir, os.path.join(scratch_dir, "whole")))
+    data, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    # The oldest checks arrive last, months late.
+    _split_table(spark, small_dir, data, "task_checks", "arrived_at", 2, F.col("ts") >= "2025-02-01")
+    hourly_monitor(spark, data, out, max_files=1)
+    _split_table(spark, small_dir, data, "task_checks", "arrived_at", 1, F.col("ts") < "2025-02-01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        final = hourly_monitor(spark, data, out, max_files=1)
+        assert _rows(final) == whole
+        assert_same_rows(final, sql_text("hourly_monitor"), small_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hour_is_reported_once_closed(spark, scratch_dir):
+    # Made-up checks: the last hour may still get others.
+    rows = [(1, 1, "2025-03-01 08:10:00", 5), (2, 1, "2025-03-01 10:59:59", 0), (3, 2, "2025-03-01 11:00:00", 2)]
+    (spark.createDataFrame(rows, "check_id long, task_id long, ts string, row_count long")
+     .withColumn("ts", F.col("ts").cast("timestamp_ntz")).write.parquet(scratch_dir + "/in/task_checks.parquet"))
+    found = lambda close: {(row.task_id, str(row.window_start)[11:13], row.status) for row in hourly_monitor(
+        spark, scratch_dir + "/in", scratch_dir + "/out", close=close).collect()}
+    assert found(False) == {(1, "08", "present"), (1, "09", "absent")}
+    assert found(True) == {(1, "08", "present"), (1, "09", "absent"), (2, "11", "present")}
+
+
 def test_change_monitor_applies_corrections_once(spark, small_dir, scratch_dir):
     data = os.path.join(scratch_dir, "in")
     _split_table(spark, small_dir, data, "stock_facts", "loaded_at", 3)
@@ -67,6 +95,14 @@ def test_errors_are_emitted_once(spark, small_dir, scratch_dir):
     assert_same_rows(final, sql_text("route_errors"), small_dir)
 
 
+def test_second_routing_run_remembers_the_first(spark, small_dir, scratch_dir):
+    data = os.path.join(scratch_dir, "in")
+    _split_table(spark, small_dir, data, "error_log", "err_time", 1)
+    first = route_errors(spark, data)
+    files = set(first.inputFiles())
+    assert set(route_errors(spark, data).inputFiles()) == files
+
+
 def test_replayed_error_batch_keeps_its_rows(spark, small_dir, scratch_dir):
     from vigil.streaming.errors import emit_error_batch
     errors = spark.read.parquet(os.path.join(small_dir, "error_log.parquet"))

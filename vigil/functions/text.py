@@ -22,6 +22,12 @@ MENTION_PATTERN = r"[0-9]{11}"
 LIST_SEPARATORS = "[,，]"
 
 
+def trim_white_space(col: Column) -> Column:
+    """Text without white space of any kind at its ends (blanks, tabs, line ends,
+    full-width and no-break spaces)."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def html_escape(col: Column) -> Column:
     """HTML-safe text: '&' first, then '<', '>', '"' and "'"; NULL gives ''."""
     out = F.coalesce(col, F.lit(""))
@@ -53,7 +59,7 @@ def split_list(col: Column, allowed: list[str] | None = None) -> Column:
     """Split on ASCII or full-width commas, trim, drop blanks; with
     ``allowed`` keep known values only.  Repeats are removed keeping the
     first.  NULL or empty text gives []."""
-    parts = F.transform(F.split(F.coalesce(col, F.lit("")), LIST_SEPARATORS), lambda p: F.trim(p))
+    parts = F.transform(F.split(F.coalesce(col, F.lit("")), LIST_SEPARATORS), trim_white_space)
     parts = F.filter(parts, lambda p: p != "")
     if allowed is not None:
         known = F.array(*[F.lit(a) for a in allowed])
@@ -64,7 +70,7 @@ def split_list(col: Column, allowed: list[str] | None = None) -> Column:
 def empty_message(text: Column) -> Column:
     """A logged message counts as empty when its text, trimmed, is empty or
     the empty-result marker."""
-    trimmed = F.trim(F.coalesce(text, F.lit("")))
+    trimmed = trim_white_space(F.coalesce(text, F.lit("")))
     return (trimmed == "") | (trimmed == "[empty result]")
 
 

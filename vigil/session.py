@@ -73,6 +73,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return join_path(output_root(spark), job, f"run-{uuid.uuid4().hex[:16]}")
 
 
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over ``source`` uses below the output
+    root, so that a later run knows what earlier ones did."""
+    return join_path(output_root(spark), job, f"source-{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex[:16]}")
+
+
 def reliable_checkpoint(df):
     """``df.checkpoint()`` into the shared checkpoint folder: the rows are
     written once, later plans read them back, and a lost executor never forces

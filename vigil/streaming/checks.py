@@ -90,62 +90,41 @@ def task_alert_state(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hourly_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   max_files: int | None = None, delay: str = "7 days", close: bool = True) -> DataFrame:
+                   max_files: int | None = None, close: bool = True) -> DataFrame:
     """Hourly presence and absence alerts per task over the check stream.
 
-    Checks are counted in tumbling event-time hours behind a watermark, and a
-    window is written only once the watermark has passed it (append mode), so
-    late rows within the delay still count in their hour.  When the available
-    input is exhausted, a heartbeat row moves the watermark past the last
-    hour so the final windows close too.  Absence (an hour without any check
-    between a task's first and last hour) is read off the closed windows.
-    Event time runs in the session time zone, which should be UTC.
-
-    ``close`` writes the heartbeat; it ends the stream's event time for this
-    output folder, so rows arriving in a later run with older event times
-    count as late.  A continuously running monitor leaves it off and lets
-    new checks move the watermark."""
+    Every check is kept once in a state table, and each batch counts the days it
+    touches anew in event-time hours.  However late a check arrives, it counts in
+    its own hour, and stops and restarts change nothing.  Timestamps have no time
+    zone, so neither do the hours.
+
+    An hour is reported once it is closed: when a check of a later hour has
+    arrived or, with ``close``, when the available input is used up.  Late checks
+    correct it.  Absence (an hour without any check between a task's first and
+    last hour) is read off the closed hours."""
     root = out_dir or run_folder(spark, "hourly_monitor")
-    heartbeat_dir = join_path(root, "heartbeat")
-    closed = join_path(root, "closed")
-    checks = read_table_stream(spark, data_dir, "task_checks", max_files).select(
-        "check_id", "task_id", "ts", "row_count")
-    if read_state(spark, heartbeat_dir) is None:
-        spark.createDataFrame([], checks.schema).write.mode("append").parquet(heartbeat_dir)
-    beats = spark.readStream.schema(checks.schema).parquet(heartbeat_dir)
-    windows = (checks.unionByName(beats)
-               .withColumn("ts", F.col("ts").cast("timestamp"))
-               .withWatermark("ts", delay)
-               .dropDuplicatesWithinWatermark(["check_id"])
-               .groupBy("task_id", F.window("ts", HOUR).alias("w"))
-               .agg(F.count_if(F.col("row_count") > 0).alias("n"), F.count(F.lit(1)).alias("checks"))
-               .where(F.col("task_id").isNotNull())
-               .select("task_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n", "checks"))
-
-    def run():
-        query = (windows.writeStream.outputMode("append").format("parquet")
-                 .option("checkpointLocation", join_path(root, "checkpoint"))
-                 .trigger(availableNow=True).start(closed))
-        query.awaitTermination()
-        return query
-
-    query = run()
-    latest = _max_event_time(query) if close else None
-    if latest is not None:
-        beat_at = latest + _delay_span(delay) + dt.timedelta(hours=1, seconds=1)
-        spark.createDataFrame([(None, None, beat_at, None)], checks.schema).write.mode("append").parquet(heartbeat_dir)
-        run()
-    hours = read_state(spark, closed, "task_id long, window_start timestamp_ntz, n long, checks long")
-    return presence_and_absence(hours)
-
-
-def _max_event_time(query) -> dt.datetime | None:
-    """Greatest event time the query has seen, from its progress reports."""
-    seen = [p["eventTime"]["max"] for p in query.recentProgress
-            if p.get("eventTime") and p["eventTime"].get("max")]
-    if not seen:
-        return None
-    return max(dt.datetime.strptime(v, "%Y-%m-%dT%H:%M:%S.%fZ") for v in seen)
+    checks, hours = join_path(root, "checks"), join_path(root, "hours")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.to_date("ts").alias("day"), "check_id", "task_id", "ts", "row_count")
+        days = merge_partitions(spark, checks, rows, "day", lambda pool: pool.dropDuplicates(["check_id"]))
+        if days:
+            (hourly_counts(read_state(spark, checks).where(F.col("day").isin(days)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hours))
+
+    run_available(read_table_stream(spark, data_dir, "task_checks", max_files), join_path(root, "checkpoint"), sink)
+    counted = read_state(spark, hours, "task_id long, window_start timestamp_ntz, n long, day date").drop("day")
+    if not close:
+        latest = counted.agg(F.max("window_start")).first()[0]
+        counted = counted.where(F.col("window_start") < F.lit(latest))
+    return presence_and_absence(counted)
+
+
+def hourly_counts(checks: DataFrame) -> DataFrame:
+    """Checks with rows (n) per task and event-time hour; hours never cross a day."""
+    return (checks.groupBy("day", "task_id", F.window("ts", HOUR).alias("hour"))
+            .agg(F.count_if(F.col("row_count") > 0).alias("n"))
+            .select("task_id", F.col("hour.start").alias("window_start"), "n", "day"))
 
 
 def presence_and_absence(hours: DataFrame) -> DataFrame:
@@ -158,9 +137,3 @@ def presence_and_absence(hours: DataFrame) -> DataFrame:
               .select("task_id", "window_start", F.lit("absent").alias("status"), F.lit(0).cast("long").alias("n")))
     present = hours.where(F.col("n") > 0).select("task_id", "window_start", F.lit("present").alias("status"), "n")
     return present.unionByName(absent)
-
-
-def _delay_span(delay: str) -> dt.timedelta:
-    number, unit = delay.split()
-    return dt.timedelta(**{unit if unit.endswith("s") else unit + "s": float(number)})
-

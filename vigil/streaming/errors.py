@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.text import extract_emails
-from vigil.session import join_path, run_folder
+from vigil.session import join_path, source_folder
 from vigil.streaming.state import read_state, read_table_stream, run_available
 
 FALLBACK = "errors@ops.example.invalid"
-EMITTED_SCHEMA = "id long, recipient string, err_time timestamp_ntz, source string, batch long"
+EMITTED_SCHEMA = "id long, recipient string, err_time timestamp_ntz, source string, day date, batch long"
 
 
 def error_recipients(errors: DataFrame, fallback: str = FALLBACK) -> DataFrame:
@@ -26,16 +26,19 @@ def error_recipients(errors: DataFrame, fallback: str = FALLBACK) -> DataFrame:
 def emit_error_batch(spark: SparkSession, emitted: str, batch: DataFrame, batch_id: int) -> None:
     """Append one micro-batch's routed errors to the emitted table, leaving
     out errors emitted by earlier batches.  A replayed batch rewrites its own
-    partition with the same rows: its own partition is not counted as
-    already emitted."""
-    routed = error_recipients(batch)
+    partitions with the same rows: they are not counted as already emitted.
+
+    An error delivered again has the same time, so only the days that the batch
+    touches are read."""
+    routed = error_recipients(batch).withColumn("day", F.coalesce(F.to_date("err_time"), F.lit("1970-01-01").cast("date")))
     done = read_state(spark, emitted)
     if done is not None:
-        earlier = done.where(F.col("batch") != F.lit(batch_id)).select("id").distinct()
+        days = [row.day for row in routed.select("day").distinct().collect()]
+        earlier = done.where(F.col("day").isin(days) & (F.col("batch") != F.lit(batch_id))).select("id").distinct()
         routed = routed.join(earlier, "id", "left_anti")
     (routed.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(emitted))
+     .partitionBy("day", "batch").parquet(emitted))
 
 
 def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -45,8 +48,9 @@ def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     The stream checkpoint remembers which input was processed, and each batch
     drops errors already present in the emitted table before appending, so a
     restart, a replayed batch or a re-delivered error emits nothing twice.
-    The emitted table doubles as the record of errors now reported."""
-    root = out_dir or run_folder(spark, "error_routing")
+    Without ``out_dir``, all runs over the same source share a folder, so a second
+    run emits nothing more.  The emitted table doubles as the record of errors now reported."""
+    root = out_dir or source_folder(spark, "error_routing", data_dir)
     emitted = join_path(root, "emitted")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
