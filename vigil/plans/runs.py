@@ -22,12 +22,11 @@ from vigil.functions.time import calendar_match, within_hours
 from vigil.operators.alerts import cooldown_fire, task_settings, with_slots
 from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
 from vigil.operators.gates import gate_passes
-from vigil.operators.reports import tagged_series
 from vigil.operators.rules import flag_cells, rules_from_text
 from vigil.operators.schedules import completion_marks, due_reports
-from vigil.operators.series import clean_points, progress, series_endpoints
 from vigil.operators.versions import drop_copies
 from vigil.plans.messages import message_payload, route_to_destinations
+from vigil.plans.scheduled import multi_series_tables, one_by_one, progress_tables
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import write_batches, write_section
 from vigil.sources.tables import read_table, register_tables
@@ -46,18 +45,6 @@ def _change_spec(report_id: int, info: dict) -> ChangeSpec:
         where=info.get("where") or None, link=info.get("linkExpr") or None)
 
 
-def _targets_rows(name: str, text: str) -> list[tuple]:
-    """Target rows of one series from its definition text: a number is a
-    constant target, a JSON list of [x, value] pairs gives milestones."""
-    text = (text or "").strip()
-    if not text:
-        return []
-    value = json.loads(text)
-    if isinstance(value, (int, float)):
-        return [(name, None, float(value))]
-    return [(name, dt.datetime.fromisoformat(str(x)), float(v)) for x, v in value]
-
-
 class _Batch:
     """Collects outcomes, deliveries and errors of one batch run."""
 
@@ -148,31 +135,37 @@ def _run_change_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         key = (info.get("table"), info.get("date", "day"), bool(info.get("distinct")))
         by_table.setdefault(key, []).append(d)
     for (table, date, distinct), group in by_table.items():
+        _run_change_group(spark, batch, group, infos, table, date, f"{table}-{date}{'-distinct' if distinct else ''}")
+
+
+def _run_change_group(spark, batch: _Batch, group: list, infos: dict, table: str, date: str, folder: str) -> None:
+    """Compute period comparisons over one table together.  If that fails, each
+    report is computed by itself, so that only the faulty ones fail."""
+    try:
+        facts = spark.table(table)
+        specs = [_change_spec(d["id"], infos[d["id"]]) for d in group]
+        periods = resolve_batch_periods(facts, specs, date)
+        path = join_path(batch.root, "change_reports", folder)
+        rows = tag_rows(facts, specs, periods, date).persist()
         try:
-            facts = spark.table(table)
-            specs = [_change_spec(d["id"], infos[d["id"]]) for d in group]
-            periods = resolve_batch_periods(facts, specs, date)
-            path = join_path(batch.root, "change_reports", f"{table}{'_distinct' if distinct else ''}")
-            rows = tag_rows(facts, specs, periods, date).persist()
-            try:
-                report = change_report_batch(rows, specs, periods)
-                report.sortWithinPartitions("report_id", "section").write.mode("overwrite").parquet(path)
-            finally:
-                rows.unpersist()
-            sections = _section_counts(spark, path, ["report_id", "section"])
-            counts = {}
-            for (rid, _), n in sections.items():
-                counts[(rid,)] = counts.get((rid,), 0) + n
-        except Exception as exc:
+            report = change_report_batch(rows, specs, periods)
+            report.sortWithinPartitions("report_id", "section").write.mode("overwrite").parquet(path)
+        finally:
+            rows.unpersist()
+        sections = _section_counts(spark, path, ["report_id", "section"])
+    except Exception as exc:
+        if len(group) == 1:
+            batch.fail(group[0], "".join(traceback.format_exception_only(exc)).strip())
+        else:
             for d in group:
-                batch.fail(d, "".join(traceback.format_exception_only(exc)).strip())
-            continue
-        for d in group:
-            if periods.get(d["id"]) is None:
-                batch.fail(d, "no two snapshot days to compare")
-                continue
-            n = counts.get((d["id"],), 0)
-            batch.done(d, sum(1 for k in sections if k[0] == d["id"]), n, True)
+                _run_change_group(spark, batch, [d], infos, table, date, f"{folder}-{d['id']}")
+        return
+    for d in group:
+        own = [n for (report_id, _), n in sections.items() if report_id == d["id"]]
+        if periods.get(d["id"]) is None:
+            batch.fail(d, "no two snapshot days to compare")
+        else:
+            batch.done(d, len(own), sum(own), True)
 
 
 def _run_table_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
@@ -203,68 +196,29 @@ def _run_table_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
         batch.done(d, len(queries), sum(counts), send)
 
 
-def _run_series_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    results: dict[tuple, object] = {}
+def _settle(spark, batch: _Batch, due: list, paths: list[str], errors: dict[int, str], counted: str) -> None:
+    """Outcomes of reports whose tables are at ``paths``; rows are the distinct
+    values of ``counted``."""
+    counts = {}
+    if paths:
+        counts = dict(spark.read.parquet(*paths).groupBy("report_id").agg(F.count_distinct(counted)).collect())
     for d in due:
-        info = infos[d["id"]]
-        spec = (info.get("table"), info.get("groupCol"), info.get("valueExpr"),
-                json.dumps(info.get("conditions") or {}, sort_keys=True), info.get("having") or "")
-        if spec not in results:
-            path = join_path(batch.root, "series", f"s{len(results)}")
-            try:
-                long = tagged_series(spark.table(spec[0]), spec[1], info.get("conditions") or {},
-                                     spec[2], spec[4] or None)
-                write_section(long, path)
-                results[spec] = spark.read.parquet(path).count()
-            except Exception as exc:
-                results[spec] = exc
-        outcome = results[spec]
-        if isinstance(outcome, Exception):
-            batch.fail(d, str(outcome))
+        if d["id"] in errors:
+            batch.fail(d, errors[d["id"]])
         else:
-            batch.done(d, 1, outcome, True)
+            batch.done(d, 1, counts.get(d["id"], 0), True)
+
+
+def _run_series_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
+    paths, errors = multi_series_tables(spark, {d["id"]: infos[d["id"]] for d in due}, join_path(batch.root, "series"))
+    _settle(spark, batch, due, paths, errors, "group_key")
 
 
 def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    queries: dict[str, str] = {}
-    targets: list[tuple] = []
-    for d in due:
-        info = infos[d["id"]]
-        for i, sql in enumerate(info.get("sql") or []):
-            queries.setdefault(sql, f"s{len(queries)}")
-            name = f"{d['id']}:{i}"
-            texts = info.get("targets") or []
-            try:
-                targets += _targets_rows(name, texts[i] if i < len(texts) else "")
-            except (ValueError, TypeError):
-                pass
-    if not queries:
-        return
-    try:
-        points = None
-        for sql, tag in queries.items():
-            part = spark.sql(sql).select(F.lit(tag).alias("query"), F.col("x_at").cast("timestamp_ntz").alias("x_at"),
-                                         F.col("y").cast("double").alias("y"))
-            points = part if points is None else points.unionByName(part)
-        members = spark.createDataFrame(
-            [(f"{d['id']}:{i}", queries[sql]) for d in due for i, sql in enumerate(infos[d["id"]].get("sql") or [])],
-            "metric string, query string")
-        # A deterministic id per series and point: recomputing a lost task
-        # gives the same ids, and two reports sharing a query keep their own.
-        series = (points.join(members, "query").withColumn("point_id", F.xxhash64("metric", "x_at", "y"))
-                  .select("metric", "point_id", "x_at", "y"))
-        ends = series_endpoints(clean_points(series))
-        goals = spark.createDataFrame(targets, "metric string, target_at timestamp_ntz, target double")
-        path = join_path(batch.root, "progress")
-        write_section(progress(ends, goals), path)
-        counts = _section_counts(spark, path, ["metric"])
-    except Exception as exc:
-        for d in due:
-            batch.fail(d, str(exc))
-        return
-    for d in due:
-        n = sum(v for (m,), v in counts.items() if m.split(":")[0] == str(d["id"]))
-        batch.done(d, 1, n, True)
+    errors: dict[int, str] = {}
+    wanted = {d["id"]: infos[d["id"]] for d in due}
+    paths = one_by_one(lambda some: progress_tables(spark, some), wanted, join_path(batch.root, "progress"), errors) if due else []
+    _settle(spark, batch, due, paths, errors, "pos")
 
 
 def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
