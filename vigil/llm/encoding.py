@@ -71,7 +71,7 @@ class WordCache(dict):
     Words seen first are the frequent ones, so when the cache is full the newer
     half goes."""
 
-    def __init__(self, tokenizer, measure, space: str, starts: WordCache | None = None, limit: int = 800_000, seed=None):
+    def __init__(self, tokenizer, measure, space: str, starts: WordCache | None = None, limit: int = 500_000, seed=None):
         super().__init__(seed or {})
         self.tokenizer, self.measure, self.space, self.limit = tokenizer, measure, space, limit
         self.starts = self if starts is None else starts
