@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vigil.operators.reports import message_text, run_report
+from vigil.operators.reports import flagged_cells_html, message_text, run_report
+from vigil.operators.rules import Rule
 from vigil.operators.tables import (
     active_hours, calendar_filter, column_widths, grouped_measure, latest_per_key, preview, project_filter)
+from vigil.plans.templates import deliver_report
 
 
 def test_projection_and_measures(spark):
@@ -52,3 +54,29 @@ def test_message_text_and_run_report(spark):
     sections, error = run_report(lambda d: {"all": d}, df, gate=df.select(F.lit(1)))
     assert error is None and sections["all"].count() == 3
     assert run_report(lambda d: {"all": d}, df, gate=df.select(F.lit(0))) == (None, "gate failed")
+
+
+def test_html_tables_colour_the_cells_that_match_a_rule(spark):
+    df = spark.createDataFrame([("a", "<x>", -5), ("a", None, 3)], "g string, item string, n int")
+    rules = [Rule("n", "<", -4, "red"), Rule("n", "<", 0, "pink"), Rule("item", "=", label="grey", kind="null")]
+    html = flagged_cells_html(df, "g", [F.col("n")], ["item", "n"], rules).first().html
+    assert html == ('<table><tr><th>item</th><th>n</th></tr>'
+                    '<tr><td>&lt;x&gt;</td><td style="background-color:red">-5</td></tr>'
+                    '<tr><td style="background-color:grey"></td><td>3</td></tr></table>')
+
+
+def test_a_failing_template_leaves_an_error_row_and_no_delivery(spark, scratch_dir):
+    data = spark.createDataFrame([("a", "x")], "section string, text string")
+    gate = data.select(F.lit(1))
+    jobs = {
+        "good": (lambda rows: {"all": rows}, gate),
+        "late": (lambda rows: {"all": rows.withColumn("n", F.raise_error(F.lit("broken")).cast("int"))}, gate),
+        "closed": (lambda rows: {"all": rows}, gate.limit(0)),
+    }
+    for name, (template, check) in jobs.items():
+        root = f"{scratch_dir}/{name}"
+        error = deliver_report(spark, name, template, data, check, root)
+        assert (error is None) == (name == "good")
+        assert spark.read.parquet(f"{root}/deliveries").count() == (name == "good")
+        assert spark.read.parquet(f"{root}/errors").count() == (name != "good")
+    assert spark.read.parquet(f"{scratch_dir}/good/tables/all").select("section", "text").collect() == [("a", "x")]

@@ -14,6 +14,7 @@ from vigil.functions.text import html_escape
 from vigil.operators.changes import (
     classify_change, drill_down, is_rising, rank_changes, top_contributors, top_movers)
 from vigil.operators.periods import Periods, period_diff, period_total, ratio
+from vigil.operators.rules import Rule, flag_cells
 
 CHANGE_COLUMNS = ["section", "parent", "key", "previous", "current", "change", "ratio", "rank"]
 
@@ -68,19 +69,24 @@ def tagged_series(df: DataFrame, key: str, conditions: Mapping[str, str | None],
     return grouped
 
 
-def flagged_rows_html(rows: DataFrame, by: str, order: list[Column], columns: list[str],
-                      flag: Column, limit: int = 10) -> DataFrame:
+def flagged_cells_html(rows: DataFrame, by: str, order: list[Column], columns: list[str],
+                      rules: list[Rule], limit: int = 10) -> DataFrame:
     """One bounded HTML table per group: the first ``limit`` rows in
-    ``order`` with escaped cells, rows coloured by ``flag`` (a CSS colour or
-    NULL), plus the group's row count.  Only ``limit`` rows per group are
+    ``order`` with escaped cells, each coloured by the first of ``rules`` that
+    it matches (labels are CSS colours), plus the group's row count.  Only ``limit`` rows per group are
     ever collected, after a rank filter that Spark applies per map task."""
-    ranked = (rows.withColumn("_rank", F.row_number().over(Window.partitionBy(by).orderBy(*order)))
+    ranked = (flag_cells(rows, rules, "_colour")
+              .withColumn("_rank", F.row_number().over(Window.partitionBy(by).orderBy(*order)))
               .where(F.col("_rank") <= limit))
-    cells = F.concat(*[F.concat(F.lit("<td>"), html_escape(F.col(c).cast("string")), F.lit("</td>"))
-                       for c in columns])
-    style = F.when(flag.isNotNull(), F.concat(F.lit(' style="background-color:'), flag, F.lit('"'))) \
-        .otherwise(F.lit(""))
-    row_html = F.concat(F.lit("<tr"), style, F.lit(">"), cells, F.lit("</tr>"))
+    ruled = {rule.column for rule in rules}
+
+    def cell(column: str) -> Column:
+        style = F.lit("")
+        if column in ruled:
+            style = F.coalesce(F.concat(F.lit(' style="background-color:'), F.col(f"{column}_colour"), F.lit('"')), style)
+        return F.concat(F.lit("<td"), style, F.lit(">"), html_escape(F.col(column).cast("string")), F.lit("</td>"))
+
+    row_html = F.concat(F.lit("<tr>"), *map(cell, columns), F.lit("</tr>"))
     header = "<tr>" + "".join(f"<th>{c}</th>" for c in columns) + "</tr>"
     tables = (ranked.groupBy(by).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_rank"), row_html.alias("h")))).alias("_rows"))

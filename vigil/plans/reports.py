@@ -13,8 +13,8 @@ from vigil.functions.text import describe_change
 from vigil.operators.changes import change_bucket
 from vigil.operators.periods import period_diff
 from vigil.operators.reports import (
-    card_text, change_report, feed_cards, flagged_rows_html, markdown_tables)
-from vigil.operators.rules import exact_quantiles
+    card_text, change_report, feed_cards, flagged_cells_html, markdown_tables)
+from vigil.operators.rules import Rule, exact_quantiles
 from vigil.operators.tables import project_filter
 from vigil.plans.facts import (
     MONEY, amount_measure, compared_facts, current_facts, day_periods, stock_facts)
@@ -143,14 +143,17 @@ def warehouse_markdown_digest(spark: SparkSession, data_dir: str) -> DataFrame:
                            limit=DIGEST_ROWS, title="Largest stock facts")
 
 
+# Large returns, and returns of an unknown item.
+RETURN_COLOURS = [Rule("amount", "<=", -100, "#ff0000"), Rule("item", "=", label="#ffa500", kind="null")]
+
+
 def warehouse_return_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bounded HTML table per warehouse of its largest return rows, cells
-    escaped, rows coloured red at or below -100."""
+    escaped and coloured by RETURN_COLOURS."""
     returns = current_facts(stock_facts(spark, data_dir)).where(F.col("amount") < 0)
     order = [F.col("amount").asc(), F.col("fact_id").asc()]
-    flag = F.when(F.col("amount") <= -100, F.lit("#ff0000"))
-    return flagged_rows_html(returns, "warehouse", order, ["fact_id", "item", "amount", "qty", "note"],
-                             flag, DIGEST_ROWS).select("warehouse", "total", "html")
+    return flagged_cells_html(returns, "warehouse", order, ["fact_id", "item", "amount", "qty", "note"],
+                              RETURN_COLOURS, DIGEST_ROWS).select("warehouse", "total", "html")
 
 
 def warehouse_feed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
