@@ -173,3 +173,15 @@ def test_forced_test_runs_are_marked(spark, small_dir, scratch_dir):
     assert forced
     assert all(r.test and r.text.startswith("[TEST]") for r in forced)
     assert all(json.loads(r.payload)["markdown"]["text"] == r.text for r in forced)
+
+
+@pytest.mark.parametrize("switch", ["force", "test"])
+def test_forced_and_test_runs_ignore_the_time(spark, small_dir, scratch_dir, switch):
+    _, expected = duck_rows("""
+        WITH tasks AS (SELECT id, json_extract_string(task, '$.msgMaker') AS maker FROM alert_tasks
+                       WHERE json_valid(task) AND json_extract_string(task, '$.active') = '1'
+                         AND json_extract_string(task, '$.robot') <> '')
+        SELECT DISTINCT check_id FROM task_checks JOIN tasks ON task_id = id
+        WHERE CASE WHEN maker = 'not_exist' THEN row_count = 0 ELSE row_count > 0 END""", small_dir)
+    sent = runs.run_alert_tasks(spark, small_dir, scratch_dir, **{switch: True}).select("check_id").distinct().collect()
+    assert {row.check_id for row in sent} == {row[0] for row in expected}

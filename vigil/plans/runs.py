@@ -229,9 +229,9 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     'exist' and 'feed_card', no rows for 'not_exist'), send slots together
     with the cooldown, the message and its payload, routing to destinations
     with a status per destination, and a logged outbox partitioned by day.
-    ``force`` skips the calendar and quiet-hour filters; ``test`` marks every
-    outbox row as a test and prefixes its text with '[TEST]'.  Returns the
-    outbox rows."""
+    ``force`` and ``test`` skip everything that depends on the time: calendar,
+    quiet hours, send slots and cooldown.  ``test`` also marks every outbox row as
+    a test and prefixes its text with '[TEST]'.  Returns the outbox rows."""
     tasks = read_table(spark, data_dir, "alert_tasks")
     v = parse_object(F.col("task"))
     config = tasks.select(
@@ -245,19 +245,23 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     checks = (drop_copies(read_table(spark, data_dir, "task_checks"), "check_id")
               .join(active, "task_id")
               .where(F.col("row_count").isNotNull()))
-    if not force:
+    at_any_time = force or test
+    if not at_any_time:
         checks = (checks.where(calendar_match(F.col("ts"), F.col("days"), F.col("weekdays"), "all"))
                   .where(within_hours(F.col("ts"))))
     wanted = (F.when(F.col("maker") == "not_exist", F.col("row_count") == 0)
                .otherwise(F.col("row_count") > 0))
-    slotted = with_slots(checks.where(wanted), task_settings(tasks))
-    candidates = slotted.where(~F.col("has_slots") | F.col("slot").isNotNull())
-    fired = cooldown_fire(candidates, F.col("mute"), F.col("slot"))
+    if at_any_time:
+        fired = checks.where(wanted).select("task_id", "check_id", "ts")
+    else:
+        slotted = with_slots(checks.where(wanted), task_settings(tasks))
+        candidates = slotted.where(~F.col("has_slots") | F.col("slot").isNotNull())
+        fired = cooldown_fire(candidates, F.col("mute"), F.col("slot"))
     text = (F.when(F.col("maker") == "not_exist",
                    F.concat(F.lit("### "), F.coalesce(F.col("title"), F.lit("alert")), F.lit("\n\nno rows")))
              .otherwise(F.concat(F.lit("### "), F.coalesce(F.col("title"), F.lit("alert")), F.lit("\n\n"),
                                  F.col("row_count").cast("string"), F.lit(" rows"))))
-    messages = (fired.join(checks.select("check_id", "row_count", "maker", "title", "robot", "at"), "check_id")
+    messages = (fired.select("task_id", "check_id", "ts").join(checks.select("check_id", "row_count", "maker", "title", "robot", "at"), "check_id")
                 .withColumn("text", text)
                 .withColumn("mentions", F.when(F.col("at").isNotNull(), extract_mentions(F.col("at")))
                             .otherwise(F.array().cast("array<string>"))))
