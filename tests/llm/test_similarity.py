@@ -104,6 +104,12 @@ def test_line_links_lose_none(spark, monkeypatch, edits, crowd):
     assert groups(range(len(lines)), links) == groups(range(len(lines)), want)
 
 
+def test_templated_lines_of_different_length_are_linked(spark):
+    lines = [f"the number of this order is {n}" for n in (*range(1200, 1300), *range(12000, 13000))]
+    links = line_dedup.line_links(spark.createDataFrame(list(enumerate(lines)), "id long, line string"), 1).collect()
+    assert set(groups(range(len(lines)), set(links)).values()) == {0}
+
+
 def test_repeated_lines_go(make_docs):
     long = "a line that is long enough to be compared"
     docs = make_docs([(1, f"{long}\nshort\n\nown one"), (2, f"{long}!\nshort\n\nown two"), (3, f"{long}\nshort"), (4, ""), (5, None),

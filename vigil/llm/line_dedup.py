@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from vigil.llm.components import connected_components
 from vigil.session import reliable_checkpoint
 
-# Lines that may offer the same substring before it is made longer.
+# Lines that may offer the same substring before it is made longer, and lines in a
+# block where larger groups are compared block by block.
 CROWD = 512
 
 # Rows of a few numbers each that may be sent to every task.
@@ -98,6 +99,17 @@ def _verified(edits: int):
     return compare
 
 
+def _gathered(placed: DataFrame) -> DataFrame:
+    """(members) of each key in ``placed`` (key, id, line, members), members being
+    the number of rows with that key.  Of a key with more than CROWD lines, every
+    two blocks of lines make a row, so that no task gets all of them."""
+    blocks = F.ceil(F.col("members") / CROWD).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    return (placed.select("key", "id", "line", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
+            .agg(F.collect_list(F.struct("id", "line")).alias("members")).select("members"))
+
+
 def line_links(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) that connect all lines (id long, line string) within ``edits``
     edits of each other.
@@ -114,20 +126,19 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
     while True:
         placed = (rows.select("id", "line", "rest", F.explode(_offers(F.col("rest"), edits, F.col("salt"))).alias("offer"))
                   .select("id", "line", "rest", "offer.*").dropDuplicates(["key", "id"]))
-        crowds = reliable_checkpoint(placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+        # Lines that agree in all but a few characters are compared as they are.  All
+        # lines of a key go the same way, whatever their own length.
+        done = F.max(F.length("rest")) <= 4 * edits
+        crowds = reliable_checkpoint(
+            placed.groupBy("key").agg(F.count("*").alias("members"), done.alias("done")).where("members > 1"))
+        crowded = (F.col("members") > CROWD) & ~F.col("done")
         rest = F.concat(F.expr("substring(rest, 1, start - 1)"), F.expr("substring(rest, start + length)"))
-        # Lines that agree in all but a few characters are compared as they are.
-        done = F.length("rest") <= 4 * edits
-        small = (placed.join(crowds, "key").where((F.col("members") <= CROWD) | done)
-                 .groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members"))
-                 .select("members").mapInPandas(_verified(edits), "a long, b long"))
+        small = _gathered(placed.join(crowds.where(~crowded), "key")).mapInPandas(_verified(edits), "a long, b long")
         found = small if found is None else found.union(small)
-        if crowds.where(F.col("members") > CROWD).isEmpty():
+        if crowds.where(crowded).isEmpty():
             return found
-        rows = reliable_checkpoint(placed.join(crowds.where(F.col("members") > CROWD), "key").where(~done)
+        rows = reliable_checkpoint(placed.join(crowds.where(crowded), "key")
                                    .select("id", "line", rest.alias("rest"), F.col("key").alias("salt")))
-        if rows.isEmpty():
-            return found
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
