@@ -110,6 +110,35 @@ def test_templated_lines_of_different_length_are_linked(spark):
     assert set(groups(range(len(lines)), set(links)).values()) == {0}
 
 
+@pytest.mark.parametrize("crowd", [512, 4])
+def test_word_links_lose_none(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    draw = random.Random(crowd)
+    base = [draw.choices("abcdefgh", k=size) for size in (5, 6, 7, 12, 19, 20, 39, 40, 70)]
+    lines = {" ".join(line) for line in base}
+    for _ in range(90):
+        line = list(draw.choice(base))
+        for _ in range(draw.randint(0, 5)):
+            at = draw.randint(0, len(line))
+            line[at:at + draw.randint(0, 1)] = draw.choices("abx", k=draw.randint(0, 1))
+        lines.add(" ".join(line))
+    lines = sorted(lines)
+    links = line_dedup.word_links(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
+    words = [line.split() for line in lines]
+    want = [(i, j) for i, j in combinations(range(len(lines)), 2)
+            if 0 < distance(words[i], words[j]) <= line_dedup.changed_words(min(len(words[i]), len(words[j])))]
+    assert {tuple(sorted(link)) for link in links} <= set(want)
+    assert groups(range(len(lines)), links) == groups(range(len(lines)), want)
+
+
+def test_lines_with_a_replaced_word_go(make_docs):
+    words = "every morning the harbour office prints a list of all ships that are due".split()
+    changed = [" ".join([*words[:at], "something", *words[at + 1:]]) for at in range(len(words))]
+    other = "every evening the fire station counts a box of all hoses that are dry"
+    left = line_dedup.drop_repeated_lines(make_docs([(1, " ".join(words)), *enumerate(changed, 2), (90, other)]))
+    assert {row.doc_id for row in left.collect()} == {1, 90}
+
+
 def test_repeated_lines_go(make_docs):
     long = "a line that is long enough to be compared"
     docs = make_docs([(1, f"{long}\nshort\n\nown one"), (2, f"{long}!\nshort\n\nown two"), (3, f"{long}\nshort"), (4, ""), (5, None),

@@ -1,13 +1,19 @@
-"""Removing repeated lines, also those that differ in a few characters.
+"""Removing repeated lines, also those that differ in a few characters or words.
 
 Two lines within k edits of each other, cut into k + 1 segments, share at least
 one whole segment at nearly the same place.  Every line therefore offers a few
 hashed substrings, and only lines that offer an equal one are compared.
+
+For changed words the allowance grows with the line, and substrings would become
+too many.  A changed word touches three runs of three words at most, so with the
+runs of each line in one fixed order, two lines within k words of each other share
+one of their first 3k + 1.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -20,12 +26,17 @@ from vigil.session import reliable_checkpoint
 # block where larger groups are compared block by block.
 CROWD = 512
 
+# Words in a run, and words of a line for each that may differ besides the first.
+_RUN = 3
+_WORDS_PER_CHANGE = 20
+
 # Rows of a few numbers each that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether ``edits`` insertions, deletions and replacements turn a into b.
+def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
+    """Whether ``edits`` insertions, deletions and replacements turn a into b,
+    both being texts or lists of words.
 
     Bit n of a state stands for a prefix of a whose length is n - edits away from
     the number of characters of b read so far: only this band can matter."""
@@ -141,12 +152,65 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
                                    .select("id", "line", rest.alias("rest"), F.col("key").alias("salt")))
 
 
+def changed_words(words: int) -> int:
+    """How many words may differ in a line of so many: one, and another for every
+    _WORDS_PER_CHANGE.  In shorter lines than two runs, one word is too much."""
+    return 1 + words // _WORDS_PER_CHANGE if words >= 2 * _RUN else 0
+
+
+def _verified_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        links = []
+        for members in batch["members"]:
+            lines = []
+            for number, line in {(member["id"], member["line"]) for member in members}:
+                words = re.findall(r"[^ \t-\r]+", line)
+                marks = 0
+                for word in set(words):
+                    marks ^= 1 << (hash(word) & 1023)
+                lines.append((len(words), number, marks, words))
+            lines.sort()
+            group = list(range(len(lines)))
+            for i, (size, number, marks, words) in enumerate(lines):
+                changes = changed_words(size)
+                for j in range(i + 1, len(lines)):
+                    if lines[j][0] - size > changes:
+                        break
+                    # A changed word takes one mark away and sets another at most.
+                    if (group[i] != group[j] and (marks ^ lines[j][2]).bit_count() <= 2 * changes
+                            and within_edits(words, lines[j][3], changes)):
+                        links.append((number, lines[j][1]))
+                        old, new = group[j], group[i]
+                        group = [new if other == old else other for other in group]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def word_links(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all lines (id long, line string) that differ in no
+    more words than changed_words allows for the shorter one."""
+    words = F.filter(F.split("line", "[ \\t-\\r]+", -1), lambda word: word != "")
+    hashed = lines.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= 2 * _RUN)
+    runs = F.transform("words", lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, _RUN))))
+    first = _RUN * (1 + F.floor(F.size("words") / _WORDS_PER_CHANGE).cast("int")) + 1
+    keys = F.slice(F.sort_array(F.array_distinct(F.slice(runs, F.lit(1), F.size("words") - _RUN + 1))), F.lit(1), first)
+    offers = reliable_checkpoint(hashed.select("id", F.explode(keys).alias("key")).distinct())
+    # Copies of a line share many runs; keys with the same lines count once.
+    shared = reliable_checkpoint(
+        offers.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
+                                  F.bit_xor(F.xxhash64("id")).alias("mark"))
+        .where("members > 1").groupBy("members", "low", "high", "mark").agg(F.min("key").alias("key")).select("key", "members"))
+    placed = reliable_checkpoint(offers.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, "key"))
+    texts = _only(lines, placed.select("id").distinct(), "id").dropDuplicates(["id"])
+    return _gathered(placed.join(texts, "id")).mapInPandas(_verified_words, "a long, b long")
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
     """``docs`` (doc_id, text and others) without lines that an earlier document,
     or an earlier line of the same one, has already.
 
     Equal lines count as repeated whatever their length, and from ``min_chars``
-    characters on also lines within ``edits`` edits, directly or over other lines.
+    characters on also lines within ``edits`` edits or as many changed words as
+    changed_words allows, directly or over other lines.
     Of such a group the line with the smallest doc_id and place stays.  Lines
     without a word always stay.  A document that loses all its lines with words
     goes; n_chars, if there is such a column, is brought up to date.
@@ -160,8 +224,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) ->
              .where(F.col("line").rlike("[^ \\t-\\r]")))
     keyed = lines.select(F.xxhash64("line").alias("id"), F.hash("line").alias("check"),
                          F.struct("doc_id", "text_hash", "line_no").alias("place"))
-    roots = connected_components(line_links(
-        lines.where(F.length("line") >= min_chars).select(F.xxhash64("line").alias("id"), "line"), edits))
+    long = lines.where(F.length("line") >= min_chars).select(F.xxhash64("line").alias("id"), "line")
+    # An edit changes two words at most, where it splits or joins them: lines that may
+    # differ in twice as many words as edits are found by their words.
+    few_words = F.size(F.split("line", "[ \\t-\\r]+", -1)) <= _WORDS_PER_CHANGE * max(2 * edits - 1, 0) + edits + 2
+    roots = connected_components(line_links(long.where(few_words), edits).union(word_links(long)))
     first = (keyed.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("times"))
              .join(roots.withColumnRenamed("node", "id"), "id", "left"))
     repeated = first.where("times > 1 or root is not null").select(
