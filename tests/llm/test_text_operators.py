@@ -1,6 +1,7 @@
 """Quality rules, mixing and page text against plain Python."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -70,6 +71,28 @@ def test_cutoffs_reject_bad_documents_and_spare_good_ones(spark):
     assert cutoffs["en"][1:] == [None] * 5
 
 
+def test_few_hundred_labels_give_cutoffs(spark):
+    # Made up: bad documents have many symbols or capitals, good ones few.
+    rows = [(lang, [n % 3, 10, 0, 0, 25, 75], True) for lang, size in (("de", 300), ("fr", 90), ("es", 89)) for n in range(size)]
+    rows += [(lang, levels, False) for lang in ("de", "fr", "es") for levels in ([20, 10, 0, 0, 25, 75], [0, 60, 0, 0, 25, 75])] * 20
+    judged = spark.createDataFrame(rows, "lang string, levels array<int>, good boolean")
+    cutoffs = {row.language: row.cutoffs for row in quality_rules.rule_cutoffs(judged).collect()}
+    assert set(cutoffs) == {"de", "fr"}
+    assert 2 <= cutoffs["de"][0] < 20 and 10 <= cutoffs["de"][1] < 60 and cutoffs["de"][2:] == [None] * 4
+    assert 2 <= cutoffs["fr"][0] < 20 and cutoffs["fr"][1:] == [None] * 5
+
+
+def test_all_rules_together_spare_good_documents(spark):
+    # Made up: traits of good and bad documents are drawn alike, the worst case.
+    draw = random.Random(8)
+    rows = [(f"l{n % 40}", [draw.randint(0, 100) for _ in range(6)], n % 2000 < 1600) for n in range(20000)]
+    judged = spark.createDataFrame(rows, "lang string, levels array<int>, good boolean")
+    languages = [f"l{n}" for n in range(40)]
+    for row in quality_rules.rule_cutoffs(judged, languages, worth=0.0).collect():
+        accepted = math.prod((cutoff + 1) / 101 for cutoff in row.cutoffs if cutoff is not None)
+        assert 1 - accepted <= 0.05
+
+
 def test_mixture_has_its_weights(make_docs):
     docs = make_docs([(n, "text of a document", "en", "big" if n % 10 else ("small" if n % 20 else None)) for n in range(6000)])
     weights = {"small": 0.5, "absent": 0.1}

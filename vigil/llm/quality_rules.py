@@ -115,14 +115,19 @@ def rule_cutoffs(judged: DataFrame, languages: Sequence[str] = LANGUAGES, false_
     the highest level of each trait that is accepted, null where no rule applies.
 
     All rules together reject at most ``false_rejections`` of the good documents
-    of a language, but for a chance of ``doubt`` over all languages: both are
-    divided by the number of tests.  Cutoffs of a rule are tested from lenient to
-    strict, which needs no correction of its own.  Of those allowed, the one with
-    the most bad documents rejected wins, a good one counting as ``worth`` bad
-    ones.  Languages that are not listed are pooled under an empty name, so there
-    is a row for each listed one and one more at most.
+    of a language, but for a chance of ``doubt`` over all languages, which is
+    divided by their number.
+
+    One test covers all rules of a language.  If it allows k wrong rejections, k + 1
+    good documents may mark the ends of what is accepted, each the most extreme one
+    left in some trait: the share of good documents beyond all these ends is
+    distributed as beyond k + 1 ends of a single trait (tolerance regions after
+    Tukey).  The ends are dealt to the traits in turn, so with few labels the first
+    traits alone have rules.  More lenient cutoffs need no test of their own.  Of
+    those allowed, the one with the most bad documents rejected wins, a good one
+    counting as ``worth`` bad ones.  Languages that are not listed are pooled under
+    an empty name, so there is a row for each listed one and one more at most.
     """
-    tests = len(TRAITS) * (len(languages) + 1)
     counted = (judged.select(_language(languages).alias("language"), "good", F.posexplode("levels").alias("trait", "level"))
                .groupBy("language", "trait", "level")
                .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
@@ -132,9 +137,10 @@ def rule_cutoffs(judged: DataFrame, languages: Sequence[str] = LANGUAGES, false_
     tried = counted.select("language", "trait", "level", F.sum("good").over(rule).alias("all_good"),
                            *(F.coalesce(F.sum(kind).over(above), F.lit(0)).alias(kind) for kind in ("good", "bad")))
     sizes = tried.groupBy("language").agg(F.max("all_good").alias("n"))
-    limits = sizes.select("language", allowed_errors(F.col("n"), false_rejections / len(TRAITS), doubt / tests).alias("most"))
+    limits = sizes.select("language", allowed_errors(F.col("n"), false_rejections, doubt / (len(languages) + 1)).alias("most"))
+    ends = F.floor((F.col("most") + len(TRAITS) - F.col("trait")) / len(TRAITS))
     best = (tried.join(limits, "language").withColumn("gain", F.col("bad") - worth * F.col("good"))
-            .where("good <= most and gain > 0")
+            .where((F.col("good") < ends) & (F.col("gain") > 0))
             .groupBy("language", "trait").agg(F.max(F.struct("gain", "level"))["level"].alias("level")))
     cutoff = lambda trait: F.max(F.when(F.col("trait") == trait, F.col("level")))
     return best.groupBy("language").agg(F.array(*map(cutoff, range(len(TRAITS)))).alias("cutoffs"))
