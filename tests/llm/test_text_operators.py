@@ -145,6 +145,18 @@ def test_frame_of_a_site_is_removed(spark):
                             + [(91, "Same on every page\nStory 1 tells 1")] * 2)
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    # Made-up pages: one article under changing menus, and a few others.
+    page = "<html><body><nav>Menu {0}</nav><article><p>{1}</p></article></body></html>"
+    rows = [(n, "http://a.example/%d" % n, page.format(n, "Copied" if n < 40 else f"Story {n}")) for n in range(44)]
+    # A block that is the same on all pages but one, which has a text of its own there.
+    block = "<div class='top'><p>{0}</p></div><div class='story'><p>Story {1}</p></div>"
+    rows += [(n, "http://b.example/%d" % n, block.format("Own" if n == 100 else "Same", n)) for n in range(100, 140)]
+    got = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row.page_id: row.text for row in got.collect()} == (
+        {n: "Copied" if n < 40 else f"Story {n}" for n in range(44)} | {n: f"Story {n}" for n in range(101, 140)} | {100: "Own\nStory 100"})
+
+
 def test_classifier_on_held_out_documents(spark, make_docs):
     # Made up: bad documents shout.
     text = lambda n: ("WIN BIG!! NOW!! %d" if n % 4 == 0 else "a quiet text about number %d.") % n

@@ -137,11 +137,11 @@ def article_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     return [(path, text) for path, region, text in blocks if region == wanted]
 
 
-def _branches(html: str | None) -> dict[str, tuple[str, str]]:
+def _branches(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, tuple[str, str]]:
     """Node of the style tree -> (the nodes right below, its text)."""
     below: dict[str, list[str]] = {}
     texts: dict[str, list[str]] = {}
-    for path, text in article_blocks(html):
+    for path, text in blocks:
         for depth in range(1, len(path) + 1):
             node = ">".join(path[:depth])
             below.setdefault(node, []).append(path[depth] if depth < len(path) else "")
@@ -154,22 +154,28 @@ def _hash(text: str) -> int:
 
 
 def frame_branches(pages: DataFrame) -> DataFrame:
-    """(host, node) of the branches that are the same on the pages of a host.
+    """(host, node, content) of the branches that are the same on the pages of a
+    host, with the hash of each text that is repeated there.
 
     The importance of a node is the entropy of its presentation and content over
-    the pages that have it: 0 if all are equal, 1 if no two are.  Copies of a page
-    count once, and nodes on few pages are never judged."""
+    the pages that have it: 0 if all are equal, 1 if no two are.  Pages with the same
+    article count once, whatever is around it.  Nodes that hold the whole article of
+    a page, and nodes on few pages, are never judged."""
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, node, _hash(html), _hash(look), _hash(text))
-                    for host, html in zip(batch["host"], batch["html"])
-                    for node, (look, text) in _branches(html).items()]
+            rows = []
+            for host, html in zip(batch["host"], batch["html"]):
+                blocks = article_blocks(html)
+                whole = "\n".join(text for _, text in blocks)
+                rows += [(host, node, _hash(whole), _hash(look), _hash(text))
+                         for node, (look, text) in _branches(blocks).items() if text != whole]
             yield pd.DataFrame(rows, columns=["host", "node", "page", "look", "content"])
 
     seen = reliable_checkpoint(
         pages.where("html is not null").mapInPandas(nodes, "host string, node string, page long, look long, content long")
-        .groupBy("host", "node", "page", "look", "content").agg(F.lit(1).alias("one")).drop("one"))
+        .groupBy("host", "node", "page").agg(F.min(F.struct("look", "content")).alias("first"))
+        .select("host", "node", "first.*"))
 
     def entropy(kind: str) -> DataFrame:
         counts = seen.groupBy("host", "node", kind).agg(F.count("*").alias("n"))
@@ -177,15 +183,19 @@ def frame_branches(pages: DataFrame) -> DataFrame:
             F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(kind))
 
     importance = (_PRESENTATION * F.col("look") + (1 - _PRESENTATION) * F.col("content")) / F.log("pages")
-    return (entropy("content").join(entropy("look").drop("pages"), ["host", "node"])
+    same = (entropy("content").join(entropy("look").drop("pages"), ["host", "node"])
             .where((F.col("pages") >= _LEAST_PAGES) & (importance < _LEAST_IMPORTANCE)).select("host", "node"))
+    repeated = seen.groupBy("host", "node", "content").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return repeated.join(same, ["host", "node"])
 
 
-def page_text(html: str | None, removed: Collection[str] = ()) -> str:
-    """The main text of a page, a line for each block, without the branches in
-    ``removed``."""
-    return "\n".join(text for path, text in article_blocks(html)
-                     if not removed or not any(">".join(path[:depth]) in removed for depth in range(1, len(path) + 1)))
+def page_text(html: str | None, removed: Collection[tuple[str, int]] = ()) -> str:
+    """The main text of a page, a line for each block, without the branches whose
+    node and hash of their text are in ``removed``."""
+    blocks = article_blocks(html)
+    gone = {node for node, (_, text) in _branches(blocks).items() if (node, _hash(text)) in removed} if removed else ()
+    return "\n".join(text for path, text in blocks
+                     if not gone or not any(">".join(path[:depth]) in gone for depth in range(1, len(path) + 1)))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -199,14 +209,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^:/?#]+:)?//([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    frames = reliable_checkpoint(frame_branches(hosted).groupBy("host").agg(F.collect_list("node").alias("removed")))
+    frames = reliable_checkpoint(frame_branches(hosted).groupBy("host").agg(F.collect_list(F.struct("node", "content")).alias("removed")))
     branches = frames.agg(F.sum(F.size("removed"))).first()[0] or 0
     joined = hosted.join(F.broadcast(frames) if branches <= BROADCAST_ROWS else frames, "host", "left")
     kind = pages.schema["page_id"].dataType.simpleString()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [page_text(html, frozenset(removed) if removed is not None else ())
+            texts = [page_text(html, frozenset((branch["node"], branch["content"]) for branch in removed) if removed is not None else ())
                      for html, removed in zip(batch["html"], batch["removed"])]
             yield batch[["page_id", "url"]].assign(text=texts)
 
