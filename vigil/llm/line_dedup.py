@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -170,18 +171,17 @@ def _verified_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     marks ^= 1 << (hash(word) & 1023)
                 lines.append((len(words), number, marks, words))
             lines.sort()
-            group = list(range(len(lines)))
+            group = np.arange(len(lines))
+            sizes = np.array([line[0] for line in lines])
             for i, (size, number, marks, words) in enumerate(lines):
                 changes = changed_words(size)
-                for j in range(i + 1, len(lines)):
-                    if lines[j][0] - size > changes:
-                        break
+                end = np.searchsorted(sizes, size + changes, "right")
+                for j in (np.flatnonzero(group[i + 1:end] != group[i]) + i + 1).tolist():
                     # A changed word takes one mark away and sets another at most.
                     if (group[i] != group[j] and (marks ^ lines[j][2]).bit_count() <= 2 * changes
                             and within_edits(words, lines[j][3], changes)):
                         links.append((number, lines[j][1]))
-                        old, new = group[j], group[i]
-                        group = [new if other == old else other for other in group]
+                        group[group == group[j]] = group[i]
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
