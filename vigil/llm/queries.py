@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil.llm import (
-    inner_products, line_dedup, main_text, mixing, packing, quality_model, quality_rules, simhash, token_counts, token_records)
+    collocations, filter_audit, inner_products, line_dedup, main_text, mixing, packing, quality_model, quality_rules, simhash, token_counts, token_records)
 from vigil.session import join_path, run_folder
 
 # Share of characters that a source is to have in the mixture; the rest goes to
@@ -68,3 +68,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector."""
     return inner_products.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of every language whose words belong together."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def filter_order_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit_filter_orders(failures, list("ABCDE"), {"good": "good_lost", "toxic": "toxic_lost"})
