@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil.llm import (
-    collocations, filter_audit, inner_products, line_dedup, main_text, mixing, packing, quality_model, quality_rules, simhash, token_counts, token_records)
+    collocations, filter_audit, inner_products, language_model, line_dedup, main_text, mixing, packing, quality_model, quality_rules, simhash, token_counts, token_records)
 from vigil.session import join_path, run_folder
 
 # Share of characters that a source is to have in the mixture; the rest goes to
@@ -81,3 +81,13 @@ def filter_order_effects(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     failures = filter_audit.text_failures(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
     return filter_audit.audit_filter_orders(failures, list("ABCDE"), {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def held_out_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a model of pairs of words, learned from four
+    fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.train_language_model(docs.where(~held_out), run_folder(spark, "language-model"))
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
