@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, Window
 
-from vigil.llm.words import Words, WordSplitter, blocks, joined, mixed
+from vigil.llm.words import WordSplitter, blocks, joined, mixed
 from vigil.session import reliable_checkpoint
 
 BLANKS = b" \t"
@@ -58,69 +58,85 @@ def _language_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
-def _wanted(words: Words, seeds: np.ndarray, longest: int, before: PhraseSet | None,
-            now: PhraseSet | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, places of the first words, hashes) of the phrases to count: those with
-    both parts in ``now``, but not both in ``before``.  Without ``now``, all."""
-    word = mixed(words.hash ^ seeds[words.row])
-    if before is None:
-        yield 1, np.arange(len(word)), word
-    phrase = word
-    for length in range(2, min(longest, len(word)) + 1):
-        wanted = words.piece[:1 - length] == words.piece[length - 1:]
-        if now is not None:
-            known = now.has(phrase)
-            wanted &= known[:-1] & known[1:]
-        if before is not None:
-            counted = before.has(phrase)
-            wanted &= ~(counted[:-1] & counted[1:])
-        phrase = joined(phrase[:-1], word[length - 1:])
-        places = np.flatnonzero(wanted)
-        yield length, places, phrase[places]
-
-
-def _texts(words: Words, content: bytes, first: np.ndarray, length: int) -> list[bytes]:
-    """The phrases of ``length`` words from each word in ``first`` on, with single
-    spaces."""
-    sizes = np.concatenate([[0], np.cumsum(words.end - words.start)])
-    start, end = words.start[first], words.end[first + length - 1]
-    phrases = [content[a:b] for a, b in zip(start.tolist(), end.tolist())]
-    for at in np.flatnonzero(end - start != sizes[first + length] - sizes[first] + length - 1).tolist():
-        phrases[at] = re.sub(b" +", b" ", phrases[at])
-    return phrases
-
-
-def _counted(docs: DataFrame, longest: int, before: PhraseSet | None = None, now: PhraseSet | None = None,
-             texts: bool = True) -> DataFrame:
-    """(hash, times) and, with ``texts``, (lang, phrase) of the wanted phrases of
-    ``docs`` (lang, text), added up for a few MB of text at a time.  The first pass
-    also gives the number of all words, as the phrase without a word."""
-    schema = "hash long, times long" + ", lang string, phrase string" * texts
+class _Block:
+    """The phrases in a block of texts (lang, text), by the word they start with."""
+
+    def __init__(self, splitter: WordSplitter, block: pa.RecordBatch):
+        self.words = splitter.split(block.column("text"))
+        langs = pc.dictionary_encode(block.column("lang"))
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[self.words.row]
+        seeds = np.array([_language_seed(name) for name in self.langs.to_pylist()], np.uint64)
+        self.word = mixed(self.words.hash ^ seeds[self.lang])
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, whether the words are in one piece of text, hashes) by length."""
+        phrase = self.word
+        for length in range(1, min(longest, len(phrase)) + 1):
+            if length > 1:
+                phrase = joined(phrase[:-1], self.word[length - 1:])
+            yield length, self.words.piece[:len(phrase)] == self.words.piece[length - 1:], phrase
+
+    def texts(self, first: np.ndarray, length: int) -> list[bytes]:
+        """The phrases of ``length`` words from each word in ``first`` on, with single
+        spaces."""
+        content = self.words.text.tobytes()
+        sizes = np.concatenate([[0], np.cumsum(self.words.end - self.words.start)])
+        start, end = self.words.start[first], self.words.end[first + length - 1]
+        phrases = [content[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        for at in np.flatnonzero(end - start != sizes[first + length] - sizes[first] + length - 1).tolist():
+            phrases[at] = re.sub(b" +", b" ", phrases[at])
+        return phrases
+
+
+def _counted_hashes(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None) -> DataFrame:
+    """(hash, length, times) of the phrases of ``docs`` (lang, text) that have both
+    parts in the phrase set ``now``, but not both in ``before``.  Without ``before``,
+    words are counted too; without ``now``, everything is."""
     shared = docs.sparkSession.sparkContext.broadcast((before, now))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, now = shared.value
+        before, now = (None if bits is None else PhraseSet(bits) for bits in shared.value)
         splitter = WordSplitter(BLANKS, BREAKS)
         for block in (block for batch in batches for block in blocks(batch, "text")):
-            words = splitter.split(block.column("text"))
-            langs = pc.dictionary_encode(block.column("lang"))
-            names, codes = langs.dictionary, langs.indices.to_numpy()
-            seeds = np.array([_language_seed(name) for name in names.to_pylist()], np.uint64)[codes]
-            content = words.text.tobytes() if texts else b""
-            for length, places, hashes in _wanted(words, seeds, longest, before, now):
-                found, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                columns = [pa.array(found.view(np.int64)), pa.array(times)]
-                if texts:
-                    columns += [names.take(pa.array(codes[words.row[places[first]]])).cast(pa.string()),
-                                pa.array(_texts(words, content, places[first], length), pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "times", "lang", "phrase"][:len(columns)])
-            if texts and before is None:
-                total = np.bincount(codes[words.row], minlength=len(names))
+            part = None
+            for length, wanted, hashes in _Block(splitter, block).phrases(longest):
+                if length == 1:
+                    wanted = wanted & (before is None)
+                else:
+                    if now is not None:
+                        known = now.has(part)
+                        wanted &= known[:-1] & known[1:]
+                    if before is not None:
+                        counted = before.has(part)
+                        wanted &= ~(counted[:-1] & counted[1:])
+                part = hashes
+                found, times = np.unique(hashes[wanted], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.zeros(len(names), np.int64)), pa.array(total), names.cast(pa.string()),
-                     pa.array([""] * len(names))], ["hash", "times", "lang", "phrase"])
+                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), length, np.int32)), pa.array(times)], ["hash", "length", "times"])
 
-    return docs.mapInArrow(count, schema)
+    return docs.mapInArrow(count, "hash long, length int, times long").groupBy("hash", "length").agg(F.sum("times").alias("times"))
+
+
+def _counted_phrases(docs: DataFrame, longest: int, chosen: np.ndarray) -> DataFrame:
+    """(lang, phrase, times) of the phrases of ``docs`` (lang, text) in the phrase set
+    ``chosen``, and of the phrase without a word, which stands for all words."""
+    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, splitter = PhraseSet(shared.value), WordSplitter(BLANKS, BREAKS)
+        names = ["lang", "phrase", "times"]
+        for block in (block for batch in batches for block in blocks(batch, "text")):
+            block = _Block(splitter, block)
+            yield pa.RecordBatch.from_arrays([block.langs, pa.array([""] * len(block.langs)), pa.array(
+                np.bincount(block.lang, minlength=len(block.langs)))], names)
+            for length, wanted, hashes in block.phrases(longest):
+                places = np.flatnonzero(wanted & chosen.has(hashes))
+                _, first, times = np.unique(hashes[places], return_index=True, return_counts=True)
+                places = places[first]
+                yield pa.RecordBatch.from_arrays([block.langs.take(pa.array(block.lang[places])), pa.array(
+                    block.texts(places, length), pa.binary()).cast(pa.string()), pa.array(times)], names)
+
+    return docs.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample: float = 0.2,
@@ -130,24 +146,22 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample:
     phrase without a word, which stands for all words.
 
     ``sample`` is the share of documents that propose phrases.  It decides how many
-    passes are needed, never what is found.  What is sent to every task are tables of
-    ``set_bits`` bits (a power of two, 32,768 at least).
+    passes are needed, never what is found.  Phrases are counted by their hashes, and
+    those that may be frequent once more by their words, so that equal hashes do no
+    harm.  What is sent to every task are tables of ``set_bits`` bits (a power of two,
+    32,768 at least).
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # Half of what a frequent phrase has in the sample on average: few stay below.
-    proposed = (_counted(docs.sample(sample, seed=11), longest - 1, texts=False).groupBy("hash")
-                .agg(F.sum("times").alias("times")).where(F.col("times") >= max(2, sample * least / 2)))
-    before, now, found = None, _phrase_set(proposed, set_bits), None
+    proposed = _counted_hashes(docs.sample(sample, seed=11), longest - 1).where(F.col("times") >= max(2, sample * least / 2))
+    before, now, frequent = None, _phrase_set(proposed, set_bits), np.zeros(set_bits // 8, np.uint8)
     while True:
-        counts = (_counted(docs, longest, None if before is None else PhraseSet(before), PhraseSet(now))
-                  .groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.min("hash").alias("hash"))
-                  .where((F.col("times") >= least) | (F.col("phrase") == "")))
-        counts = reliable_checkpoint(counts)
-        found = counts if found is None else found.union(counts)
-        short = counts.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
-        before, now = now, now | _phrase_set(short, set_bits)
+        found = reliable_checkpoint(_counted_hashes(docs, longest, before, now).where(F.col("times") >= least))
+        frequent |= _phrase_set(found, set_bits)
+        before, now = now, now | _phrase_set(found.where(F.col("length") < longest), set_bits)
         if (before == now).all():
-            return found.select("lang", "phrase", "times")
+            break
+    return _counted_phrases(docs, longest, frequent).where((F.col("times") >= least) | (F.col("phrase") == ""))
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, covered: int = 80,
