@@ -25,6 +25,9 @@ from vigil.llm.words import WordSplitter, blocks, joined
 # Bytes of text whose n-grams go into one file.
 _TEXT_PER_FILE = 32 << 20
 
+# Different hashes that a task sums up before it passes them on.
+_KEYS_IN_MEMORY = 2_000_000
+
 # Hashes of what stands before and after each text.
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -93,9 +96,26 @@ def _summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys, np.stack([np.bincount(places, column, len(keys)) for column in values.T], axis=1)
 
 
-def _rows(table: str, hashes: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+class _Sums:
+    """Sums up values for several tables until there are many different hashes."""
+
+    def __init__(self, bits: int):
+        self.bits, self.parts = bits, {}
+
+    def add(self, table: str, hashes: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        parts = self.parts.setdefault(table, [])
+        parts.append(_summed(hashes, values))
+        if sum(len(keys) for keys, _ in parts) > _KEYS_IN_MEMORY:
+            yield from self.rest(table)
+
+    def rest(self, *tables: str) -> Iterator[pa.RecordBatch]:
+        for table in tables or list(self.parts):
+            if parts := self.parts.pop(table, None):
+                yield _rows(table, *_summed(*(np.concatenate(part) for part in zip(*parts))), self.bits)
+
+
+def _rows(table: str, keys: np.ndarray, sums: np.ndarray, bits: int) -> pa.RecordBatch:
     """Sums for ``table``, one row for each file that they belong to."""
-    keys, sums = _summed(hashes, values)
     files, starts = np.unique(_file_numbers(keys, bits), return_index=True)
     ends = [*starts[1:].tolist(), len(keys)]
     return pa.RecordBatch.from_arrays([
@@ -222,7 +242,7 @@ def _counter(model: LanguageModel, length: int):
     what can come after the words before the last in those that are one longer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, bits = _Reader(model), model.bits
+        reader, sums = _Reader(model), _Sums(model.bits)
         for block in (block for batch in batches for block in blocks(batch, "text")):
             tokens = _tokens(reader.splitter, block.column("text"), model.order)
             worth = np.ones(len(tokens.back[0]))
@@ -232,10 +252,11 @@ def _counter(model: LanguageModel, length: int):
                 value, worth = worth, worth / times
             if length < model.order:
                 after = np.stack([value, *(worth * chosen for chosen in (times == 1, times == 2, times > 2))], axis=1)
-                yield _rows(f"before{length + 1}", before, after, bits)
-            yield _rows(f"grams{length}", tokens.grams(length)[1], worth[:, None], bits)
+                yield from sums.add(f"before{length + 1}", before, after)
+            yield from sums.add(f"grams{length}", tokens.grams(length)[1], worth[:, None])
             if length == 1:
-                yield _rows("words", tokens.back[0], np.ones((len(worth), 1)), bits)
+                yield from sums.add("words", tokens.back[0], np.ones((len(worth), 1)))
+        yield from sums.rest()
 
     return count
 
