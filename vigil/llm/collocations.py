@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, Window
 
+from vigil.llm.hash_sets import SET_BITS, hash_set, in_set
 from vigil.llm.words import WordSplitter, blocks, joined, mixed
 from vigil.session import reliable_checkpoint
 
@@ -25,34 +26,6 @@ BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
-# Bits in one value of bitmap_construct_agg.
-_PAGE_BITS = 1 << 15
-
-
-class PhraseSet:
-    """Phrases that may be frequent, as a table of bits that never grows.  It may
-    hold phrases that nobody put in; those are counted as well, which costs time and
-    changes no count."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(8 * len(self.bits) - 1)
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _phrase_set(hashes: DataFrame, size: int) -> np.ndarray:
-    """``hashes`` (hash long) as a table of ``size`` bits, put together from pages of
-    4 KB."""
-    place = F.col("hash").bitwiseAND(size - 1)
-    pages = (hashes.groupBy(F.shiftright(place, 15).alias("page"))
-             .agg(F.bitmap_construct_agg(place.bitwiseAND(_PAGE_BITS - 1)).alias("bits")).collect())
-    bits = np.zeros(size // 8, np.uint8)
-    for page, content in pages:
-        bits[page * _PAGE_BITS // 8:(page + 1) * _PAGE_BITS // 8] = np.frombuffer(content, np.uint8)
-    return bits
-
 
 def _language_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
@@ -90,12 +63,12 @@ class _Block:
 
 def _counted_hashes(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None) -> DataFrame:
     """(hash, length, times) of the phrases of ``docs`` (lang, text) that have both
-    parts in the phrase set ``now``, but not both in ``before``.  Without ``before``,
+    parts in the set ``now``, but not both in ``before``.  Without ``before``,
     words are counted too; without ``now``, everything is."""
     shared = docs.sparkSession.sparkContext.broadcast((before, now))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, now = (None if bits is None else PhraseSet(bits) for bits in shared.value)
+        before, now = shared.value
         splitter = WordSplitter(BLANKS, BREAKS)
         for block in (block for batch in batches for block in blocks(batch, "text")):
             part = None
@@ -104,10 +77,10 @@ def _counted_hashes(docs: DataFrame, longest: int, before: np.ndarray | None = N
                     wanted = wanted & (before is None)
                 else:
                     if now is not None:
-                        known = now.has(part)
+                        known = in_set(part, now)
                         wanted &= known[:-1] & known[1:]
                     if before is not None:
-                        counted = before.has(part)
+                        counted = in_set(part, before)
                         wanted &= ~(counted[:-1] & counted[1:])
                 part = hashes
                 found, times = np.unique(hashes[wanted], return_counts=True)
@@ -123,14 +96,14 @@ def _counted_phrases(docs: DataFrame, longest: int, chosen: np.ndarray) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, splitter = PhraseSet(shared.value), WordSplitter(BLANKS, BREAKS)
+        chosen, splitter = shared.value, WordSplitter(BLANKS, BREAKS)
         names = ["lang", "phrase", "times"]
         for block in (block for batch in batches for block in blocks(batch, "text")):
             block = _Block(splitter, block)
             yield pa.RecordBatch.from_arrays([block.langs, pa.array([""] * len(block.langs)), pa.array(
                 np.bincount(block.lang, minlength=len(block.langs)))], names)
             for length, wanted, hashes in block.phrases(longest):
-                places = np.flatnonzero(wanted & chosen.has(hashes))
+                places = np.flatnonzero(wanted & in_set(hashes, chosen))
                 _, first, times = np.unique(hashes[places], return_index=True, return_counts=True)
                 places = places[first]
                 yield pa.RecordBatch.from_arrays([block.langs.take(pa.array(block.lang[places])), pa.array(
@@ -140,7 +113,7 @@ def _counted_phrases(docs: DataFrame, longest: int, chosen: np.ndarray) -> DataF
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample: float = 0.2,
-                     set_bits: int = 1 << 27) -> DataFrame:
+                     set_bits: int = SET_BITS) -> DataFrame:
     """(lang, phrase, times) of every phrase of up to ``longest`` words that the texts
     of a language in ``docs`` (lang, text) have ``least`` times or more, and of the
     phrase without a word, which stands for all words.
@@ -154,18 +127,18 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample:
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # Half of what a frequent phrase has in the sample on average: few stay below.
     proposed = _counted_hashes(docs.sample(sample, seed=11), longest - 1).where(F.col("times") >= max(2, sample * least / 2))
-    before, now, frequent = None, _phrase_set(proposed, set_bits), np.zeros(set_bits // 8, np.uint8)
+    before, now, frequent = None, hash_set(proposed, set_bits), np.zeros(set_bits // 8, np.uint8)
     while True:
         found = reliable_checkpoint(_counted_hashes(docs, longest, before, now).where(F.col("times") >= least))
-        frequent |= _phrase_set(found, set_bits)
-        before, now = now, now | _phrase_set(found.where(F.col("length") < longest), set_bits)
+        frequent |= hash_set(found, set_bits)
+        before, now = now, now | hash_set(found.where(F.col("length") < longest), set_bits)
         if (before == now).all():
             break
     return _counted_phrases(docs, longest, frequent).where((F.col("times") >= least) | (F.col("phrase") == ""))
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, covered: int = 80,
-                 sample: float = 0.2, set_bits: int = 1 << 27) -> DataFrame:
+                 sample: float = 0.2, set_bits: int = SET_BITS) -> DataFrame:
     """The ``top`` phrases of each language in ``docs`` (lang, text) whose words occur
     together rather than apart: lang, rank, phrase, a, l, r, n, score.
 

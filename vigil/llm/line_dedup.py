@@ -18,9 +18,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vigil.llm.components import connected_components
+from vigil.llm.hash_sets import hash_set, in_set
+from vigil.llm.words import Words, WordSplitter, blocks, joined
 from vigil.session import reliable_checkpoint
 
 # Lines that may offer the same substring before it is made longer, and lines in a
@@ -111,15 +114,15 @@ def _verified(edits: int):
     return compare
 
 
-def _gathered(placed: DataFrame) -> DataFrame:
-    """(members) of each key in ``placed`` (key, id, line, members), members being
-    the number of rows with that key.  Of a key with more than CROWD lines, every
-    two blocks of lines make a row, so that no task gets all of them."""
-    blocks = F.ceil(F.col("members") / CROWD).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    return (placed.select("key", "id", "line", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+def _in_blocks(placed: DataFrame, number: Column, member: str) -> DataFrame:
+    """(members) of each key in ``placed`` (key, members, ...), members being the number
+    of rows with that key.  Of a key with more than CROWD lines, every two blocks of
+    lines make a row, so that no task gets all of them."""
+    parts = F.ceil(F.col("members") / CROWD).cast("int")
+    own = F.pmod(F.xxhash64(number), parts).cast("int")
+    return (placed.select("key", member, own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
             .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
-            .agg(F.collect_list(F.struct("id", "line")).alias("members")).select("members"))
+            .agg(F.collect_list(member).alias("members")).select("members"))
 
 
 def line_links(lines: DataFrame, edits: int) -> DataFrame:
@@ -145,7 +148,8 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
             placed.groupBy("key").agg(F.count("*").alias("members"), done.alias("done")).where("members > 1"))
         crowded = (F.col("members") > CROWD) & ~F.col("done")
         rest = F.concat(F.expr("substring(rest, 1, start - 1)"), F.expr("substring(rest, start + length)"))
-        small = _gathered(placed.join(crowds.where(~crowded), "key")).mapInPandas(_verified(edits), "a long, b long")
+        small = _in_blocks(placed.join(crowds.where(~crowded), "key").withColumn("member", F.struct("id", "line")),
+                           F.col("id"), "member").mapInPandas(_verified(edits), "a long, b long")
         found = small if found is None else found.union(small)
         if crowds.where(crowded).isEmpty():
             return found
@@ -185,23 +189,96 @@ def _verified_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _word_offers(lines: DataFrame, chosen: np.ndarray | None = None) -> DataFrame:
+    """(key, id) of the word runs by which each of ``lines`` (id, line) can be found.
+    With ``chosen``, only of keys in that set, along with how many words the line has
+    and its marks: 256 bits, of which a changed word turns two at most."""
+    shared = lines.sparkSession.sparkContext.broadcast(chosen)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, splitter = shared.value, WordSplitter()
+        for block in (block for batch in batches for block in blocks(batch, "line")):
+            words = splitter.split(block.column("line"))
+            sizes = np.bincount(words.row, minlength=block.num_rows)
+            whole = words.row[:1 - _RUN] == words.row[_RUN - 1:]
+            run = words.hash[:1 - _RUN]
+            for n in range(1, _RUN):
+                run = joined(run, words.hash[n:len(words.hash) + n + 1 - _RUN])
+            row, run = words.row[:1 - _RUN][whole], run[whole]
+            order = np.lexsort((run, row))
+            row, run = row[order], run[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (run[1:] != run[:-1])
+            row, run = row[new], run[new]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            wanted = (place <= _RUN * (1 + sizes[row] // _WORDS_PER_CHANGE)) & (sizes[row] >= 2 * _RUN)
+            if chosen is not None:
+                wanted &= in_set(run, chosen)
+            row, run = row[wanted], run[wanted]
+            columns = {"key": pa.array(run.view(np.int64)), "id": block.column("id").take(pa.array(row))}
+            if chosen is not None:
+                columns |= {"words": pa.array(sizes[row]), "marks": pa.array(_marks(words, sizes), pa.binary()).take(pa.array(row))}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return lines.mapInArrow(offer, "key long, id long" + ", words long, marks binary" * (chosen is not None))
+
+
+def _marks(words: Words, sizes: np.ndarray) -> list[bytes]:
+    """For each line, whether the words that turn a bit are odd in number."""
+    marks, filled = np.zeros((len(sizes), 4), np.uint64), np.flatnonzero(sizes)
+    if len(filled):
+        starts = np.searchsorted(words.row, filled)
+        bit, part = np.uint64(1) << (words.hash & np.uint64(63)), words.hash >> np.uint64(6) & np.uint64(3)
+        for n in range(4):
+            marks[filled, n] = np.bitwise_xor.reduceat(np.where(part == n, bit, np.uint64(0)), starts)
+    return [row.tobytes() for row in marks]
+
+
+def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of the lines with a common key, (ids) of those that may be within a few words of
+    each other, directly or over others."""
+    for batch in batches:
+        found = []
+        for members in batch["members"]:
+            members = sorted((member["id"], member["words"], member["marks"]) for member in members)
+            ids, words = (np.array([member[n] for member in members]) for n in (0, 1))
+            marks = np.frombuffer(b"".join(member[2] for member in members), np.uint64).reshape(-1, 4)
+            turned = sum(np.bitwise_count(column[:, None] ^ column).astype(np.int16) for column in marks.T)
+            changes = 1 + np.minimum(words[:, None], words) // _WORDS_PER_CHANGE
+            alike = (turned <= 2 * changes) & (abs(words[:, None] - words) <= changes)
+            group, last = np.arange(len(ids)), None
+            while last is None or (group != last).any():
+                last, group = group, np.where(alike, group, len(ids)).min(axis=1)
+            groups, sizes = np.unique(group, return_counts=True)
+            found += [ids[group == low].tolist() for low in groups[sizes > 1]]
+        yield pd.DataFrame({"ids": found})
+
+
 def word_links(lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect all lines (id long, line string) that differ in no
-    more words than changed_words allows for the shorter one."""
-    words = F.filter(F.split("line", "[ \\t-\\r]+", -1), lambda word: word != "")
-    hashed = lines.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= 2 * _RUN)
-    runs = F.transform("words", lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, _RUN))))
-    first = _RUN * (1 + F.floor(F.size("words") / _WORDS_PER_CHANGE).cast("int")) + 1
-    keys = F.slice(F.sort_array(F.array_distinct(F.slice(runs, F.lit(1), F.size("words") - _RUN + 1))), F.lit(1), first)
-    offers = reliable_checkpoint(hashed.select("id", F.explode(keys).alias("key")).distinct())
-    # Copies of a line share many runs; keys with the same lines count once.
-    shared = reliable_checkpoint(
-        offers.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                  F.bit_xor(F.xxhash64("id")).alias("mark"))
-        .where("members > 1").groupBy("members", "low", "high", "mark").agg(F.min("key").alias("key")).select("key", "members"))
-    placed = reliable_checkpoint(offers.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, "key"))
-    texts = _only(lines, placed.select("id").distinct(), "id").dropDuplicates(["id"])
-    return _gathered(placed.join(texts, "id")).mapInPandas(_verified_words, "a long, b long")
+    more words than changed_words allows for the shorter one.
+
+    Only ids, numbers and marks of lines are brought together by their keys; the lines
+    themselves follow for those whose marks are nearly the same."""
+    # Each line sets one of 64 bits: when all are on, a key has some hundred lines.
+    lines_of = F.expr("bit_count(bit_or(shiftleft(1L, cast(id & 63 as int))))")
+    shared = (_word_offers(lines).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), lines_of.alias("lines"))
+              .where("low <> high").select(F.col("key").alias("hash"), (F.col("lines") >= CROWD / 8).alias("crowded")))
+    shared = reliable_checkpoint(shared)
+    crowds = shared.where("crowded").select(F.col("hash").alias("key"))
+    member = F.struct("id", "words", "marks").alias("member")
+    few = _word_offers(lines, hash_set(shared.where("not crowded")))
+    few = (few.join(F.broadcast(crowds) if crowds.count() <= BROADCAST_ROWS else crowds, "key", "left_anti").groupBy("key").agg(F.collect_set(member).alias("members")).where(F.size("members") > 1).select("members"))
+    groups = few.mapInPandas(_alike, "ids array<long>")
+    if not crowds.isEmpty():
+        many = _only(_word_offers(lines, hash_set(shared.where("crowded"))), crowds, "key").select("key", member).distinct()
+        many = reliable_checkpoint(many)
+        placed = many.join(many.groupBy("key").agg(F.count("*").alias("members")), "key")
+        groups = groups.union(_in_blocks(placed, F.col("member.id"), "member").mapInPandas(_alike, "ids array<long>"))
+    groups = reliable_checkpoint(groups.distinct().select(F.xxhash64("ids").alias("key"), F.explode("ids").alias("id")))
+    texts = _only(lines, groups.select("id").distinct(), "id").dropDuplicates(["id"])
+    return (groups.join(texts, "id").groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members"))
+            .select("members").mapInPandas(_verified_words, "a long, b long"))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
