@@ -8,21 +8,22 @@ previous check of its task exceeds the block gap can never be muted (and,
 with slots, can never share a slot window with an earlier check), so it
 starts a block that depends on nothing before it.  Blocks are found with
 windows partitioned by task and day plus small per-day tables.  Inside a
-block each day is walked in parallel from an assumed entry state, and days
-whose true entry state differs are walked again until none changes; each walk
-streams through sorted rows holding O(1) state.
+block each day is done in parallel from an assumed entry state, and days
+whose true entry state differs are done again until none changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.json import field, integer_field, is_integer, parse_object
 from vigil.functions.time import second_of_day
+from vigil.operators.cooldown import NO_SLOT, fired_rows, microseconds
 from vigil.session import reliable_checkpoint
 
 SLOT_GRACE = 3600
@@ -123,55 +124,53 @@ _CHUNK = ["task_id", "block_ts", "block_tie", "day"]
 
 
 def _walk_chunks(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Walk every chunk (task, block, day) of ``rows`` in (ts, check_id)
-    order, starting from the chunk's entry state in ``entries`` (last fired
-    ts, day and slot before the chunk; NULL for none).  Returns the fired rows
-    (kind 'fire') and one exit state per chunk (kind 'exit')."""
-    joined = rows.join(entries, _CHUNK)
-    ordered = (joined.repartition("task_id", "block_ts", "day")
+    """What fires in every chunk (task, block, day) of ``rows``, starting from the
+    chunk's entry state in ``entries``: time and slot of the check that fired last
+    before it, NULL for none.  Returns the fired rows (kind 'fire') and one exit state
+    per chunk (kind 'exit')."""
+    ordered = (rows.join(entries, _CHUNK).repartition("task_id", "block_ts", "day")
                .sortWithinPartitions(*_CHUNK, "ts", "check_id"))
-    schema = ("kind string, task_id long, block_ts timestamp_ntz, block_tie long, day date, "
-              "check_id long, ts timestamp_ntz, slot int, out_day date")
+    schema = "kind string, task_id long, block_ts timestamp_ntz, block_tie long, day date, check_id long, ts timestamp_ntz, day_slot long"
 
-    # Defined here so it is shipped to the executors by value: running a
-    # cooldown does not require the package to be installed on them.
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One pass with O(1) state: a row fires when it comes more than
-        ``mute`` seconds after the last fired row and its slot-day differs
-        from the last fired row's (rows without slots always differ)."""
-        key = None
-        last_ts = last_day = last_slot = None
-        out: list[tuple] = []
-
-        def close():
-            if key is not None:
-                out.append(("exit", *key, None, last_ts, last_slot, last_day))
-
+        """A chunk may go on in the next batch: its state so far is kept until then."""
+        open_chunk = None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                row_key = (row.task_id, row.block_ts, row.block_tie, row.day)
-                if row_key != key:
-                    close()
-                    key = row_key
-                    last_ts = None if pd.isna(row.in_ts) else row.in_ts
-                    last_day = None if pd.isna(row.in_day) else row.in_day
-                    last_slot = None if pd.isna(row.in_slot) else int(row.in_slot)
-                slot = None if pd.isna(row.slot) else int(row.slot)
-                cooled = last_ts is None or (row.ts - last_ts) > pd.Timedelta(seconds=float(row.mute))
-                fresh = slot is None or last_slot is None or slot != last_slot or row.day != last_day
-                if cooled and fresh:
-                    last_ts, last_day, last_slot = row.ts, row.day, slot
-                    out.append(("fire", *row_key, row.check_id, row.ts, slot, row.day))
-            if len(out) > 10000:
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
-                out = []
-        close()
-        if out:
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+            out = []
+            times, slots = microseconds(batch["ts"]), batch["day_slot"].to_numpy()
+            new = (batch[_CHUNK] != batch[_CHUNK].shift()).any(axis=1).to_numpy()
+            starts = np.flatnonzero(new)
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                head = batch.iloc[start]
+                chunk = tuple(head[_CHUNK])
+                if open_chunk and open_chunk[0] == chunk:
+                    last_time, last_slot = open_chunk[1:]
+                else:
+                    if open_chunk:
+                        out.append(_exits([open_chunk]))
+                    last_time = None if pd.isna(head["in_ts"]) else int(microseconds([head["in_ts"]])[0])
+                    last_slot = head["in_slot"]
+                fired = start + fired_rows(times[start:end], slots[start:end], int(head["mute"]) * 1_000_000, last_time, last_slot)
+                if len(fired):
+                    last_time, last_slot = times[fired[-1]], slots[fired[-1]]
+                    out.append(batch.iloc[fired][[*_CHUNK, "check_id", "ts", "day_slot"]].assign(kind="fire"))
+                open_chunk = (chunk, last_time, last_slot)
+            if out:
+                yield pd.concat(out)[_WALKED]
+        if open_chunk:
+            yield _exits([open_chunk])
 
     return ordered.mapInPandas(walk, schema)
 
 
+_WALKED = ["kind", *_CHUNK, "check_id", "ts", "day_slot"]
+
+
+def _exits(chunks: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame([("exit", *chunk, 0, pd.NaT if time is None else pd.Timestamp(int(time), unit="us"), slot)
+                         for chunk, time, slot in chunks], columns=_WALKED)
+
+
 def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -> DataFrame:
     """Checks that fire under a per-task cooldown of ``mute`` seconds and,
     when ``slot`` is given, at most once per matched slot and day (rows with
@@ -179,40 +178,35 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
     whose ``slot`` is NULL and which skip the slot rule).  Muted rows and rows
     outside every slot change nothing.
 
-    ``checks`` needs task_id, check_id and ts.  Blocks split where a gap
-    exceeds the mute (and the slot grace, when slots apply): a block's first
-    row always fires.  Inside a block, each day is a chunk walked in
-    parallel from an assumed entry state (nothing fired before it); then only
+    ``checks`` needs task_id, check_id and ts; ``mute`` is the same for all checks of a
+    task.  Blocks split where a gap exceeds the mute (and the slot grace, when slots
+    apply): a block's first row always fires.  Inside a block, each day is a chunk done
+    in parallel from an assumed entry state (nothing fired before it); then only
     the chunks whose true entry state - the exit state of the day before -
-    differs from the assumed one are walked again, until no entry changes.
+    differs from the assumed one are done again, until no entry changes.
     The result is exactly the sequential walk, while a task that checks
     around the clock is still spread over its days.  Returns task_id,
     check_id, ts and slot of the fired rows."""
-    cols = [F.col("task_id"), F.col("check_id"), F.col("ts"), F.to_date("ts").alias("day"),
-            (slot if slot is not None else F.lit(None)).cast("int").alias("slot"),
-            F.greatest(mute.cast("long"), F.lit(0)).alias("mute")]
-    prepared = reliable_checkpoint(checks.select(*cols))
-    gap = F.col("mute") if slot is None else F.greatest(F.col("mute"), F.lit(SLOT_GRACE))
+    slot = (slot if slot is not None else F.lit(None)).cast("int")
+    day_slot = F.coalesce(F.unix_date(F.to_date("ts")).cast("long") * 86400 + slot, F.lit(NO_SLOT).cast("long"))
+    prepared = reliable_checkpoint(checks.select(
+        "task_id", "check_id", "ts", F.to_date("ts").alias("day"), day_slot.alias("day_slot"),
+        F.greatest(mute.cast("long"), F.lit(0)).alias("mute"), slot.isNotNull().alias("slotted")))
+    gap = F.when(F.col("slotted"), F.greatest(F.col("mute"), F.lit(SLOT_GRACE))).otherwise(F.col("mute"))
     blocked = gap_blocks(prepared, "task_id", "ts", "check_id", gap)
     rows = reliable_checkpoint(blocked.withColumn("block_ts", F.col("_block.ts"))
-                               .withColumn("block_tie", F.col("_block.check_id")).drop("_block"))
-    no_entry = [F.lit(None).cast("timestamp_ntz").alias("in_ts"), F.lit(None).cast("date").alias("in_day"),
-                F.lit(None).cast("int").alias("in_slot")]
+                               .withColumn("block_tie", F.col("_block.check_id")).drop("_block", "slotted"))
+    no_entry = [F.lit(None).cast("timestamp_ntz").alias("in_ts"), F.lit(NO_SLOT).cast("long").alias("in_slot")]
     walked = reliable_checkpoint(_walk_chunks(rows, rows.select(*_CHUNK).distinct().select(*_CHUNK, *no_entry)))
     fired = walked.where(F.col("kind") == "fire")
-    state = walked.where(F.col("kind") == "exit").select(
-        *_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"), *no_entry)
+    out_state = [F.col("ts").alias("out_ts"), F.col("day_slot").alias("out_slot")]
+    state = walked.where(F.col("kind") == "exit").select(*_CHUNK, *out_state, *no_entry)
     in_block = Window.partitionBy("task_id", "block_ts", "block_tie").orderBy("day")
     while True:
-        expected = state.select(
-            *_CHUNK, "in_ts", "in_day", "in_slot",
-            F.lag("out_ts").over(in_block).alias("want_ts"), F.lag("out_day").over(in_block).alias("want_day"),
-            F.lag("out_slot").over(in_block).alias("want_slot"))
-        changed = expected.where(
-            ~(F.col("in_ts").eqNullSafe(F.col("want_ts")) & F.col("in_day").eqNullSafe(F.col("want_day"))
-              & F.col("in_slot").eqNullSafe(F.col("want_slot")))).select(
-            *_CHUNK, F.col("want_ts").alias("in_ts"), F.col("want_day").alias("in_day"),
-            F.col("want_slot").alias("in_slot"))
+        expected = state.select(*_CHUNK, "in_ts", "in_slot", F.lag("out_ts").over(in_block).alias("want_ts"),
+                                F.lag("out_slot", 1, NO_SLOT).over(in_block).alias("want_slot"))
+        changed = expected.where(~(F.col("in_ts").eqNullSafe(F.col("want_ts")) & (F.col("in_slot") == F.col("want_slot")))).select(
+            *_CHUNK, F.col("want_ts").alias("in_ts"), F.col("want_slot").alias("in_slot"))
         if changed.isEmpty():
             break
         # Keep this round's entries on disk so later rounds do not grow lineage.
@@ -220,8 +214,6 @@ def cooldown_fire(checks: DataFrame, mute: Column, slot: Column | None = None) -
         again = reliable_checkpoint(_walk_chunks(rows.join(changed.select(*_CHUNK), _CHUNK, "left_semi"), changed))
         fired = reliable_checkpoint(fired.join(changed.select(*_CHUNK), _CHUNK, "left_anti")
                                     .unionByName(again.where(F.col("kind") == "fire")))
-        redone = (again.where(F.col("kind") == "exit")
-                  .select(*_CHUNK, F.col("ts").alias("out_ts"), F.col("out_day"), F.col("slot").alias("out_slot"))
-                  .join(changed, _CHUNK))
+        redone = again.where(F.col("kind") == "exit").select(*_CHUNK, *out_state).join(changed, _CHUNK)
         state = reliable_checkpoint(state.join(changed.select(*_CHUNK), _CHUNK, "left_anti").unionByName(redone))
-    return fired.select("task_id", "check_id", "ts", "slot")
+    return fired.select("task_id", "check_id", "ts", F.when(F.col("day_slot") != NO_SLOT, F.pmod("day_slot", F.lit(86400))).cast("int").alias("slot"))
