@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.json import int_list_field, parse_object, string_field
@@ -19,6 +19,23 @@ from vigil.sources.tables import read_table
 MAKERS = ("exist", "feed_card", "not_exist")
 
 
+def active_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid, active alert tasks with their message maker, destinations, calendar,
+    send slots and mute period."""
+    tasks = validate_records(alert_tasks(spark, data_dir), "task", TASK_FIELDS, {"operateTimes": SLOT_FIELDS}).where("valid")
+    task = parse_object(F.col("task"))
+    active = tasks.select(
+        F.col("id").alias("task_id"), string_field(task, "active").alias("active"), string_field(task, "msgMaker").alias("maker"),
+        string_field(task, "robot").alias("robot"), int_list_field(task, "days").alias("days"),
+        int_list_field(task, "weekdays").alias("weekdays")).where((F.col("active") == "1") & F.col("maker").isin(*MAKERS))
+    return active.join(task_settings(tasks), "task_id")
+
+
+def unmet(maker: Column, row_count: Column) -> Column:
+    """Whether a run has nothing to send: rows, where there should be none, or none."""
+    return F.when(maker == "not_exist", row_count > 0).otherwise(row_count <= 0)
+
+
 def task_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run of a valid, active alert task and destination.
 
@@ -29,20 +46,14 @@ def task_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = No
     the job again with the same ``out_dir`` replaces the days it writes; deliveries
     that failed are stored as error rows beside them.
     """
-    tasks = validate_records(alert_tasks(spark, data_dir), "task", TASK_FIELDS, {"operateTimes": SLOT_FIELDS}).where("valid")
-    task = parse_object(F.col("task"))
-    active = tasks.select(
-        F.col("id").alias("task_id"), string_field(task, "active").alias("active"), string_field(task, "msgMaker").alias("maker"),
-        string_field(task, "robot").alias("robot"), int_list_field(task, "days").alias("days"),
-        int_list_field(task, "weekdays").alias("weekdays")).where((F.col("active") == "1") & F.col("maker").isin(*MAKERS))
+    active = active_tasks(spark, data_dir)
     checks = task_checks(spark, data_dir).where(F.col("row_count").isNotNull()).select("task_id", "check_id", "ts", "row_count")
     allowed = (checks.join(active.select("task_id", "days", "weekdays"), "task_id")
                .where(calendar_match(F.col("ts"), F.col("days"), F.col("weekdays"), "all") & within_hours(F.col("ts"))))
-    slotted = with_slots(allowed, task_settings(tasks)).where(~F.col("has_slots") | F.col("slot").isNotNull())
+    slotted = with_slots(allowed, active.select("task_id", "slots", "mute")).where(~F.col("has_slots") | F.col("slot").isNotNull())
     runs = (cooldown_fire(slotted, F.col("mute"), F.col("slot")).select("check_id")
             .join(checks, "check_id").join(active.select("task_id", "maker", "robot"), "task_id"))
-    is_empty = F.when(F.col("maker") == "not_exist", F.col("row_count") > 0).otherwise(F.col("row_count") <= 0)
-    outbox = (route_to_destinations(runs.withColumn("is_empty", is_empty), read_table(spark, data_dir, "destinations"))
+    outbox = (route_to_destinations(runs.withColumn("is_empty", unmet(F.col("maker"), F.col("row_count"))), read_table(spark, data_dir, "destinations"))
               .select("task_id", "check_id", "ts", "destination", "is_empty",
                       F.when(F.col("is_empty") | F.col("known"), 0).otherwise(NOT_FOUND).alias("code"),
                       F.to_date("ts").alias("batch_id")))
