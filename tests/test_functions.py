@@ -1,7 +1,8 @@
 """Scalar Column functions against hand-picked inputs."""
 
 import datetime as dt
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,38 @@ def test_percent_compact_and_cells(spark):
     assert _one(spark, None, "double", format_cell) == "-"
 
 
+def test_numbers_are_rounded_once_and_written_in_full(spark):
+    """Against exact arithmetic on the text of each value."""
+    draw = random.Random(6)
+    values = [2.67499999999999, 0.00004999999999999, 0.00005, 1e30, -1e30, 1.5e16, 123456789012345680.0, 9999.5, 9999.0, 19999.99999999,
+              -19900.0, 1e-30, 2.999, 1.7e308, 0.0, 1e34, 9.99995e15]
+    values += [draw.choice([1, -1]) * round(draw.random(), draw.randrange(17)) * 10.0 ** draw.randrange(-6, 25) for _ in range(400)]
+
+    def places(number, count="0.01"):
+        return f"{number.quantize(Decimal(count), ROUND_HALF_UP) + 0:f}".replace("-0.00", "0.00")
+
+    def short(number):
+        text = places(number)
+        return text[:-1] if text.endswith("0") else text
+
+    rows = spark.createDataFrame([(value,) for value in values], "v double").select(
+        F.col("v").cast("string"), format_percent(F.col("v")), format_compact(F.col("v")), format_compact(F.col("v"), truncate=True), format_cell(F.col("v"))).collect()
+    with localcontext() as context:
+        context.prec = 400
+        for value, percent, compact, whole, cell in rows:
+            exact = Decimal(value)
+            big = abs(exact) > 9999
+            assert percent == places(exact * 100) + "%", value
+            assert compact == (places(exact / 10000) + "万" if big else short(exact)), value
+            assert whole == (f"{int(exact / 10000)}万" if big else short(exact)), value
+            assert cell == (f"{int(exact)}" if exact == int(exact) else short(exact)), value
+
+
+def test_epoch_is_rounded_down_before_1970(spark):
+    ts = dt.datetime(1969, 12, 31, 23, 59, 58, 500000)
+    assert spark.createDataFrame([(ts,)], "ts timestamp_ntz").select(epoch_seconds("ts")).first()[0] == -2
+
+
 @pytest.mark.parametrize("token, number", [
     ("12%", 12.0), ("1.5万", 1.5), ("12kg", None), ("1,200", None), ("-3", -3.0), ("12d", 12.0), ("12.", 12.0), ("", None),
 ])

@@ -15,9 +15,9 @@ def second_of_day(ts: Column) -> Column:
 
 
 def epoch_seconds(ts_name: str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00, reading a wall-clock
+    """Whole seconds since 1970-01-01 00:00:00, rounded down, reading a wall-clock
     timestamp as UTC whatever the session time zone."""
-    return F.expr(f"timestampdiff(SECOND, {_EPOCH}, CAST(`{ts_name}` AS TIMESTAMP_NTZ))")
+    return F.floor(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST(`{ts_name}` AS TIMESTAMP_NTZ))") / F.lit(1_000_000).cast("decimal(7,0)"))
 
 
 def iso_weekday(ts: Column) -> Column:
