@@ -165,14 +165,18 @@ def test_alert_run_only_sends_allowed_checks(spark, data_dir, scratch_dir):
         else:
             assert check["row_count"] > 0
         assert r.code in (0, 404)
-        assert json.loads(r.payload)["msgtype"] == "markdown"
+        assert json.loads(r.payload)["msgtype"] == {"exist": "markdown", "feed_card": "feedCard", "not_exist": "text"}[doc["msgMaker"]]
 
 
 def test_forced_test_runs_are_marked(spark, small_dir, scratch_dir):
     forced = runs.run_alert_tasks(spark, small_dir, scratch_dir, force=True, test=True).collect()
     assert forced
-    assert all(r.test and r.text.startswith("[TEST]") for r in forced)
-    assert all(json.loads(r.payload)["markdown"]["text"] == r.text for r in forced)
+    for row in forced:
+        payload = json.loads(row.payload)
+        body = payload[payload["msgtype"]]
+        assert row.test and "[TEST]" in row.text.splitlines()[0]
+        if payload["msgtype"] != "feedCard":
+            assert row.text == body.get("text", body.get("content")) and "[TEST]" in body.get("title", body.get("content"))
 
 
 @pytest.mark.parametrize("switch", ["force", "test"])

@@ -90,3 +90,10 @@ def describe_change(key: Column, previous: Column, current: Column, change: Colu
     middle, after = rest.split("{text}", 1)
     wrapped = F.concat(F.lit(before), link, F.lit(middle), text, F.lit(after))
     return F.when(link.isNull(), text).otherwise(wrapped)
+
+
+def markdown_cell(text: Column) -> Column:
+    """Text in a cell of a markdown table: escaped so that pipes, angle brackets,
+    ampersands and line ends can't break the table; '-' when missing."""
+    escaped = F.replace(html_escape(F.coalesce(text, F.lit("-"))), F.lit("|"), F.lit("&#124;"))
+    return F.regexp_replace(escaped, r"\s*[\r\n]+\s*", " ")

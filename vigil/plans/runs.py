@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.json import int_list_field, parse_object, string_field
-from vigil.functions.text import extract_mentions
 from vigil.functions.time import calendar_match, within_hours
 from vigil.operators.alerts import cooldown_fire, task_settings, with_slots
 from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
@@ -25,7 +24,8 @@ from vigil.operators.gates import gate_passes
 from vigil.operators.rules import flag_cells, rules_from_text
 from vigil.operators.schedules import completion_marks, due_reports
 from vigil.operators.versions import drop_copies
-from vigil.plans.messages import message_payload, route_to_destinations
+from vigil.plans.alert_messages import build_messages, message_settings
+from vigil.plans.messages import route_to_destinations
 from vigil.plans.scheduled import multi_series_tables, one_by_one, progress_tables
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import write_batches, write_section
@@ -227,19 +227,19 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     calendar lists (every non-empty list must match), quiet hours, the gate
     (a failed evaluation never alerts), the task's condition (rows for
     'exist' and 'feed_card', no rows for 'not_exist'), send slots together
-    with the cooldown, the message and its payload, routing to destinations
-    with a status per destination, and a logged outbox partitioned by day.
+    with the cooldown, the message that the task's template makes of its query,
+    routing to destinations with a status per destination, and a logged outbox
+    partitioned by day.  Tasks whose query or template fails send nothing and have a
+    row in ``templates/errors``.
     ``force`` and ``test`` skip everything that depends on the time: calendar,
     quiet hours, send slots and cooldown.  ``test`` also marks every outbox row as
-    a test and prefixes its text with '[TEST]'.  Returns the outbox rows."""
+    a test and its title with '[TEST]'.  Returns the outbox rows."""
     tasks = read_table(spark, data_dir, "alert_tasks")
     v = parse_object(F.col("task"))
     config = tasks.select(
         F.col("id").alias("task_id"),
         string_field(v, "active").alias("active"), string_field(v, "msgMaker").alias("maker"),
-        string_field(v, "robot").alias("robot"), string_field(v, "at").alias("at"),
-        F.coalesce(string_field(F.try_variant_get(v, F.lit("$.taskInfo"), "variant"), "title"),
-                   string_field(v, "name")).alias("title"),
+        string_field(v, "robot").alias("robot"),
         int_list_field(v, "days").alias("days"), int_list_field(v, "weekdays").alias("weekdays"))
     active = config.where(F.col("active") == "1")
     checks = (drop_copies(read_table(spark, data_dir, "task_checks"), "check_id")
@@ -257,23 +257,16 @@ def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = No
         slotted = with_slots(checks.where(wanted), task_settings(tasks))
         candidates = slotted.where(~F.col("has_slots") | F.col("slot").isNotNull())
         fired = cooldown_fire(candidates, F.col("mute"), F.col("slot"))
-    text = (F.when(F.col("maker") == "not_exist",
-                   F.concat(F.lit("### "), F.coalesce(F.col("title"), F.lit("alert")), F.lit("\n\nno rows")))
-             .otherwise(F.concat(F.lit("### "), F.coalesce(F.col("title"), F.lit("alert")), F.lit("\n\n"),
-                                 F.col("row_count").cast("string"), F.lit(" rows"))))
-    messages = (fired.select("task_id", "check_id", "ts").join(checks.select("check_id", "row_count", "maker", "title", "robot", "at"), "check_id")
-                .withColumn("text", text)
-                .withColumn("mentions", F.when(F.col("at").isNotNull(), extract_mentions(F.col("at")))
-                            .otherwise(F.array().cast("array<string>"))))
-    routed = route_to_destinations(messages.withColumn("robot", F.coalesce(F.col("robot"), F.lit(""))),
-                                   read_table(spark, data_dir, "destinations"))
-    text = F.concat(F.lit("[TEST]"), F.col("text")) if test else F.col("text")
-    outbox = routed.select(
+    root = out_dir or run_folder(spark, "alert_run")
+    settings = message_settings(tasks).where("active = '1'")
+    messages = build_messages(spark, data_dir, join_path(root, "templates"), settings, "[TEST]" if test else "").select("task_id", "text", "payload")
+    fired = (fired.select("task_id", "check_id", "ts").join(messages, "task_id")
+             .join(active.select("task_id", F.coalesce("robot", F.lit("")).alias("robot")), "task_id"))
+    outbox = route_to_destinations(fired, read_table(spark, data_dir, "destinations")).select(
         F.to_date("ts").alias("batch_id"), "task_id", "check_id", "ts", "destination",
-        F.when(F.col("known"), F.lit(0)).otherwise(F.lit(404)).alias("code"), text.alias("text"),
-        message_payload(text, F.col("mentions")).alias("payload"),
+        F.when(F.col("known"), F.lit(0)).otherwise(F.lit(404)).alias("code"), "text", "payload",
         F.lit(False).alias("is_empty"), F.lit(test).alias("test"))
-    path = join_path(out_dir or run_folder(spark, "alert_run"), "outbox")
+    path = join_path(root, "outbox")
     write_batches(outbox, path)
     return spark.read.parquet(path)
 
