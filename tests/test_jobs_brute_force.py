@@ -134,7 +134,7 @@ def test_batch_runs_account_for_every_due_report(spark, data_dir, scratch_dir):
     _, due = duck_rows(sql_text("reports_due_now"), data_dir)
     outcomes = runs.run_due_reports(spark, data_dir, scratch_dir).collect()
     assert sorted(r.report_id for r in outcomes) == sorted(r[0] for r in due)
-    assert {r.status for r in outcomes} <= {"sent", "suppressed", "failed"}
+    assert {r.status for r in outcomes} <= {"sent", "empty", "failed"}
     assert all(r.error for r in outcomes if r.status == "failed")
 
 

@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from vigil.operators.reports import flagged_cells_html, message_text, run_report
+from vigil.operators.reports import flagged_cells_html, message_text
 from vigil.operators.rules import Rule
 from vigil.operators.tables import (
     active_hours, calendar_filter, column_widths, grouped_measure, latest_per_key, preview, project_filter)
-from vigil.plans.templates import deliver_report
+from vigil.plans.runner import each_report, run_reports
 
 
 def test_projection_and_measures(spark):
@@ -45,15 +46,12 @@ def test_widths_count_wide_characters(spark):
     assert got == {"short": 10, "long": 51}
 
 
-def test_message_text_and_run_report(spark):
+def test_message_text(spark):
     cards = "array<struct<title:string,messageURL:string,picURL:string>>"
     df = spark.createDataFrame([("markdown", "hi", None), ("text", " ", None), ("feedCard", None, [("t", "u", "p")])],
                                f"kind string, text string, cards {cards}")
     got = [r[0] for r in df.select(message_text(F.col("kind"), F.col("text"), F.col("cards"))).collect()]
     assert got == ["hi", "[empty message]", "t u p"]
-    sections, error = run_report(lambda d: {"all": d}, df, gate=df.select(F.lit(1)))
-    assert error is None and sections["all"].count() == 3
-    assert run_report(lambda d: {"all": d}, df, gate=df.select(F.lit(0))) == (None, "gate failed")
 
 
 def test_html_tables_colour_the_cells_that_match_a_rule(spark):
@@ -67,16 +65,19 @@ def test_html_tables_colour_the_cells_that_match_a_rule(spark):
 
 def test_a_failing_template_leaves_an_error_row_and_no_delivery(spark, scratch_dir):
     data = spark.createDataFrame([("a", "x")], "section string, text string")
-    gate = data.select(F.lit(1))
-    jobs = {
-        "good": (lambda rows: {"all": rows}, gate),
-        "late": (lambda rows: {"all": rows.withColumn("n", F.raise_error(F.lit("broken")).cast("int"))}, gate),
-        "closed": (lambda rows: {"all": rows}, gate.limit(0)),
-    }
-    for name, (template, check) in jobs.items():
-        root = f"{scratch_dir}/{name}"
-        error = deliver_report(spark, name, template, data, check, root)
-        assert (error is None) == (name == "good")
-        assert spark.read.parquet(f"{root}/deliveries").count() == (name == "good")
-        assert spark.read.parquet(f"{root}/errors").count() == (name != "good")
-    assert spark.read.parquet(f"{scratch_dir}/good/tables/all").select("section", "text").collect() == [("a", "x")]
+    templates = {
+        "good": each_report(lambda info: {"all": data.withColumn("mark", F.lit(info["mark"]))}),
+        "late": each_report(lambda info: {"all": data.withColumn("n", F.raise_error(F.lit("broken")).cast("int"))}),
+        "none": each_report(lambda info: {"all": data.limit(0)})}
+    good, closed = '{"mark": 7}', '{"mark": 7, "testSql": "SELECT 0"}'
+    reports = [(1, "good", good), (2, "good", closed), (3, "good", "[]"), (4, "good", "{"), (5, "late", good), (6, "none", good),
+               (7, "poem", good), (8, "good", "{}"), (9, "good", '{"mark": 8, "testSql": "SELECT 1"}')]
+    rows = [Row(id=number, builder_name=name, info=info, creator="c", problem=None) for number, name, info in reports]
+    rows.append(Row(id=10, builder_name="good", info=good, creator="c", problem="no receiver"))
+    found = {row.report_id: row for row in run_reports(spark, rows, templates, scratch_dir, dt.datetime(2025, 1, 2)).collect()}
+    assert {number: row.status for number, row in found.items()} == {
+        1: "sent", 9: "sent", 6: "empty", **dict.fromkeys((2, 3, 4, 5, 7, 8, 10), "failed")}
+    assert found[2].error == "gate failed" and "broken" in found[5].error and (found[1].sections, found[1].rows) == (1, 1)
+    assert {row.report_id for row in spark.read.parquet(f"{scratch_dir}/deliveries").collect()} == {1, 9}
+    assert {row.report_id for row in spark.read.parquet(f"{scratch_dir}/errors").collect()} == {2, 3, 4, 5, 7, 8, 10}
+    assert spark.read.parquet(f"{scratch_dir}/good/9/all").select("section", "text", "mark").collect() == [("a", "x", 8)]

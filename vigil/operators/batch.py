@@ -96,6 +96,14 @@ def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date:
     return facts.select(F.explode(F.array_compact(F.array(*tags))).alias("t")).select("t.*")
 
 
+def compared_keys(rows: DataFrame) -> DataFrame:
+    """One row per report in ``rows`` (from :func:`tag_rows`) with the section
+    'compared': its rank is the number of keys found on both days."""
+    keys = rows.where(F.col("key").isNotNull()).groupBy("report_id", "key").agg(F.count_distinct("is_cur").alias("days"))
+    return keys.groupBy("report_id").agg(F.count_if(F.col("days") == 2).cast("int").alias("rank")).select(
+        "report_id", F.lit("compared").alias("section"), "rank")
+
+
 def _side_aggs(distinct: bool) -> list[Column]:
     cols = []
     for side, flag in (("p", ~F.col("is_cur")), ("c", F.col("is_cur"))):
@@ -116,6 +124,7 @@ def _pick(side: str, aggregate: Column, distinct: Column, with_distinct: bool) -
               .otherwise(F.col(f"{side}_sum")))
     if with_distinct:
         plain = (F.when(distinct & (aggregate == "count"), F.col(f"{side}_cd").cast(_VALUE))
+                  .when(distinct & (aggregate == "avg"), F.try_divide(F.col(f"{side}_sd"), F.col(f"{side}_cd")).cast(_VALUE))
                   .when(distinct & (aggregate == "sum"), F.col(f"{side}_sd"))
                   .otherwise(plain))
     return F.coalesce(plain, F.lit(0).cast(_VALUE))

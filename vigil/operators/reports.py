@@ -157,17 +157,3 @@ def message_text(msgtype: Column, text: Column, cards: Column, placeholder: str
     the text of a text or markdown message, the placeholder when empty."""
     plain = F.when(F.coalesce(F.trim(text), F.lit("")) == "", F.lit(placeholder)).otherwise(text)
     return F.when(msgtype == "feedCard", card_text(cards, placeholder)).otherwise(plain)
-
-
-def run_report(build, data: DataFrame, gate: DataFrame | None = None) -> tuple[dict | None, str | None]:
-    """Run one report: the gate first (at least one row, no falsy cell), then
-    ``build(data)`` giving named section DataFrames.  Returns
-    ``(sections, None)``, or ``(None, reason)`` when the gate fails or the
-    build raises, so a caller can record the failure as an error row."""
-    from vigil.operators.gates import gate_passes
-    try:
-        if gate is not None and not gate_passes(gate):
-            return None, "gate failed"
-        return build(data), None
-    except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"

@@ -10,215 +10,113 @@ evaluated in one plan over the check table.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import traceback
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.json import int_list_field, parse_object, string_field
-from vigil.functions.time import calendar_match, within_hours
+from vigil.functions.time import calendar_match, wall_clock, within_hours
 from vigil.operators.alerts import cooldown_fire, task_settings, with_slots
-from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
-from vigil.operators.gates import gate_passes
 from vigil.operators.rules import flag_cells, rules_from_text
 from vigil.operators.schedules import completion_marks, due_reports
 from vigil.operators.versions import drop_copies
 from vigil.plans.alert_messages import build_messages, message_settings
+from vigil.plans.definitions import definition_checks
 from vigil.plans.messages import route_to_destinations
-from vigil.plans.scheduled import multi_series_tables, one_by_one, progress_tables
+from vigil.plans.runner import Outcome, reason, run_reports
+from vigil.plans.scheduled import comparison_tables, multi_series_tables, one_by_one, progress_tables
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import write_batches, write_section
 from vigil.sources.tables import read_table, register_tables
 
 RUN_AT = dt.datetime(2025, 6, 30, 9, 0, 0)
 SOURCE_TABLES = ["stock_facts", "metric_points", "kpi_targets"]
-OUTCOME_SCHEMA = "report_id long, builder_name string, status string, sections int, rows long, error string"
 
 
-def _change_spec(report_id: int, info: dict) -> ChangeSpec:
-    return ChangeSpec(
-        report_id=report_id, key=info["mainCol"], detail=info["detailCol"], value=info["value"],
-        aggregate=info.get("aggr") or "sum", distinct=bool(info.get("distinct")),
-        interval=int(info.get("interval") or 0), threshold=float(info.get("threshold") or 1.0),
-        show_details=int(info.get("showDetails") or 0), detail_limit=int(info.get("detailLimit") or 0),
-        where=info.get("where") or None, link=info.get("linkExpr") or None)
+def change_reports(spark: SparkSession, infos: dict[int, dict], root: str) -> dict[int, Outcome]:
+    """Template: period comparisons.  All reports over one table share a scan; their
+    rows are the keys found on both dates."""
+    outcomes: dict[int, Outcome] = {}
+    paths = comparison_tables(spark, infos, root, outcomes)
+    counts = dict(spark.read.parquet(*paths).where("section = 'compared'").select("report_id", "rank").collect()) if paths else {}
+    return {number: outcomes.get(number) or Outcome(1, counts.get(number, 0)) for number in infos}
 
 
-class _Batch:
-    """Collects outcomes, deliveries and errors of one batch run."""
+def table_reports(spark: SparkSession, infos: dict[int, dict], root: str, needs_rows: bool = False) -> dict[int, Outcome]:
+    """Template: the results of queries, with the flags of the definition's colour
+    rules.  Equal queries run once, several at a time.  With ``needs_rows``, nothing is
+    sent if the first query finds nothing."""
+    wanted = sorted({(sql, info.get("colors") or "") for info in infos.values() for sql in info.get("sql") or []})
+
+    def run(query: tuple[str, str]) -> int | str:
+        path = join_path(root, f"q{wanted.index(query)}")
+        try:
+            section = spark.sql(query[0])
+            rules = [rule for rule in rules_from_text(query[1]) if rule.column in section.columns]
+            write_section(flag_cells(section, rules) if rules else section, path)
+            return spark.read.parquet(path).count()
+        except Exception as exc:
+            return reason(exc)
+
+    with ThreadPoolExecutor(8) as pool:
+        results = dict(zip(wanted, pool.map(run, wanted)))
+    outcomes = {}
+    for number, info in infos.items():
+        found = [results[sql, info.get("colors") or ""] for sql in info.get("sql") or []]
+        errors = [result for result in found if isinstance(result, str)] or ["no section query"] * (not found)
+        outcomes[number] = Outcome(error=errors[0]) if errors else Outcome(len(found), sum(found), not needs_rows or found[0] > 0)
+    return outcomes
+
+
+def series_reports(spark: SparkSession, infos: dict[int, dict], root: str) -> dict[int, Outcome]:
+    """Template: several series side by side; rows are the keys that any series has."""
+    paths, errors = multi_series_tables(spark, infos, root)
+    found = spark.read.parquet(*paths).where("found").groupBy("report_id").agg(F.count_distinct("group_key")).collect() if paths else []
+    return _settled(infos, errors, {number: (1, rows) for number, rows in found}, (1, 0))
+
+
+def progress_reports(spark: SparkSession, infos: dict[int, dict], root: str) -> dict[int, Outcome]:
+    """Template: progress of series toward targets; series without a point have no
+    table."""
+    errors: dict[int, str] = {}
+    paths = one_by_one(lambda some: progress_tables(spark, some), infos, root, errors)
+    found = spark.read.parquet(*paths).groupBy("report_id").agg(F.count("*"), F.sum("points")).collect() if paths else []
+    return _settled(infos, errors, {number: (tables, rows) for number, tables, rows in found}, (0, 0))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.outcomes: list[tuple] = []
-        self.errors: list[tuple] = []
-        self.sent: list[tuple] = []
 
-    def fail(self, d, message: str) -> None:
-        self.outcomes.append((d["id"], d["builder_name"], "failed", 0, 0, message))
-        self.errors.append((d["id"], RUN_AT, "mail", d["creator"], message, False))
+def _settled(infos: dict[int, dict], errors: dict[int, str], counts: dict[int, tuple], nothing: tuple) -> dict[int, Outcome]:
+    return {number: Outcome(error=errors[number]) if number in errors else Outcome(*counts.get(number, nothing)) for number in infos}
 
-    def done(self, d, sections: int, rows: int, send: bool) -> None:
-        self.outcomes.append((d["id"], d["builder_name"], "sent" if send else "suppressed",
-                              sections, rows, None))
-        self.sent.append((d["id"], RUN_AT, "sys", None, not send))
+
+BUILT_IN = {
+    "two_date_diff": change_reports, "lines": progress_reports, "multi_lines": series_reports, "tables": table_reports,
+    "simple": partial(table_reports, needs_rows=True)}
 
 
 def run_due_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all reports due at the run moment: gate, build sections by
-    template, decide sending, log deliveries, mark completion and record
-    failures as error rows.  Returns one outcome row per due report."""
+    """Run all reports due at the run moment and return one outcome for each.
+
+    A definition that doesn't pass its checks fails like one that can't be computed.
+    Sent and empty reports are marked complete in the definitions, which are written
+    anew; failed ones stay due."""
     root = out_dir or run_folder(spark, "report_batch")
-    batch = _Batch(spark, root)
     defs = read_table(spark, data_dir, "report_defs")
-    due = due_reports(defs, RUN_AT).select("id", "builder_name", "info", "creator").collect()
+    problem = F.when(F.size("receivers") == 0, "no receiver").alias("problem")
+    due = due_reports(defs, RUN_AT).join(definition_checks(spark, data_dir).select("id", problem), "id")
     register_tables(spark, data_dir, SOURCE_TABLES)
-    infos = {}
-    for d in due:
-        try:
-            info = json.loads(d["info"])
-            if not isinstance(info, dict):
-                raise ValueError("parameters are not a JSON object")
-            infos[d["id"]] = info
-        except ValueError as exc:
-            batch.fail(d, f"bad parameters: {exc}")
-    gates: dict[str, object] = {}
-    for d in due:
-        sql = infos.get(d["id"], {}).get("testSql")
-        if sql and sql not in gates:
-            try:
-                gates[sql] = gate_passes(spark.sql(sql))
-            except Exception as exc:
-                gates[sql] = exc
-    ready = []
-    for d in due:
-        if d["id"] not in infos:
-            continue
-        verdict = gates.get(infos[d["id"]].get("testSql"), True)
-        if verdict is True:
-            ready.append(d)
-        else:
-            batch.fail(d, "gate failed" if verdict is False else f"gate error: {verdict}")
-    _run_change_reports(spark, batch, [d for d in ready if d["builder_name"] == "two_date_diff"], infos)
-    _run_table_reports(spark, batch, [d for d in ready if d["builder_name"] in ("simple", "tables")], infos)
-    _run_series_reports(spark, batch, [d for d in ready if d["builder_name"] == "multi_lines"], infos)
-    _run_progress_reports(spark, batch, [d for d in ready if d["builder_name"] == "lines"], infos)
-    for d in ready:
-        if d["builder_name"] not in ("two_date_diff", "simple", "tables", "multi_lines", "lines"):
-            batch.fail(d, f"unknown template {d['builder_name']!r}")
-    deliveries = spark.createDataFrame(
-        batch.sent, "report_id long, dt timestamp_ntz, trigger string, computer string, is_empty boolean")
-    write_section(deliveries, join_path(root, "deliveries"))
-    log = read_table(spark, data_dir, "delivery_log").select(
-        "report_id", "dt", "trigger").unionByName(spark.read.parquet(join_path(root, "deliveries"))
-                                                  .select("report_id", "dt", "trigger"))
+    outcomes = run_reports(spark, due.select("id", "builder_name", "info", "creator", "problem").collect(), BUILT_IN, root, RUN_AT)
+    done = outcomes.where("status <> 'failed'").select("report_id", wall_clock(RUN_AT).alias("dt"), F.lit("sys").alias("trigger"))
+    log = read_table(spark, data_dir, "delivery_log").select("report_id", "dt", "trigger").unionByName(done)
     write_section(completion_marks(defs, log, RUN_AT.date()), join_path(root, "report_defs"))
-    errors = spark.createDataFrame(
-        batch.errors, "report_id long, err_time timestamp_ntz, source string, creator string, repr string, "
-                      "reported boolean")
-    write_section(errors, join_path(root, "errors"))
-    write_section(spark.createDataFrame(batch.outcomes, OUTCOME_SCHEMA), join_path(root, "outcomes"))
-    return spark.read.parquet(join_path(root, "outcomes"))
-
-
-def _section_counts(spark: SparkSession, path: str, by: list[str]) -> dict:
-    counted = spark.read.parquet(path).groupBy(*by).count().collect()
-    return {tuple(r[c] for c in by): r["count"] for r in counted}
-
-
-def _run_change_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    by_table: dict[tuple, list] = {}
-    for d in due:
-        info = infos[d["id"]]
-        # Distinct aggregates expand every tagged row, so reports that need
-        # them are batched apart from the plain ones.
-        key = (info.get("table"), info.get("date", "day"), bool(info.get("distinct")))
-        by_table.setdefault(key, []).append(d)
-    for (table, date, distinct), group in by_table.items():
-        _run_change_group(spark, batch, group, infos, table, date, f"{table}-{date}{'-distinct' if distinct else ''}")
+    return outcomes
 
 
-def _run_change_group(spark, batch: _Batch, group: list, infos: dict, table: str, date: str, folder: str) -> None:
-    """Compute period comparisons over one table together.  If that fails, each
-    report is computed by itself, so that only the faulty ones fail."""
-    try:
-        facts = spark.table(table)
-        specs = [_change_spec(d["id"], infos[d["id"]]) for d in group]
-        periods = resolve_batch_periods(facts, specs, date)
-        path = join_path(batch.root, "change_reports", folder)
-        rows = tag_rows(facts, specs, periods, date).persist()
-        try:
-            report = change_report_batch(rows, specs, periods)
-            report.sortWithinPartitions("report_id", "section").write.mode("overwrite").parquet(path)
-        finally:
-            rows.unpersist()
-        sections = _section_counts(spark, path, ["report_id", "section"])
-    except Exception as exc:
-        if len(group) == 1:
-            batch.fail(group[0], "".join(traceback.format_exception_only(exc)).strip())
-        else:
-            for d in group:
-                _run_change_group(spark, batch, [d], infos, table, date, f"{folder}-{d['id']}")
-        return
-    for d in group:
-        own = [n for (report_id, _), n in sections.items() if report_id == d["id"]]
-        if periods.get(d["id"]) is None:
-            batch.fail(d, "no two snapshot days to compare")
-        else:
-            batch.done(d, len(own), sum(own), True)
-
-
-def _run_table_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    results: dict[tuple, object] = {}
-    for d in due:
-        colours = infos[d["id"]].get("colors") or ""
-        for sql in infos[d["id"]].get("sql") or []:
-            if (sql, colours) in results:
-                continue
-            path = join_path(batch.root, "sections", f"q{len(results)}")
-            try:
-                section = spark.sql(sql)
-                rules = [r for r in rules_from_text(colours) if r.column in section.columns]
-                write_section(flag_cells(section, rules) if rules else section, path)
-                results[(sql, colours)] = spark.read.parquet(path).count()
-            except Exception as exc:
-                results[(sql, colours)] = exc
-    for d in due:
-        queries = infos[d["id"]].get("sql") or []
-        colours = infos[d["id"]].get("colors") or ""
-        outcomes = [results[(q, colours)] for q in queries]
-        failed = [o for o in outcomes if isinstance(o, Exception)]
-        if failed or not queries:
-            batch.fail(d, str(failed[0]) if failed else "no section query")
-            continue
-        counts = outcomes
-        send = counts[0] > 0 if d["builder_name"] == "simple" else True
-        batch.done(d, len(queries), sum(counts), send)
-
-
-def _settle(spark, batch: _Batch, due: list, paths: list[str], errors: dict[int, str], counted: str) -> None:
-    """Outcomes of reports whose tables are at ``paths``; rows are the distinct
-    values of ``counted``."""
-    counts = {}
-    if paths:
-        counts = dict(spark.read.parquet(*paths).groupBy("report_id").agg(F.count_distinct(counted)).collect())
-    for d in due:
-        if d["id"] in errors:
-            batch.fail(d, errors[d["id"]])
-        else:
-            batch.done(d, 1, counts.get(d["id"], 0), True)
-
-
-def _run_series_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    paths, errors = multi_series_tables(spark, {d["id"]: infos[d["id"]] for d in due}, join_path(batch.root, "series"))
-    _settle(spark, batch, due, paths, errors, "group_key")
-
-
-def _run_progress_reports(spark, batch: _Batch, due: list, infos: dict) -> None:
-    errors: dict[int, str] = {}
-    wanted = {d["id"]: infos[d["id"]] for d in due}
-    paths = one_by_one(lambda some: progress_tables(spark, some), wanted, join_path(batch.root, "progress"), errors) if due else []
-    _settle(spark, batch, due, paths, errors, "pos")
+def due_report_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of every due report: sent, empty or failed, with the number of its
+    tables and their rows."""
+    return run_due_reports(spark, data_dir, out_dir).select(F.col("report_id").alias("id"), "status", "sections", "rows")
 
 
 def run_alert_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -14,9 +14,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.batch import ChangeSpec, change_report_batch, compared_keys, resolve_batch_periods, tag_rows
 from vigil.operators.reports import tagged_series
 from vigil.operators.series import progress
 from vigil.plans.definitions import definition_checks, report_defs
+from vigil.plans.runner import Outcome
 from vigil.session import join_path, run_folder
 from vigil.sources.sinks import write_section
 from vigil.sources.tables import register_tables
@@ -24,6 +26,8 @@ from vigil.sources.tables import register_tables
 SOURCE_TABLES = ("stock_facts", "metric_points", "kpi_targets")
 ERROR_SCHEMA = "report_id long, source string, repr string, reported boolean"
 SERIES_SCHEMA = "report_id long, series string, group_key string, value double, key_pos int"
+CHANGE_SCHEMA = ("report_id long, section string, parent string, key string, previous decimal(38,2), current decimal(38,2), "
+                 "change decimal(38,2), ratio double, rank int")
 PROGRESS_SCHEMA = ("report_id long, pos int, name string, points long, last_at timestamp_ntz, last_y double, "
                    "target double, progress double")
 
@@ -38,9 +42,9 @@ def live_definitions(spark: SparkSession, data_dir: str, template: str) -> dict[
 
 def one_by_one(build: Callable[[dict], DataFrame], infos: dict[int, dict], path: str,
                errors: dict[int, str]) -> list[str]:
-    """Write ``build(infos)`` below ``path``.  If that fails, every definition is
-    built by itself, and those that fail again get an entry in ``errors``.  Returns
-    the paths written."""
+    """Write ``build(infos)`` below ``path``.  If that fails, each half of the
+    definitions is built by itself, and so on; those that fail alone get an entry in
+    ``errors``.  Returns the paths written."""
     try:
         write_section(build(infos), path)
         return [path]
@@ -48,8 +52,10 @@ def one_by_one(build: Callable[[dict], DataFrame], infos: dict[int, dict], path:
         if len(infos) == 1:
             errors[next(iter(infos))] = str(exc).strip().splitlines()[0]
             return []
-    return [found for number, info in infos.items()
-            for found in one_by_one(build, {number: info}, f"{path}-{number}", errors)]
+    numbers = list(infos)
+    halves = numbers[:len(numbers) // 2], numbers[len(numbers) // 2:]
+    return [found for n, half in enumerate(halves)
+            for found in one_by_one(build, {number: infos[number] for number in half}, f"{path}-{n}", errors)]
 
 
 def series_table(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
@@ -81,12 +87,13 @@ def series_table(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
     grid = grid.withColumn("value", F.when(F.col("cumsum"), so_far).otherwise(F.col("value")))
     grid = grid.withColumn("value", F.when(F.col("fillna"), F.coalesce("value", F.lit(0.0))).otherwise(F.col("value")))
     shown = grid.select("report_id", "series", F.col("key").cast("string").alias("group_key"), "value",
-                        F.nullif(F.array_position("keys", F.col("key").cast("string")), F.lit(0)).cast("int").alias("key_pos"))
+                        F.nullif(F.array_position("keys", F.col("key").cast("string")), F.lit(0)).cast("int").alias("key_pos"),
+                        F.lit(True).alias("found"))
     asked = options.select("report_id", F.posexplode("keys").alias("at", "group_key")).groupBy("report_id", "group_key").agg(
         (F.min("at") + 1).cast("int").alias("key_pos"))
     absent = (asked.join(keys.select(F.col("key").cast("string").alias("group_key")), "group_key", "left_anti")
               .select("report_id", F.explode(F.array(*map(F.lit, names))).alias("series"), "group_key",
-                      F.lit(None).cast("double").alias("value"), "key_pos"))
+                      F.lit(None).cast("double").alias("value"), "key_pos", F.lit(False).alias("found")))
     return shown.unionByName(absent)
 
 
@@ -168,3 +175,49 @@ def scheduled_progress(spark: SparkSession, data_dir: str, out_dir: str | None =
     infos = live_definitions(spark, data_dir, "lines")
     paths = one_by_one(lambda some: progress_tables(spark, some), infos, join_path(root, "progress"), errors) if infos else []
     return _finish(spark, root, paths, PROGRESS_SCHEMA, errors)
+
+
+def change_spec(number: int, info: Mapping) -> ChangeSpec:
+    """The parameters of a period-comparison definition."""
+    return ChangeSpec(
+        report_id=number, key=info["mainCol"], detail=info["detailCol"], value=info["value"],
+        aggregate=info.get("aggr") or "sum", distinct=bool(info.get("distinct")),
+        interval=int(info.get("interval") or 0), threshold=float(info.get("threshold") or 1.0),
+        show_details=int(info.get("showDetails") or 0), detail_limit=int(info.get("detailLimit") or 0),
+        where=info.get("where") or None, link=info.get("linkExpr") or None)
+
+
+def comparison_tables(spark: SparkSession, infos: Mapping[int, dict], root: str, outcomes: dict[int, Outcome]) -> list[str]:
+    """Write the sections of all period-comparison definitions below ``root`` and
+    return the paths.  Definitions over one table share a scan; distinct measures keep
+    more rows, so they have one of their own.  Failures are put into ``outcomes``."""
+    shared: dict[tuple, dict[int, dict]] = {}
+    for number, info in infos.items():
+        shared.setdefault((info.get("table"), info.get("date") or "day", bool(info.get("distinct"))), {})[number] = info
+    paths, errors = [], {}
+    for n, ((table, date, _), group) in enumerate(shared.items()):
+        def build(some: dict[int, dict]) -> DataFrame:
+            facts = spark.table(table)
+            specs = [change_spec(number, info) for number, info in some.items()]
+            periods = resolve_batch_periods(facts, specs, date)
+            for number in (number for number, days in periods.items() if days is None):
+                outcomes[number] = Outcome(error="no two days to compare")
+            rows = tag_rows(facts, specs, periods, date)
+            return change_report_batch(rows, specs, periods).unionByName(compared_keys(rows), allowMissingColumns=True)
+        paths += one_by_one(build, group, join_path(root, f"changes-{n}"), errors)
+    outcomes |= {number: Outcome(error=error) for number, error in errors.items()}
+    return paths
+
+
+def scheduled_comparisons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ranked changes and drill-downs that each live period-comparison definition
+    shows.  ``parent`` is the key that a detail row belongs to."""
+    root = out_dir or run_folder(spark, "scheduled_comparisons")
+    register_tables(spark, data_dir, SOURCE_TABLES)
+    outcomes: dict[int, Outcome] = {}
+    paths = comparison_tables(spark, live_definitions(spark, data_dir, "two_date_diff"), join_path(root, "sections"), outcomes)
+    sections = _finish(spark, root, paths, CHANGE_SCHEMA, {number: outcome.error for number, outcome in outcomes.items()})
+    keys = sections.where(F.col("section").isin("increase", "decrease", "normal")).withColumn("bucket", F.col("section"))
+    details = sections.where("section = 'detail'").join(
+        keys.select("report_id", F.col("key").alias("parent"), "bucket"), ["report_id", "parent"])
+    return keys.unionByName(details).select("report_id", "parent", "key", "previous", "current", "change", "ratio", "bucket", "rank")

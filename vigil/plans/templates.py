@@ -1,44 +1,20 @@
-"""Report templates that users define themselves, and their delivery.
+"""Report templates that users define themselves.
 
-A template is a function that takes the data and returns named tables, each with
-a ``section`` column.  Nothing else has to know about it.
+Such a template is a function that returns named tables, each with a ``section``
+column.  Nothing else has to know about it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.reports import run_report
 from vigil.plans.facts import current_facts, stock_facts
+from vigil.plans.runner import each_report, run_reports
 from vigil.session import join_path, run_folder
-from vigil.sources.sinks import write_section
-
-Template = Callable[[DataFrame], Mapping[str, DataFrame]]
-
-
-def deliver_report(spark: SparkSession, name: str, template: Template, data: DataFrame, gate: DataFrame, root: str,
-                   at: dt.datetime | None = None) -> str | None:
-    """Run ``template`` if the gate passes and write its tables below
-    ``root``/tables, one folder per section.  Afterwards ``root`` also has
-    ``deliveries``, a row if anything was sent, and ``errors``, a row if not.
-    Returns the reason of a failure."""
-    tables, error = run_report(template, data, gate)
-    if error is None:
-        try:
-            for table, rows in tables.items():
-                (rows.withColumn("folder", F.col("section")).write.mode("overwrite")
-                 .partitionBy("folder").parquet(join_path(root, "tables", table)))
-        except Exception as exc:  # whatever a user's template does wrong fails this report alone
-            error = f"{type(exc).__name__}: {exc}"
-    at = at or dt.datetime.now()
-    write_section(spark.createDataFrame([] if error else [(name, at)], "report string, dt timestamp_ntz"), join_path(root, "deliveries"))
-    write_section(spark.createDataFrame([(name, at, error)] if error else [], "report string, err_time timestamp_ntz, repr string"),
-                  join_path(root, "errors"))
-    return error
+from vigil.sources.tables import register_tables
 
 
 def weekday_profile(facts: DataFrame) -> dict[str, DataFrame]:
@@ -58,14 +34,17 @@ def weekday_profile(facts: DataFrame) -> dict[str, DataFrame]:
 
 
 def region_weekday_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver the weekday profile of every region and return what was written;
-    nothing is sent, and the result is empty, if there are no facts."""
+    """Run the weekday profile of every region like any scheduled report, and return
+    what was written; nothing is sent, and the result is empty, if there are no
+    facts."""
     root = out_dir or run_folder(spark, "weekday_profile")
+    register_tables(spark, data_dir, ["stock_facts"])
     facts = stock_facts(spark, data_dir).select("fact_id", "loaded_at", "day", "region", "amount")
-    gate = facts.limit(1).select(F.lit(1).alias("has_facts"))
-    error = deliver_report(spark, "weekday_profile", weekday_profile, facts, gate, root)
+    definition = Row(id=1, builder_name="weekday_profile", info='{"testSql": "SELECT 1 AS has_facts FROM stock_facts LIMIT 1"}',
+                     creator="", problem=None)
+    outcome = run_reports(spark, [definition], {"weekday_profile": each_report(lambda info: weekday_profile(facts))}, root, dt.datetime.now()).first()
     columns = "section string, weekday int, days long, mean double, relative double"
-    if error:
+    if outcome["status"] != "sent":
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(join_path(root, "tables", "weekday_profile")).select(
+    return spark.read.schema(columns).parquet(join_path(root, "weekday_profile", "1", "weekday_profile")).select(
         "section", "weekday", "days", "mean", "relative")
