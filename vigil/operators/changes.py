@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.ordered import rank_in_order
 from vigil.operators.periods import Periods, measure_in_period, ratio
 
 
@@ -43,11 +44,10 @@ def rank_changes(classified: DataFrame, key: str, bucket: str = "bucket",
                  show_details: int = 3) -> DataFrame:
     """Rank within each bucket by change: ascending for decreases, otherwise
     descending, ties by key.  ``drilled`` marks the first ``show_details`` of
-    every bucket.  Rows without a bucket are left out."""
+    every bucket.  Rows without a bucket are left out.  Buckets are few and may hold any
+    number of keys, so no task ranks a whole one."""
     direction = F.when(F.col(bucket) == "decrease", F.col("change")).otherwise(-F.col("change"))
-    order = Window.partitionBy(bucket).orderBy(direction.asc(), F.col(key).asc())
-    return (classified.where(F.col(bucket).isNotNull())
-            .withColumn("rank", F.row_number().over(order))
+    return (rank_in_order(classified.where(F.col(bucket).isNotNull()), [bucket], [direction.asc(), F.col(key).asc()])
             .withColumn("drilled", F.col("rank") <= show_details))
 
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.ordered import sum_in_order
+
 _AGGS: Mapping[str, Callable[[Column], Column]] = {
     "sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max,
 }
@@ -89,16 +91,9 @@ def pivot_series(long: DataFrame, key: str, names: list[str], series: str = "ser
 
 def share_of_total(long: DataFrame, value: str = "value", series: str = "series") -> DataFrame:
     """Each value over its series' total; NULL when the total is 0 or NULL."""
-    total = F.sum(F.col(value)).over(Window.partitionBy(series))
-    return long.withColumn("share", F.try_divide(F.col(value).cast("double"), total.cast("double")))
-
-
-def running_over_key(long: DataFrame, key: str, value: str, series: str = "series") -> Column:
-    """Running sum of ``value`` in ascending ``key`` per series.  NULLs are
-    skipped, so a gap carries the previous total; NULL until the first value."""
-    order = (Window.partitionBy(series).orderBy(F.col(key).asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.sum(F.col(value)).over(order)
+    totals = long.groupBy(F.col(series).alias("_series")).agg(F.sum(value).cast("double").alias("_total"))
+    return (long.join(totals, long[series].eqNullSafe(totals["_series"]))
+            .withColumn("share", F.try_divide(F.col(value).cast("double"), "_total")).drop("_series", "_total"))
 
 
 def cumulative_series(long: DataFrame, key: str, value: str = "value", series: str = "series",
@@ -107,12 +102,13 @@ def cumulative_series(long: DataFrame, key: str, value: str = "value", series: s
     """In this order, each optional: value as a share of its series' total;
     running sum across the key carried over gaps; remaining NULLs to 0.  All
     three give a cumulative distribution.  ``long`` must already hold the full
-    key x series grid (gaps as NULL values)."""
+    key x series grid (gaps as NULL values).  A series may be of any length: each task
+    adds up a range of its keys."""
     out = long.withColumn("display", F.col(value).cast("double"))
     if share:
         out = share_of_total(out, "display", series).withColumn("display", F.col("share")).drop("share")
     if cumulative:
-        out = out.withColumn("display", running_over_key(out, key, "display", series))
+        out = sum_in_order(out, [series], [F.col(key).asc_nulls_first()], "display", "_sum").withColumn("display", F.col("_sum")).drop("_sum")
     if fill_zero:
         out = out.withColumn("display", F.coalesce(F.col("display"), F.lit(0.0)))
     return out
