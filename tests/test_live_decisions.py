@@ -14,6 +14,7 @@ from vigil.session import join_path
 from vigil.sources.tables import read_table
 from vigil.streaming.batches import add_batch, read_batches
 from vigil.streaming.decisions import live_decisions, OUTBOX
+from vigil.streaming.silences import missed_slots
 
 
 def one_walk(checks, tasks):
@@ -71,6 +72,19 @@ def test_a_restarted_stream_decides_like_one_walk(spark, small_dir, scratch_dir)
     assert set(first) <= set(found)
     assert sorted(((row.check_id, row.decision, row.slot) for row in found), key=str) == want
     sent = {check_id for check_id, decision, _ in want if decision == "sent"}
+
+    days = [dt.date(2025, 1, 1) + dt.timedelta(n) for n in range(181)]
+    by_check = {row.check_id: row for row in rows}
+    matched = {}
+    for check_id, decision, _ in want:
+        check = by_check[check_id]
+        second = check.ts.hour * 3600 + check.ts.minute * 60 + check.ts.second
+        if (slot := max((own for own in tasks[check.task_id].slots if 0 <= second - own < 3600), default=None)) is not None:
+            matched.setdefault((check.task_id, check.ts.date(), slot), []).append(decision)
+    missed = {(task.task_id, day, slot): len(matched.get((task.task_id, day, slot), [])) for task in tasks.values() for day in days
+              if (not task.days or day.day in task.days) and (not task.weekdays or day.isoweekday() in task.weekdays)
+              for slot in task.slots if not {"sent", "empty"} & set(matched.get((task.task_id, day, slot), []))}
+    assert {tuple(row)[:3]: row.checks for row in missed_slots(spark, data, out).collect()} == missed
     outbox = read_batches(spark, join_path(out, "outbox"), OUTBOX).collect()
     assert {row.check_id for row in outbox} == sent and len({(row.check_id, row.destination) for row in outbox}) == len(outbox)
 

@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from vigil.streaming import sql_names, sql_text
 
-MODULES = ["vigil.streaming.checks", "vigil.streaming.facts", "vigil.streaming.errors"]
+MODULES = ["vigil.streaming.checks", "vigil.streaming.facts", "vigil.streaming.errors", "vigil.streaming.silences"]
 
 
 def _job(name):
