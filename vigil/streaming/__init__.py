@@ -1,5 +1,5 @@
 """Streaming jobs: file streams with checkpoints feeding idempotent keyed
-state tables, and event-time windows behind watermarks.
+state tables, or per-key state with event-time timers.
 
 Where a job's final result can be stated as plain SQL over the source tables,
 that statement sits beside the job as ``<job name>.sql``.
