@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -132,6 +133,25 @@ def test_page_text():
     assert main_text.page_text("plain <text") .startswith("plain")
 
 
+def test_time_per_tag_does_not_grow_with_depth():
+    html = "<div>a<b>" * 30_000 + "</i></p>" * 30_000
+    started = time.process_time()
+    assert main_text.page_text(html) == "\n".join("a" * 30_000)
+    assert time.process_time() - started < 10
+
+
+def test_few_pages_never_tell_a_frame(spark, monkeypatch):
+    page = "<div class='top'><p>Same</p></div><div class='story'><p>Story {0}</p></div>"
+    pages = spark.createDataFrame([(n, f"http://{host}.example/{n}", page.format(n)) for host, size in (("few", 3), ("many", 9), ("one", 1))
+                                   for n in range(size)], "page_id long, url string, html string")
+    for rows in (main_text.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(main_text, "BROADCAST_ROWS", rows)
+        texts = {(row.url, row.text) for row in main_text.main_text(pages).collect()}
+        assert texts == ({(f"http://few.example/{n}", f"Same\nStory {n}") for n in range(3)} | {("http://one.example/0", "Same\nStory 0")}
+                         | {(f"http://many.example/{n}", f"Story {n}") for n in range(9)})
+    assert main_text.main_text(pages.limit(0)).count() == 0
+
+
 def test_frame_of_a_site_is_removed(spark):
     # Made-up pages that share a block without a telling name.
     page = "<div class='top'><p>Same on every page</p></div><div class='story'><p>Story {0} tells {0}</p></div>"

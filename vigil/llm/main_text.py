@@ -10,7 +10,9 @@ names.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -46,7 +48,6 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _SCOPES = frozenset("ul ol dl table tr article section div main body td th".split())
 
 _LEAST_IMPORTANCE = 0.2
-_LEAST_PAGES = 20
 _PRESENTATION = 0.1
 
 # Hosts and branches that may be sent to every task.
@@ -68,14 +69,21 @@ def _is_frame(tag: str, attributes: dict[str, str | None], in_article: bool) ->
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of text of a page, as (path, region, text): path holds the style of
-    each element around, region is main, article or empty.  Frame elements are
-    left out."""
+    """Blocks of text of a page, as (node, region, text): region is main, article or
+    empty.  Frame elements are left out.
+
+    A node is a path of styles; ``nodes`` lists them as (node above, style), those
+    above first.  Each tag costs the same however deep the page is."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str, str]] = []
+        self.nodes: list[tuple[int, str]] = [(-1, "")]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Where in ``open`` each tag stands, and tags that no end is looked for beyond.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.scopes = [0]
+        self.blocks: list[tuple[int, str, str]] = []
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -85,72 +93,98 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            tags = [tag for tag, _, _ in self.open]
-            region = "main" if "main" in tags else "article" if "article" in tags else ""
-            self.blocks.append((tuple(style for _, style, _ in self.open if style), region, text))
+            region = "main" if self.places["main"] else "article" if self.places["article"] else ""
+            self.blocks.append((self.open[-1][1], region, text))
 
     def _close_to(self, position: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.open[position:]):
+        if any(self.open[at][0] in BLOCKS for at in range(position, len(self.open))):
             self._end_block()
-        del self.open[position:]
+        while len(self.open) > position:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            if tag in _SCOPES:
+                self.scopes.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        closed = _CLOSED_BY.get(tag, frozenset())
         if tag in BLOCKS:
             self._end_block()
-            closed = _CLOSED_BY.get(tag, frozenset()) | {"p"}
+            closed = closed | {"p"}
         else:
-            closed = _CLOSED_BY.get(tag, frozenset())
             self.parts.append(" " if tag in ("br", "td", "th", "img") else "")
-        for position in range(len(self.open) - 1, -1, -1):
-            if self.open[position][0] in closed:
-                self._close_to(position)
-                break
-            if self.open[position][0] in _SCOPES:
-                break
+        last = max((self.places[other][-1] for other in closed if self.places[other]), default=0)
+        if last and last >= self.scopes[-1]:
+            self._close_to(last)
         if tag in VOID:
             return
         attributes = dict(attrs)
-        frame = bool(self.open and self.open[-1][2]) or _is_frame(tag, attributes, any(item[0] == "article" for item in self.open))
-        names = re.sub(r"\d+", "", ".".join(sorted((attributes.get("class") or "").split())))
-        self.open.append((tag, f"{tag}.{names}" if tag in BLOCKS else "", frame))
+        _, node, frame = self.open[-1]
+        frame = frame or _is_frame(tag, attributes, bool(self.places["article"]))
+        if tag in BLOCKS:
+            names = re.sub(r"\d+", "", ".".join(sorted((attributes.get("class") or "").split())))
+            style = node, f"{tag}.{names}"
+            node = self.numbers.setdefault(style, len(self.nodes))
+            if node == len(self.nodes):
+                self.nodes.append(style)
+        self.places[tag].append(len(self.open))
+        if tag in _SCOPES:
+            self.scopes.append(len(self.open))
+        self.open.append((tag, node, frame))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for position in range(len(self.open) - 1, -1, -1):
-            if self.open[position][0] == tag:
-                self._close_to(position)
-                break
+        if self.places[tag]:
+            self._close_to(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1][2]:
             self.parts.append(data)
 
 
-def article_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of the blocks outside the page frame.  If some of them are in
-    a main or else an article element, only those count."""
-    blocks = PageBlocks(html).blocks if html else []
-    regions = {region for _, region, _ in blocks}
-    wanted = "main" if "main" in regions else "article" if "article" in regions else ""
-    return [(path, text) for path, region, text in blocks if region == wanted]
+def _hash(*parts: object) -> int:
+    return xxh64_intdigest("\0".join(map(str, parts)).encode("utf-8", "replace")) - (1 << 63)
 
 
-def _branches(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, tuple[str, str]]:
-    """Node of the style tree -> (the nodes right below, its text)."""
-    below: dict[str, list[str]] = {}
-    texts: dict[str, list[str]] = {}
-    for path, text in blocks:
-        for depth in range(1, len(path) + 1):
-            node = ">".join(path[:depth])
-            below.setdefault(node, []).append(path[depth] if depth < len(path) else "")
-            texts.setdefault(node, []).append(text)
-    return {node: ("|".join(below[node]), "\n".join(texts[node])) for node in below}
+@dataclass
+class Branch:
+    """A node of a page's tree: the hash of its path, the hash of the styles and
+    numbers of what is right below, the hash of all its text, and its blocks."""
 
+    above: int
+    path: int
+    look: int = 0
+    content: int = 0
+    blocks: int = 0
 
-def _hash(text: str) -> int:
-    return xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+def article_tree(html: str | None) -> tuple[list[Branch], list[tuple[int, str]]]:
+    """The branches of a page outside its frame, and its blocks as (branch, text).  If
+    some blocks are in a main or else an article element, only those count."""
+    if not html:
+        return [], []
+    page = PageBlocks(html)
+    regions = {region for _, region, _ in page.blocks}
+    wanted = "main" if "main" in regions else "article" if "article" in regions else ""
+    blocks = [(node, text) for node, region, text in page.blocks if region == wanted]
+    branches: list[Branch] = []
+    for above, style in page.nodes:
+        branches.append(Branch(above, _hash(branches[above].path if branches else "", style)))
+    looks, contents = defaultdict(list), defaultdict(list)
+    for node, text in blocks:
+        looks[node].append("")
+        contents[node].append(text)
+        branches[node].blocks += 1
+    for node in range(len(branches) - 1, -1, -1):
+        branch = branches[node]
+        if branch.blocks:
+            branch.look, branch.content = _hash(*looks.pop(node)), _hash(*contents.pop(node))
+            if node:
+                branches[branch.above].blocks += branch.blocks
+                looks[branch.above] += page.nodes[node][1], branch.blocks
+                contents[branch.above].append(branch.content)
+    return branches, blocks
 
 
 def frame_branches(pages: DataFrame) -> DataFrame:
@@ -158,44 +192,46 @@ def frame_branches(pages: DataFrame) -> DataFrame:
     host, with the hash of each text that is repeated there.
 
     The importance of a node is the entropy of its presentation and content over
-    the pages that have it: 0 if all are equal, 1 if no two are.  Pages with the same
-    article count once, whatever is around it.  Nodes that hold the whole article of
-    a page, and nodes on few pages, are never judged."""
+    the pages that have it, and over one more page on which it is new: near 0 if all of
+    many pages are equal, 1 if no two are.  So few pages are never enough to tell a
+    frame.  Pages with the same article count once, whatever is around it.  Nodes that
+    hold the whole article of a page are never judged."""
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                blocks = article_blocks(html)
-                whole = "\n".join(text for _, text in blocks)
-                rows += [(host, node, _hash(whole), _hash(look), _hash(text))
-                         for node, (look, text) in _branches(blocks).items() if text != whole]
+                branches, blocks = article_tree(html)
+                rows += [(host, branch.path, branches[0].content, branch.look, branch.content)
+                         for branch in branches if 0 < branch.blocks < len(blocks)]
             yield pd.DataFrame(rows, columns=["host", "node", "page", "look", "content"])
 
     seen = reliable_checkpoint(
-        pages.where("html is not null").mapInPandas(nodes, "host string, node string, page long, look long, content long")
+        pages.where("html is not null").mapInPandas(nodes, "host string, node long, page long, look long, content long")
         .groupBy("host", "node", "page").agg(F.min(F.struct("look", "content")).alias("first"))
         .select("host", "node", "first.*"))
 
     def entropy(kind: str) -> DataFrame:
         counts = seen.groupBy("host", "node", kind).agg(F.count("*").alias("n"))
+        pages = F.sum("n") + 1
         return counts.groupBy("host", "node").agg(
-            F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(kind))
+            pages.alias("pages"), (F.log(pages) - F.sum(F.col("n") * F.log("n")) / pages).alias(kind))
 
     importance = (_PRESENTATION * F.col("look") + (1 - _PRESENTATION) * F.col("content")) / F.log("pages")
     same = (entropy("content").join(entropy("look").drop("pages"), ["host", "node"])
-            .where((F.col("pages") >= _LEAST_PAGES) & (importance < _LEAST_IMPORTANCE)).select("host", "node"))
+            .where(importance < _LEAST_IMPORTANCE).select("host", "node"))
     repeated = seen.groupBy("host", "node", "content").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     return repeated.join(same, ["host", "node"])
 
 
-def page_text(html: str | None, removed: Collection[tuple[str, int]] = ()) -> str:
+def page_text(html: str | None, removed: Collection[tuple[int, int]] = ()) -> str:
     """The main text of a page, a line for each block, without the branches whose
-    node and hash of their text are in ``removed``."""
-    blocks = article_blocks(html)
-    gone = {node for node, (_, text) in _branches(blocks).items() if (node, _hash(text)) in removed} if removed else ()
-    return "\n".join(text for path, text in blocks
-                     if not gone or not any(">".join(path[:depth]) in gone for depth in range(1, len(path) + 1)))
+    path and content are in ``removed``."""
+    branches, blocks = article_tree(html)
+    gone: list[bool] = []
+    for branch in branches:
+        gone.append((branch.path, branch.content) in removed or branch.above >= 0 and gone[branch.above])
+    return "\n".join(text for node, text in blocks if not gone[node])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -209,17 +245,29 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^:/?#]+:)?//([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    frames = reliable_checkpoint(frame_branches(hosted).groupBy("host").agg(F.collect_list(F.struct("node", "content")).alias("removed")))
-    branches = frames.agg(F.sum(F.size("removed"))).first()[0] or 0
-    joined = hosted.join(F.broadcast(frames) if branches <= BROADCAST_ROWS else frames, "host", "left")
+    frames = reliable_checkpoint(frame_branches(hosted))
     kind = pages.schema["page_id"].dataType.simpleString()
+    known = None
+    if frames.count() <= BROADCAST_ROWS:
+        known = defaultdict(set)
+        for branch in frames.toLocalIterator():
+            known[branch["host"]].add((branch["node"], branch["content"]))
+        joined = hosted.withColumn("removed", F.lit(None).cast("array<struct<node: long, content: long>>"))
+    else:
+        joined = hosted.join(frames.groupBy("host").agg(F.collect_list(F.struct("node", "content")).alias("removed")), "host", "left")
+    shared = pages.sparkSession.sparkContext.broadcast(known)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [page_text(html, frozenset((branch["node"], branch["content"]) for branch in removed) if removed is not None else ())
-                     for html, removed in zip(batch["html"], batch["removed"])]
+            texts = []
+            for host, html, removed in zip(batch["host"], batch["html"], batch["removed"]):
+                if shared.value is not None:
+                    branches = shared.value.get(host, ())
+                else:
+                    branches = {(branch["node"], branch["content"]) for branch in removed} if removed is not None else ()
+                texts.append(page_text(html, branches))
             yield batch[["page_id", "url"]].assign(text=texts)
 
-    return (joined.select("page_id", "url", "html", "removed")
+    return (joined.select("page_id", "url", "host", "html", "removed")
             .mapInPandas(extract, f"page_id {kind}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
