@@ -188,3 +188,23 @@ def test_classifier_on_held_out_documents(spark, make_docs):
     assert right >= 291
     unlearned = quality_model.score_quality(docs, labels.where("quality = 1")).collect()
     assert all(row.quality is None and row.kept for row in unlearned)
+    assert quality_model.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_views_teach_the_surest_documents_of_every_source(spark):
+    # Made up: the more exclamation marks, the surer the text view is that a document is bad.
+    rows = [(n, "!" * (n % 50) + "a" * 50, "rare" if n < 4 else "frequent", "en") for n in range(400)]
+    rows += [rows[49], (None, "!" * 60, "rare", "en"), (400, None, None, None), (401, "", "rare", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(5)
+    weights = quality_model.text_features("a" * 9) - quality_model.text_features("!" * 9)
+    views = [quality_model.Classifier(weights * 20, 0.0), quality_model.Classifier(np.zeros(quality_model.METADATA_FEATURES), 0.0)]
+    seen = {99, 149}
+    got = quality_model.surest_documents(docs, views, [set(), seen], (2, 3))
+    want = defaultdict(list)
+    for number, text, source, lang in set(rows):
+        odds = float(views[0].log_odds(quality_model.text_features(text)))
+        if number is not None and number not in seen and abs(odds) > math.log(19):
+            want[int(quality_model.part_of_source([source])[0]), odds > 0].append((-abs(odds), number))
+    want = {number for (_, good), found in want.items() for _, number in sorted(found)[:3 if good else 2]}
+    assert set(got["view"]) == {1} and sorted(got["doc_id"]) == sorted(want)
+    assert quality_model.surest_documents(docs.limit(0), views, [set(), seen], (2, 3)).empty

@@ -7,14 +7,14 @@ surest about for the other one.  In the end their calibrated scores are combined
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from math import log1p
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 TEXT_FEATURES = 1024
 METADATA_FEATURES = 72
@@ -98,58 +98,108 @@ class QualityModel:
         return _probability(self.text.log_odds(text) + self.metadata.log_odds(metadata) - self.prior)
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, rounds: int = 5, sure: float = 0.95,
-             per_round: int = 200) -> QualityModel | None:
-    """Fit both views.  ``good`` is 1, 0 or NaN for documents without a label; a
-    fifth of the labelled ones is held out for calibration.  None if there are not
-    good and bad documents in both parts."""
-    labelled, unlabelled = np.flatnonzero(~np.isnan(good)), np.flatnonzero(np.isnan(good))
-    held_out, known = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    if any(len(np.unique(good[part])) < 2 for part in (held_out, known)):
-        return None
-    views = (text, metadata)
-    lessons = [(known, good[known]), (known, good[known])]
-    for turn in range(rounds + 1):
-        learned = [calibrate(fit(view[rows], marks), view[held_out], good[held_out]) for view, (rows, marks) in zip(views, lessons)]
-        if turn == rounds or not len(unlabelled):
-            break
-        for teacher, (view, classifier) in enumerate(zip(views, learned)):
-            chance = _probability(classifier.log_odds(view[unlabelled]))
-            order = np.argsort(chance)
-            # Bad and good ones in the proportion of the labels.
-            bad = order[:max(1, round(per_round * (1 - good[known].mean())))]
-            fine = order[::-1][:max(1, round(per_round * good[known].mean()))]
-            picked = np.concatenate([bad[chance[bad] < 1 - sure], fine[chance[fine] > sure]])
-            rows, marks = lessons[1 - teacher]
-            fresh = ~np.isin(unlabelled[picked], rows)
-            lessons[1 - teacher] = (np.concatenate([rows, unlabelled[picked][fresh]]),
-                                    np.concatenate([marks, (chance[picked] > 0.5)[fresh].astype(float)]))
-    share = good[labelled].mean()
-    return QualityModel(*learned, float(np.log(share / (1 - share))))
+def _features(docs: pd.DataFrame) -> np.ndarray:
+    """A row of text and metadata features for each of ``docs``."""
+    rows = [np.concatenate([text_features(text), metadata_features(source, lang, text)])
+            for source, lang, text in zip(docs["source"], docs["lang"], docs["text"])]
+    return np.stack(rows) if rows else np.empty((0, TEXT_FEATURES + METADATA_FEATURES), np.float32)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, pool: int = 4000) -> QualityModel | None:
-    """Co-train on at most ``max_labelled`` labelled documents and a pool of
-    ``pool`` others, both drawn by a hash of their ids.  The limits keep the fit in
-    the driver small; scoring has none."""
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("good"))
-    draw = F.xxhash64("doc_id", F.lit(7))
-    ids = docs.select("doc_id").where("doc_id is not null")
-    labelled = known.join(ids.distinct(), "doc_id", "left_semi").orderBy(draw).limit(max_labelled)
-    others = ids.join(known, "doc_id", "left_anti").distinct().orderBy(draw).limit(pool).withColumn("good", F.lit(None).cast("double"))
+def _views(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return features[:, :TEXT_FEATURES], features[:, TEXT_FEATURES:]
+
+
+_LESSONS = "view int, good double, place int, doc_id long, odds double, features binary"
+
+
+def surest_documents(docs: DataFrame, classifiers: Sequence[Classifier], known: Sequence[Collection[int]], quota: tuple[int, int],
+                     sure: float = 0.95) -> pd.DataFrame:
+    """What each view can teach the other: of each source, the documents whose label
+    it is surest about.
+
+    ``quota`` says how many bad and good ones of each source, ``known`` the ids that
+    the learner of each view has seen.  All of ``docs`` are scored; a task passes on no
+    more than it may keep of each source, so that a source of any size is no burden."""
+    least = np.log(sure / (1 - sure))
+    seen = [np.fromiter(ids, np.int64, len(ids)) for ids in known]
+    order = {"by": ["odds", "doc_id", "features"], "ascending": [False, True, True]}
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["view", "doc_id"]).sort_values(**order)
+        rank = rows.groupby(["view", "good", "place"]).cumcount()
+        return rows[rank < np.where(rows["good"] == 1, quota[1], quota[0])]
+
+    def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "good": batch["good"], "features": [
-                np.concatenate([text_features(text), metadata_features(source, lang, text)]).tobytes()
-                for source, lang, text in zip(batch["source"], batch["lang"], batch["text"])]})
+            features = _features(batch)
+            for view, (part, classifier) in enumerate(zip(_views(features), classifiers)):
+                odds = classifier.log_odds(part)
+                rows = np.flatnonzero((abs(odds) > least) & ~np.isin(batch["doc_id"], seen[1 - view]))
+                fresh = pd.DataFrame({
+                    "view": 1 - view, "good": (odds[rows] > 0).astype(float), "place": part_of_source(batch["source"].iloc[rows]),
+                    "doc_id": batch["doc_id"].to_numpy()[rows], "odds": abs(odds[rows]).astype(float), "features": rows})
+                fresh = best(fresh)
+                fresh["features"] = [features[row].tobytes() for row in fresh["features"]]
+                kept = fresh if kept is None else best(pd.concat([kept, fresh]))
+        if kept is not None:
+            yield kept
+
+    found = docs.where("doc_id is not null").select("doc_id", "source", "lang", "text").mapInPandas(teach, _LESSONS)
+    rank = F.row_number().over(Window.partitionBy("view", "good", "place").orderBy(F.desc("odds"), "doc_id", "features"))
+    chosen = found.withColumn("rank", rank).where(F.col("rank") <= F.when(F.col("good") == 1, quota[1]).otherwise(quota[0]))
+    return chosen.drop("rank").toPandas().sort_values(["view", "doc_id", "features"]).drop_duplicates(["view", "doc_id"])
+
+
+def part_of_source(sources: pd.Series) -> np.ndarray:
+    """The place that each source has among the metadata features."""
+    return np.array([crc32((source or "").encode()) % _SOURCES for source in sources], np.int32)
+
+
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, rounds: int = 5, per_source: int = 8) -> QualityModel | None:
+    """Co-train on at most ``max_labelled`` labelled documents, drawn by a hash of their
+    ids, and on what the views teach each other about all documents.
+
+    In each round, a view labels up to ``per_source`` documents of each source for the
+    other one, bad and good ones in the proportion of the labels.  If such a document
+    has a label already, that one counts.  A fifth of the labelled documents is held
+    out for calibration.  None if there are not good and bad ones in both parts."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("good"))
+    labelled = (known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+                .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(max_labelled))
 
-    rows = (docs.select("doc_id", "source", "lang", "text").join(F.broadcast(labelled.union(others)), "doc_id")
-            .mapInPandas(features, "doc_id long, good double, features binary").toPandas().sort_values(["doc_id", "features"]))
-    if rows.empty:
+    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["doc_id", "good"]].assign(features=[row.tobytes() for row in _features(batch)])
+
+    rows = (docs.select("doc_id", "source", "lang", "text").join(F.broadcast(labelled), "doc_id")
+            .mapInPandas(described, "doc_id long, good double, features binary").toPandas()
+            .sort_values(["doc_id", "features"]).drop_duplicates("doc_id"))
+    part = np.arange(len(rows)) % 5 == 0
+    held_out, taught = rows[part], rows[~part]
+    if any(part["good"].nunique() < 2 for part in (held_out, taught)):
         return None
-    matrix = np.stack([np.frombuffer(row, np.float32) for row in rows["features"]])
-    return co_train(matrix[:, :TEXT_FEATURES], matrix[:, TEXT_FEATURES:], rows["good"].to_numpy(dtype=float))
+
+    def matrix(part: pd.DataFrame) -> np.ndarray:
+        return np.stack([np.frombuffer(row, np.float32) for row in part["features"]])
+
+    share = float(rows["good"].mean())
+    quota = tuple(max(1, round(per_source * part)) for part in (1 - share, share))
+    checks, lessons = _views(matrix(held_out)), [taught, taught]
+    for turn in range(rounds + 1):
+        learned = [calibrate(fit(_views(matrix(lesson))[view], lesson["good"].to_numpy()), checks[view], held_out["good"].to_numpy())
+                   for view, lesson in enumerate(lessons)]
+        if turn == rounds:
+            break
+        fresh = surest_documents(docs, learned, [{*rows["doc_id"], *lesson["doc_id"]} for lesson in lessons], quota)
+        if fresh.empty:
+            break
+        ids = docs.sparkSession.createDataFrame([(int(number),) for number in fresh["doc_id"].unique()], "doc_id long")
+        labels_of = {row["doc_id"]: row["good"] for row in known.join(F.broadcast(ids), "doc_id", "left_semi").collect()}
+        fresh["good"] = [labels_of.get(number, good) for number, good in zip(fresh["doc_id"], fresh["good"])]
+        lessons = [pd.concat([lesson, fresh.loc[fresh["view"] == view, ["doc_id", "good", "features"]]])
+                   for view, lesson in enumerate(lessons)]
+    return QualityModel(*learned, float(np.log(share / (1 - share))))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, **limits: int) -> DataFrame:
@@ -159,7 +209,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, **limi
 
     Null and empty texts, sources and languages are scored like any other value;
     repeated rows and null ids keep their rows.  Without labels of both kinds there
-    is nothing to learn: quality is null and everything is kept.
+    is nothing to learn: quality is null and everything is kept.  An empty table gives
+    an empty one.
     """
     model = train(docs, labels, **limits)
     if model is None:
@@ -167,9 +218,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, **limi
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = [model.score(text_features(text), metadata_features(source, lang, text))
-                      for source, lang, text in zip(batch["source"], batch["lang"], batch["text"])]
-            yield batch[["doc_id"]].assign(quality=np.array(scores, dtype=float))
+            yield batch[["doc_id"]].assign(quality=model.score(*_views(_features(batch))).astype(float))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "source", "lang", "text").mapInPandas(score, f"doc_id {kind}, quality double")
