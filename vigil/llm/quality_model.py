@@ -61,7 +61,8 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 def fit(features: np.ndarray, good: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> Classifier:
     """Logistic regression by gradient steps with momentum."""
     mean, scale = features.mean(0), features.std(0) + 0.01
-    x = (features - mean) / scale
+    # In the precision of the weights, or each product would convert all rows again.
+    x = ((features - mean) / scale).astype(np.float64)
     # No step is longer than the curvature of the loss allows.
     vector = np.ones(x.shape[1])
     for _ in range(20):
