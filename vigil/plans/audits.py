@@ -7,7 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.ordered import sum_in_order
 from vigil.plans.facts import MONEY, stock_facts
+from vigil.sources.tables import read_table
 
 # A region alerts when its total moves by this share of the day before.
 MOVED_SHARE = Decimal("0.05")
@@ -50,3 +52,50 @@ def corrected_region_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                           _moved(F.col("sent_total"), F.col("sent_before")).alias("sent_alert"),
                           _moved(F.col("final_total"), F.col("final_before")).alias("final_alert"))
             .where("sent_alert <> final_alert"))
+
+
+def _latest_days(facts: DataFrame, until: Column) -> DataFrame:
+    """(date, since, before, day): from ``since`` on and before ``before``, ``day`` was the
+    latest one loaded.  There is a row for each date that this time touches, up to
+    ``until``, so that moments find theirs by an equal date.
+
+    A day counts from its first load, so only one row per day has to be put in order."""
+    first = facts.where("day is not null and loaded_at is not null").groupBy("day").agg(F.min("loaded_at").alias("since"))
+    steps = first.withColumn("latest", F.max("day").over(Window.orderBy("since"))).where("day = latest")
+    steps = steps.withColumn("before", F.lead("since").over(Window.orderBy("since")))
+    last = F.greatest(F.to_date("since"), F.coalesce(F.to_date("before"), until))
+    return steps.select(F.explode(F.sequence(F.to_date("since"), last)).alias("date"), "since", "before", "day")
+
+
+def restated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each comparison mail, the stock total of the latest day as known when it was
+    sent, and as known now.
+
+    A version of a fact adds its amount to its day when it is loaded and takes it away
+    when the next version comes.  The total known at a moment is the sum of these steps
+    up to then, found for all mails by one pass in order of time."""
+    facts = stock_facts(spark, data_dir).select("fact_id", "loaded_at", "day", "amount").where("loaded_at is not null")
+    compared = read_table(spark, data_dir, "report_defs").where("builder_name = 'two_date_diff'").select(F.col("id").alias("report_id"))
+    sends = (read_table(spark, data_dir, "delivery_log")
+             .where(F.coalesce(F.lower(F.trim("trigger")) != "test", F.lit(True)) & F.col("dt").isNotNull())
+             .join(compared, "report_id", "left_semi").dropDuplicates(["id"])
+             .select(F.col("id").alias("delivery_id"), "report_id", "dt"))
+    until = F.lit(sends.agg(F.max(F.to_date("dt"))).first()[0]).cast("date")
+    days = _latest_days(facts, until)
+    sends = (sends.join(days, F.to_date("dt") == days["date"])
+             .where((F.col("dt") >= F.col("since")) & (F.col("before").isNull() | (F.col("dt") < F.col("before"))))
+             .select("delivery_id", "report_id", "dt", "day"))
+
+    versions = facts.dropDuplicates(["fact_id", "loaded_at"]).withColumn(
+        "replaced_at", F.lead("loaded_at").over(Window.partitionBy("fact_id").orderBy("loaded_at")))
+    amount = F.coalesce("amount", F.lit(0)).cast(MONEY)
+    steps = (versions.select("day", F.explode(F.array(F.struct(F.col("loaded_at").alias("at"), amount.alias("amount")),
+                                                      F.struct(F.col("replaced_at").alias("at"), (-amount).alias("amount")))).alias("step"))
+             .select("day", "step.*").where("day is not null and at is not null")
+             .groupBy("day", "at").agg(F.sum("amount").cast(MONEY).alias("amount")))
+    final = steps.groupBy("day").agg(F.sum("amount").cast(MONEY).alias("final_total"))
+    moments = sends.select("day", F.col("dt").alias("at")).distinct().withColumn("asked", F.lit(1))
+    known = sum_in_order(steps.withColumn("asked", F.lit(0)).unionByName(moments, allowMissingColumns=True),
+                         ["day"], [F.col("at"), F.col("asked")], "amount", "sent_total").where("asked = 1")
+    return (sends.join(known.select("day", F.col("at").alias("dt"), "sent_total"), ["day", "dt"]).join(final, "day")
+            .select("delivery_id", "report_id", "day", F.col("sent_total").cast(MONEY).alias("sent_total"), "final_total"))
