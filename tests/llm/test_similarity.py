@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -131,6 +132,16 @@ def test_word_links_lose_none(spark, monkeypatch, crowd):
     assert groups(range(len(lines)), links) == groups(range(len(lines)), want)
 
 
+def test_each_key_of_a_line_is_passed_on_once_in_a_few_bytes():
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(40)]
+    # Every run of words is in many lines, as in a large corpus.
+    lines = [" ".join(draw.choices(words, k=40)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(3000), pa.int64()), "line": lines})
+    dealt = list(line_dedup._dealt(1, 21, True)(iter([batch])))
+    assert sum(len(offers) for part in dealt for offers in part.column("offers").to_pylist()) == 3000 * (3 * 3 + 1) * 22
+
+
 def test_lines_with_a_replaced_word_go(make_docs):
     words = "every morning the harbour office prints a list of all ships that are due".split()
     changed = [" ".join([*words[:at], "something", *words[at + 1:]]) for at in range(len(words))]

@@ -1,33 +1,32 @@
 """Removing repeated lines, also those that differ in a few characters or words.
 
 Two lines within k edits of each other, cut into k + 1 segments, share at least
-one whole segment at nearly the same place.  Every line therefore offers a few
-hashed substrings, and only lines that offer an equal one are compared.
-
-For changed words the allowance grows with the line, and substrings would become
-too many.  A changed word touches three runs of three words at most, so with the
-runs of each line in one fixed order, two lines within k words of each other share
-one of their first 3k + 1.
+one whole segment at nearly the same place.  For changed words the allowance grows
+with the line, and segments would become too many.  A changed word touches three
+runs of three words at most, so with the runs of each line in one fixed order, two
+lines within k words of each other share one of their first 3k + 1.
+
+Every line therefore offers a few hashed keys, and only lines that offer an equal
+one are compared: first by 64 marks that say how much differs at least, then word by
+word or character by character.  The text is read once for the keys, and each key
+takes 22 bytes, however many lines share it.
 """
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from vigil.llm.components import connected_components
-from vigil.llm.hash_sets import hash_set, in_set
-from vigil.llm.words import Words, WordSplitter, blocks, joined
+from vigil.llm.words import Words, WordSplitter, blocks, joined, mixed
 from vigil.session import reliable_checkpoint
 
-# Lines that may offer the same substring before it is made longer, and lines in a
-# block where larger groups are compared block by block.
+# Lines with a common key from which on they are compared one with all others,
+# instead of many pairs at a time.
 CROWD = 512
 
 # Words in a run, and words of a line for each that may differ besides the first.
@@ -37,49 +36,39 @@ _WORDS_PER_CHANGE = 20
 # Rows of a few numbers each that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
+# Keys are dealt into so many buckets, each of which is worked on as a whole.
+_BUCKETS = 1024
+
+# Offers that a task puts together before it deals them into buckets.
+_OFFERS_AT_ONCE = 1 << 20
+
+# The size of a line is the number of its words or characters, up to 65,535.
+_OFFER = np.dtype([("key", "<u4"), ("size", "<u2"), ("id", "<i8"), ("marks", "<u8")])
+
 
 def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether ``edits`` insertions, deletions and replacements turn a into b,
     both being texts or lists of words.
 
-    Bit n of a state stands for a prefix of a whose length is n - edits away from
-    the number of characters of b read so far: only this band can matter."""
-    if abs(len(a) - len(b)) > edits:
-        return False
-    same = len(os.path.commonprefix((a, b)))
-    a, b = a[same:], b[same:]
-    same = len(os.path.commonprefix((a[::-1], b[::-1])))
-    a, b = a[:len(a) - same], b[:len(b) - same]
-    places: dict[str, int] = {}
-    for at, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << at + edits
-    band = (1 << 2 * edits + 1) - 1
-    states = [band & ((1 << errors + 1) - 1) << edits for errors in range(edits + 1)]
-    for at, character in enumerate(b):
-        equal = places.get(character, 0) >> at & band
-        before, after = 0, 0
-        for errors, state in enumerate(states):
-            after = (state & equal | before | before >> 1 | after << 1) & band
-            before, states[errors] = state, after
-        if not after:
-            return False
-    return bool(states[edits] >> len(a) - len(b) + edits & 1)
-
-
-def _offers(line: Column, edits: int, salt: Column) -> Column:
-    """Array of (key, start, length): the substrings by which a line can be found
-    by lines of the same length and longer ones, and can find shorter ones."""
-    parts, offers = edits + 1, []
-    for shorter in range(edits + 1):
-        size = F.length(line) - shorter
-        for part in range(parts):
-            width = F.floor((size + part) / parts).cast("int")
-            # The last segments take the characters that are left over.
-            start = F.floor(size / parts).cast("int") * part + F.greatest(size % parts + part - parts, F.lit(0)) + 1
-            for shift in range(max(-part, shorter - (edits - part)), min(part, shorter + (edits - part)) + 1):
-                key = F.xxhash64(salt, size, F.lit(part), F.substring(line, start + shift, width))
-                offers.append(F.struct(key.alias("key"), (start + shift).alias("start"), width.alias("length")))
-    return F.array(*offers)
+    For each number of edits and each shift of b against a, only the furthest place
+    in a that can be reached matters, so equal parts are passed over once."""
+    if len(a) > len(b):
+        a, b = b, a
+    size, gap = len(a), len(b) - len(a)
+    reached: dict[int, int] = {}
+    for used in range(edits + 1):
+        left, now = edits - used, {}
+        for shift in range(max(-used, gap - left), min(used, gap + left) + 1):
+            at = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -1), reached.get(shift + 1, -2) + 1) if used else 0
+            end = min(size, len(b) - shift)
+            at = min(at, end)
+            while at < end and a[at] == b[at + shift]:
+                at += 1
+            if shift == gap and at == size:
+                return True
+            now[shift] = at
+        reached = now
+    return False
 
 
 def _only(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -89,196 +78,252 @@ def _only(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, column, "left_semi")
 
 
-def _shared(offers: DataFrame) -> DataFrame:
-    """Keys that more than one line offers."""
-    return reliable_checkpoint(offers.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                               .where("low <> high").select("key"))
+def changed_words(words: int) -> int:
+    """How many words may differ in a line of so many: one, and another for every
+    _WORDS_PER_CHANGE.  In shorter lines than two runs, one word is too much."""
+    return 1 + words // _WORDS_PER_CHANGE if words >= 2 * _RUN else 0
+
+
+def _marks(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each of ``rows`` lines, 64 bits that say whether the ``values`` that turn a
+    bit are odd in number.  ``row`` is the line of each value, in order."""
+    marks = np.zeros(rows, np.uint64)
+    if len(row):
+        starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        marks[row[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (values & np.uint64(63)), starts)
+    return marks
+
+
+def _offers(row: np.ndarray, key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key and what is dealt into it."""
+    offers = np.empty(len(row), _OFFER)
+    offers["key"], offers["size"] = key >> np.uint64(32), np.minimum(sizes, 65535)[row]
+    offers["id"], offers["marks"] = ids[row], marks[row]
+    return (key & np.uint64(_BUCKETS - 1)).astype(np.int16), offers
+
+
+def _word_offers(words: Words, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offers of word runs, by which lines with a few other words are found."""
+    whole = words.row[:1 - _RUN] == words.row[_RUN - 1:]
+    whole &= sizes[words.row[:1 - _RUN]] >= 2 * _RUN
+    run = words.hash[:1 - _RUN]
+    for n in range(1, _RUN):
+        run = joined(run, words.hash[n:len(words.hash) + n + 1 - _RUN])
+    # A block has less than 2 ** 24 lines; the other 40 bits put runs in order.
+    runs = np.sort(words.row[:1 - _RUN][whole].astype(np.uint64) << np.uint64(40) | run[whole] >> np.uint64(24))
+    runs = runs[np.append(True, runs[1:] != runs[:-1])[:len(runs)]]
+    row = (runs >> np.uint64(40)).astype(np.int64)
+    counts = np.bincount(row, minlength=len(sizes))
+    place = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+    wanted = place <= (_RUN * (1 + sizes // _WORDS_PER_CHANGE))[row]
+    key = mixed(runs[wanted] & np.uint64((1 << 40) - 1))
+    return _offers(row[wanted], key, ids, sizes, _marks(words.hash, words.row, len(sizes)))
+
+
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all ``lines`` as numbers, and where each line starts and the
+    last one ends."""
+    _, ends, data = lines.cast(pa.large_string()).buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(lines) + 1]
+    text = np.frombuffer(data or b"", np.uint8)[:ends[-1]]
+    first = text & 0xC0 != 0x80
+    starts = np.flatnonzero(first)
+    width, codes = np.diff(starts, append=len(text)), text[starts].astype(np.uint64)
+    for n in range(1, 4):
+        more = np.flatnonzero(width > n)
+        codes[more] |= text[starts[more] + n].astype(np.uint64) << np.uint64(8 * n)
+    return codes, np.append(0, np.cumsum(first))[ends]
+
+
+def _segment_offers(lines: pa.Array, ids: np.ndarray, edits: int, splitter: WordSplitter) -> tuple[np.ndarray, np.ndarray]:
+    """Offers of segments, by which lines with a few other characters are found: by
+    lines of the same length and longer ones, and can find shorter ones."""
+    codes, edges = _characters(lines)
+    codes = mixed(codes + np.uint64(1))
+    low, sizes = edges[:-1], np.diff(edges)
+    powers, inverse = splitter.powers_up_to(len(codes) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:len(codes)], dtype=np.uint64))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    whole = row[:-2] == row[2:]
+    marks = _marks(joined(joined(codes[:-2], codes[1:-1]), codes[2:])[whole], row[:-2][whole], len(sizes))
+    parts, keys = edits + 1, []
+    for shorter in range(edits + 1):
+        size = np.maximum(sizes - shorter, 0)
+        for part in range(parts):
+            # The last segments take the characters that are left over.
+            start = size // parts * part + np.maximum(size % parts + part - parts, 0)
+            for shift in range(max(-part, shorter - (edits - part)), min(part, shorter + (edits - part)) + 1):
+                begin = low + np.clip(start + shift, 0, sizes)
+                end = np.minimum(begin + (size + part) // parts, edges[1:])
+                segment = (sums[end] - sums[begin]) * inverse[begin]
+                keys.append(joined(mixed(segment), (size * parts + part).astype(np.uint64)))
+    return _offers(np.tile(np.arange(len(sizes)), len(keys)), np.concatenate(keys), ids, sizes, marks)
+
+
+def _dealt(edits: int, most_words: float, by_words: bool):
+    """Reads lines (id, line) and deals their offers into buckets."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, found = WordSplitter(), {False: [], True: []}
+
+        def put_out(edited: bool) -> pa.RecordBatch:
+            bucket, offers = (np.concatenate(part) for part in zip(*found[edited]))
+            found[edited].clear()
+            data = offers[np.argsort(bucket, kind="stable")].tobytes()
+            counts = np.bincount(bucket, minlength=_BUCKETS)
+            ends = (np.append(0, np.cumsum(counts)) * _OFFER.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), _BUCKETS, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            rows = pa.RecordBatch.from_pydict(
+                {"edited": pa.array(np.full(_BUCKETS, edited)), "bucket": pa.array(np.arange(_BUCKETS, dtype=np.int32)), "offers": packed})
+            return rows.filter(pa.array(counts > 0))
+
+        for block in (block for batch in batches for block in blocks(batch, "line")):
+            words, ids = splitter.split(block.column("line")), block.column("id").to_numpy()
+            sizes = np.bincount(words.row, minlength=block.num_rows)
+            if by_words and len(words.row) >= _RUN:
+                found[False].append(_word_offers(words, sizes, ids))
+            few = np.flatnonzero(sizes <= most_words)
+            if len(few):
+                found[True].append(_segment_offers(block.column("line").take(pa.array(few)), ids[few], edits, splitter))
+            for edited, parts in found.items():
+                if sum(len(part[0]) for part in parts) >= _OFFERS_AT_ONCE:
+                    yield put_out(edited)
+        for edited, parts in found.items():
+            if parts:
+                yield put_out(edited)
+
+    return deal
+
+
+def _differ_little(one: np.ndarray, others: np.ndarray, edits: int | None) -> np.ndarray:
+    """Whether the marks of ``one`` and ``others``, none of them shorter, allow that
+    they are within ``edits`` edits, or with None within a few words.
+
+    A changed word takes one mark away and sets another at most, a changed character
+    does so for the three runs of three characters that it is in."""
+    allowed = 1 + one["size"].astype(np.int64) // _WORDS_PER_CHANGE if edits is None else edits
+    turned = np.bitwise_count(one["marks"] ^ others["marks"])
+    return (turned <= allowed * (2 if edits is None else 6)) & (others["size"].astype(np.int64) - one["size"] <= allowed)
+
+
+def _connected(offers: np.ndarray, edits: int | None) -> np.ndarray:
+    """A number for each of ``offers`` (in the order of key and size), equal for those
+    with the same key that may be alike, directly or over others."""
+    group = np.arange(len(offers))
+    starts = np.flatnonzero(np.append(True, offers["key"][1:] != offers["key"][:-1]))
+    counts = np.diff(starts, append=len(offers))
+    for start, count in zip(starts[counts > CROWD].tolist(), counts[counts > CROWD].tolist()):
+        left = np.arange(start, start + count)
+        while len(left):
+            first, left, reached = left[0], left[1:], [left[0]]
+            while reached and len(left):
+                one, split = offers[reached[-1]], np.searchsorted(left, reached.pop())
+                # The allowance is that of the shorter line.
+                near = np.append(_differ_little(offers[left[:split]], one, edits), _differ_little(one, offers[left[split:]], edits))
+                group[left[near]] = first
+                reached += left[near].tolist()
+                left = left[~near]
+    low, pairs = np.flatnonzero(np.repeat(counts <= CROWD, counts)), []
+    for step in range(1, CROWD):
+        low = low[low < len(offers) - step]
+        low = low[offers["key"][low] == offers["key"][low + step]]
+        if not len(low):
+            break
+        near = low[_differ_little(offers[low], offers[low + step], edits)]
+        pairs.append((near, near + step))
+    if pairs:
+        a, b = (np.concatenate(part) for part in zip(*pairs))
+        while (group[a] != group[b]).any():
+            least = np.minimum(group[a], group[b])
+            np.minimum.at(group, a, least)
+            np.minimum.at(group, b, least)
+    return group
+
+
+def _alike(edits: int):
+    """Of the offers in a bucket, (set, edited, id, size, marks) of lines that may be
+    alike.  Equal sets of lines have the same number, whatever their key."""
+    def find(bucket: pa.Table) -> pa.Table:
+        edited = bucket.column("edited")[0].as_py()
+        offers = np.frombuffer(b"".join(bucket.column("offers").to_pylist()), _OFFER)
+        # Most keys are offered once: they go before the rest is put in order.
+        keys = np.sort(offers["key"].astype(np.uint64) << np.uint64(32) | np.arange(len(offers), dtype=np.uint64))
+        same = keys[1:] >> np.uint64(32) == keys[:-1] >> np.uint64(32)
+        offers = offers[keys[np.append(same, False) | np.append(False, same)] & np.uint64((1 << 32) - 1)]
+        place = offers["key"].astype(np.uint64) << np.uint64(16) | offers["size"]
+        order = np.lexsort((offers["id"], place))
+        offers, place = offers[order], place[order]
+        new = np.ones(len(offers), bool)
+        new[1:] = (place[1:] != place[:-1]) | (offers["id"][1:] != offers["id"][:-1])
+        offers = offers[new]
+        group = _connected(offers, edits if edited else None) if len(offers) else np.zeros(0, np.int64)
+        size = np.bincount(group, minlength=1)
+        order = np.argsort(group, kind="stable")
+        order = order[size[group[order]] > 1]
+        offers, group = offers[order], group[order]
+        number = np.zeros(0, np.uint64)
+        if len(offers):
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            number = mixed(np.add.reduceat(mixed(offers["id"].astype(np.uint64)), starts) + np.uint64(edited))
+            number = np.repeat(number, np.diff(starts, append=len(offers)))
+        return pa.table({"set": number.view(np.int64), "edited": np.full(len(offers), edited), "id": offers["id"],
+                         "size": offers["size"].astype(np.int32), "marks": offers["marks"].astype(np.int64)})
+
+    return find
 
 
 def _verified(edits: int):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between lines that are alike, enough to connect all that are."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
-            for members in batch["members"]:
-                lines = sorted({(member["id"], member["line"]) for member in members})
-                group = list(range(len(lines)))
-                for i, (low, line) in enumerate(lines):
-                    for j in range(i + 1, len(lines)):
-                        # Lines that are connected already need no other link.
-                        if group[i] != group[j] and within_edits(line, lines[j][1], edits):
-                            links.append((low, lines[j][0]))
-                            old, new = group[j], group[i]
-                            group = [new if number == old else number for number in group]
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            links, sets = [], batch.column("members")
+            ends = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+            size, ids, marks, text = sets.flatten().flatten()
+            order = np.lexsort((size.to_numpy(), np.repeat(np.arange(len(sets)), np.diff(ends))))
+            about = np.empty(len(order), _OFFER)
+            about["size"], about["id"], about["marks"] = size, ids, marks.to_numpy().view(np.uint64)
+            about, texts = about[order], text.take(pa.array(order)).to_pylist()
+            for edited, start, end in zip(batch.column("edited").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
+                lines, known = texts[start:end], about[start:end]
+                if not edited:
+                    lines = [re.findall(r"[^ \t-\r]+", line) for line in lines]
+                group = np.arange(len(lines))
+                for i, line in enumerate(lines[:-1]):
+                    others = [1]
+                    if len(lines) > 2:
+                        others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+                        others = others[_differ_little(known[i], known[others], edits if edited else None)].tolist()
+                    for j in others:
+                        if group[i] != group[j] and within_edits(line, lines[j], edits if edited else changed_words(len(line))):
+                            links.append((known["id"][i], known["id"][j]))
+                            group[group == group[j]] = group[i]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
     return compare
 
 
-def _in_blocks(placed: DataFrame, number: Column, member: str) -> DataFrame:
-    """(members) of each key in ``placed`` (key, members, ...), members being the number
-    of rows with that key.  Of a key with more than CROWD lines, every two blocks of
-    lines make a row, so that no task gets all of them."""
-    parts = F.ceil(F.col("members") / CROWD).cast("int")
-    own = F.pmod(F.xxhash64(number), parts).cast("int")
-    return (placed.select("key", member, own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-            .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
-            .agg(F.collect_list(member).alias("members")).select("members"))
+def _links(lines: DataFrame, edits: int, most_words: float, by_words: bool) -> DataFrame:
+    """Links (a, b) between ``lines`` (id long, line string): by changed characters for
+    those of ``most_words`` words at most, and by changed words if asked for."""
+    dealt = lines.mapInArrow(_dealt(edits, most_words, by_words), "edited boolean, bucket int, offers binary")
+    alike = reliable_checkpoint(
+        dealt.groupBy("edited", "bucket").applyInArrow(_alike(edits), "set long, edited boolean, id long, size int, marks long")
+        .dropDuplicates(["set", "id"]))
+    texts = _only(lines, alike.select("id").distinct(), "id").dropDuplicates(["id"])
+    return (alike.join(texts, "id").groupBy("set", "edited").agg(F.collect_list(F.struct("size", "id", "marks", "line")).alias("members"))
+            .select("edited", "members").mapInArrow(_verified(edits), "a long, b long"))
 
 
 def line_links(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) that connect all lines (id long, line string) within ``edits``
-    edits of each other.
-
-    A substring that more than CROWD lines offer says little.  What is left of
-    those lines without it must be within as many edits, so the rest is split into
-    segments again, and again, until few lines agree."""
-    offers = lines.select("id", F.explode(_offers(F.col("line"), edits, F.lit(0).cast("long"))["key"]).alias("key"))
-    shared = _shared(offers)
-    texts = reliable_checkpoint(
-        _only(lines, _only(offers, shared, "key").select("id").distinct(), "id").dropDuplicates(["id"]))
-    found = None
-    rows = texts.select("id", "line", F.col("line").alias("rest"), F.lit(0).cast("long").alias("salt"))
-    while True:
-        placed = (rows.select("id", "line", "rest", F.explode(_offers(F.col("rest"), edits, F.col("salt"))).alias("offer"))
-                  .select("id", "line", "rest", "offer.*").dropDuplicates(["key", "id"]))
-        # Lines that agree in all but a few characters are compared as they are.  All
-        # lines of a key go the same way, whatever their own length.
-        done = F.max(F.length("rest")) <= 4 * edits
-        crowds = reliable_checkpoint(
-            placed.groupBy("key").agg(F.count("*").alias("members"), done.alias("done")).where("members > 1"))
-        crowded = (F.col("members") > CROWD) & ~F.col("done")
-        rest = F.concat(F.expr("substring(rest, 1, start - 1)"), F.expr("substring(rest, start + length)"))
-        small = _in_blocks(placed.join(crowds.where(~crowded), "key").withColumn("member", F.struct("id", "line")),
-                           F.col("id"), "member").mapInPandas(_verified(edits), "a long, b long")
-        found = small if found is None else found.union(small)
-        if crowds.where(crowded).isEmpty():
-            return found
-        rows = reliable_checkpoint(placed.join(crowds.where(crowded), "key")
-                                   .select("id", "line", rest.alias("rest"), F.col("key").alias("salt")))
-
-
-def changed_words(words: int) -> int:
-    """How many words may differ in a line of so many: one, and another for every
-    _WORDS_PER_CHANGE.  In shorter lines than two runs, one word is too much."""
-    return 1 + words // _WORDS_PER_CHANGE if words >= 2 * _RUN else 0
-
-
-def _verified_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        links = []
-        for members in batch["members"]:
-            lines = []
-            for number, line in {(member["id"], member["line"]) for member in members}:
-                words = re.findall(r"[^ \t-\r]+", line)
-                marks = 0
-                for word in set(words):
-                    marks ^= 1 << (hash(word) & 1023)
-                lines.append((len(words), number, marks, words))
-            lines.sort()
-            group = np.arange(len(lines))
-            sizes = np.array([line[0] for line in lines])
-            for i, (size, number, marks, words) in enumerate(lines):
-                changes = changed_words(size)
-                end = np.searchsorted(sizes, size + changes, "right")
-                for j in (np.flatnonzero(group[i + 1:end] != group[i]) + i + 1).tolist():
-                    # A changed word takes one mark away and sets another at most.
-                    if (group[i] != group[j] and (marks ^ lines[j][2]).bit_count() <= 2 * changes
-                            and within_edits(words, lines[j][3], changes)):
-                        links.append((number, lines[j][1]))
-                        group[group == group[j]] = group[i]
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def _word_offers(lines: DataFrame, chosen: np.ndarray | None = None) -> DataFrame:
-    """(key, id) of the word runs by which each of ``lines`` (id, line) can be found.
-    With ``chosen``, only of keys in that set, along with how many words the line has
-    and its marks: 256 bits, of which a changed word turns two at most."""
-    shared = lines.sparkSession.sparkContext.broadcast(chosen)
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, splitter = shared.value, WordSplitter()
-        for block in (block for batch in batches for block in blocks(batch, "line")):
-            words = splitter.split(block.column("line"))
-            sizes = np.bincount(words.row, minlength=block.num_rows)
-            whole = words.row[:1 - _RUN] == words.row[_RUN - 1:]
-            run = words.hash[:1 - _RUN]
-            for n in range(1, _RUN):
-                run = joined(run, words.hash[n:len(words.hash) + n + 1 - _RUN])
-            row, run = words.row[:1 - _RUN][whole], run[whole]
-            order = np.lexsort((run, row))
-            row, run = row[order], run[order]
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (run[1:] != run[:-1])
-            row, run = row[new], run[new]
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            wanted = (place <= _RUN * (1 + sizes[row] // _WORDS_PER_CHANGE)) & (sizes[row] >= 2 * _RUN)
-            if chosen is not None:
-                wanted &= in_set(run, chosen)
-            row, run = row[wanted], run[wanted]
-            columns = {"key": pa.array(run.view(np.int64)), "id": block.column("id").take(pa.array(row))}
-            if chosen is not None:
-                columns |= {"words": pa.array(sizes[row]), "marks": pa.array(_marks(words, sizes), pa.binary()).take(pa.array(row))}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return lines.mapInArrow(offer, "key long, id long" + ", words long, marks binary" * (chosen is not None))
-
-
-def _marks(words: Words, sizes: np.ndarray) -> list[bytes]:
-    """For each line, whether the words that turn a bit are odd in number."""
-    marks, filled = np.zeros((len(sizes), 4), np.uint64), np.flatnonzero(sizes)
-    if len(filled):
-        starts = np.searchsorted(words.row, filled)
-        bit, part = np.uint64(1) << (words.hash & np.uint64(63)), words.hash >> np.uint64(6) & np.uint64(3)
-        for n in range(4):
-            marks[filled, n] = np.bitwise_xor.reduceat(np.where(part == n, bit, np.uint64(0)), starts)
-    return [row.tobytes() for row in marks]
-
-
-def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of the lines with a common key, (ids) of those that may be within a few words of
-    each other, directly or over others."""
-    for batch in batches:
-        found = []
-        for members in batch["members"]:
-            members = sorted((member["id"], member["words"], member["marks"]) for member in members)
-            ids, words = (np.array([member[n] for member in members]) for n in (0, 1))
-            marks = np.frombuffer(b"".join(member[2] for member in members), np.uint64).reshape(-1, 4)
-            turned = sum(np.bitwise_count(column[:, None] ^ column).astype(np.int16) for column in marks.T)
-            changes = 1 + np.minimum(words[:, None], words) // _WORDS_PER_CHANGE
-            alike = (turned <= 2 * changes) & (abs(words[:, None] - words) <= changes)
-            group, last = np.arange(len(ids)), None
-            while last is None or (group != last).any():
-                last, group = group, np.where(alike, group, len(ids)).min(axis=1)
-            groups, sizes = np.unique(group, return_counts=True)
-            found += [ids[group == low].tolist() for low in groups[sizes > 1]]
-        yield pd.DataFrame({"ids": found})
+    edits of each other."""
+    return _links(lines, edits, float("inf"), False)
 
 
 def word_links(lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect all lines (id long, line string) that differ in no
-    more words than changed_words allows for the shorter one.
-
-    Only ids, numbers and marks of lines are brought together by their keys; the lines
-    themselves follow for those whose marks are nearly the same."""
-    # Each line sets one of 64 bits: when all are on, a key has some hundred lines.
-    lines_of = F.expr("bit_count(bit_or(shiftleft(1L, cast(id & 63 as int))))")
-    shared = (_word_offers(lines).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), lines_of.alias("lines"))
-              .where("low <> high").select(F.col("key").alias("hash"), (F.col("lines") >= CROWD / 8).alias("crowded")))
-    shared = reliable_checkpoint(shared)
-    crowds = shared.where("crowded").select(F.col("hash").alias("key"))
-    member = F.struct("id", "words", "marks").alias("member")
-    few = _word_offers(lines, hash_set(shared.where("not crowded")))
-    few = (few.join(F.broadcast(crowds) if crowds.count() <= BROADCAST_ROWS else crowds, "key", "left_anti").groupBy("key").agg(F.collect_set(member).alias("members")).where(F.size("members") > 1).select("members"))
-    groups = few.mapInPandas(_alike, "ids array<long>")
-    if not crowds.isEmpty():
-        many = _only(_word_offers(lines, hash_set(shared.where("crowded"))), crowds, "key").select("key", member).distinct()
-        many = reliable_checkpoint(many)
-        placed = many.join(many.groupBy("key").agg(F.count("*").alias("members")), "key")
-        groups = groups.union(_in_blocks(placed, F.col("member.id"), "member").mapInPandas(_alike, "ids array<long>"))
-    groups = reliable_checkpoint(groups.distinct().select(F.xxhash64("ids").alias("key"), F.explode("ids").alias("id")))
-    texts = _only(lines, groups.select("id").distinct(), "id").dropDuplicates(["id"])
-    return (groups.join(texts, "id").groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members"))
-            .select("members").mapInPandas(_verified_words, "a long, b long"))
+    more words than changed_words allows for the shorter one."""
+    return _links(lines, 0, -1, True)
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
@@ -304,8 +349,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) ->
     long = lines.where(F.length("line") >= min_chars).select(F.xxhash64("line").alias("id"), "line")
     # An edit changes two words at most, where it splits or joins them: lines that may
     # differ in twice as many words as edits are found by their words.
-    few_words = F.size(F.split("line", "[ \\t-\\r]+", -1)) <= _WORDS_PER_CHANGE * max(2 * edits - 1, 0) + edits + 2
-    roots = connected_components(line_links(long.where(few_words), edits).union(word_links(long)))
+    few_words = _WORDS_PER_CHANGE * (2 * edits - 1) + edits
+    roots = connected_components(_links(long, edits, few_words, True))
     first = (keyed.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("times"))
              .join(roots.withColumnRenamed("node", "id"), "id", "left"))
     repeated = first.where("times > 1 or root is not null").select(

@@ -89,19 +89,21 @@ class WordSplitter:
             low = start[at]
             after = max(at + 1, int(np.searchsorted(start, low + _BLOCK_BYTES)))
             high = end[after - 1]
-            self._reach(high - low)
-            terms = self.values[text[low:high]] * self.powers[:high - low]
+            powers, inverse = self.powers_up_to(high - low)
+            terms = self.values[text[low:high]] * powers[:high - low]
             places = start[at:after] - low
-            out[at:after] = np.add.reduceat(terms, places) * self.inverse[places]
+            out[at:after] = np.add.reduceat(terms, places) * inverse[places]
             at = after
         return mixed(out)
 
-    def _reach(self, length: int) -> None:
+    def powers_up_to(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """At least ``length`` powers of the polynomials' base, and their inverses."""
         if len(self.powers) < length:
             size = 1 << int(length - 1).bit_length()
             self.powers, self.inverse = (
                 np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        return self.powers, self.inverse
 
 
 def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
