@@ -84,6 +84,15 @@ def test_edit_check():
         a, b = ("".join(draw.choices("abc", k=draw.randint(0, 8))) for _ in range(2))
         for edits in range(4):
             assert line_dedup.within_edits(a, b, edits) == (distance(a, b) <= edits)
+    for _ in range(300):
+        a = draw.choices("abcdefgh", k=draw.randint(30, 70))
+        b = list(a)
+        for _ in range(draw.randint(0, 6)):
+            at = draw.randint(0, len(b))
+            b[at:at + draw.randint(0, 1)] = draw.choices("abx", k=draw.randint(0, 1))
+        apart = distance(a, b)
+        for edits in range(7):
+            assert line_dedup.within_edits(a, b, edits) == (apart <= edits)
 
 
 @pytest.mark.parametrize("edits, crowd", [(1, 512), (2, 512), (1, 4)])
