@@ -151,6 +151,26 @@ def test_each_key_of_a_line_is_passed_on_once_in_a_few_bytes():
     assert sum(len(offers) for part in dealt for offers in part.column("offers").to_pylist()) == 3000 * (3 * 3 + 1) * 22
 
 
+def test_lines_that_share_many_keys_are_compared_once():
+    words = [f"word{n}" for n in range(100)]
+    lines = [" ".join(words), *(" ".join([*words[:at], "other", *words[at + 1:]]) for at in range(0, 100, 2))]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(51), pa.int64()), "line": lines})
+    dealt = pa.Table.from_batches(line_dedup._dealt(1, 21, True)(iter([batch])))
+    alike = pa.concat_tables([line_dedup._alike(1)(dealt.slice(at, 1)) for at in range(len(dealt))])
+    members = set(zip(alike.column(0).to_pylist(), alike.column("id").to_pylist()))
+    assert {line for _, line in members} == set(range(51)) and len(members) < 2 * 51
+
+
+def test_lines_of_other_words_are_told_apart_without_a_walk():
+    class Line(list):
+        def __getitem__(self, at):
+            raise AssertionError("walked over")
+
+    words = [f"word{n}" for n in range(100)]
+    assert not line_dedup.within_edits(Line(words), Line([*words[:90], *"abcdefghij"]), 6)
+    assert line_dedup.within_edits(Line(words), Line([*words[:96], *"abcd"]), 6)
+
+
 def test_lines_with_a_replaced_word_go(make_docs):
     words = "every morning the harbour office prints a list of all ships that are due".split()
     changed = [" ".join([*words[:at], "something", *words[at + 1:]]) for at in range(len(words))]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,17 @@ def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether ``edits`` insertions, deletions and replacements turn a into b,
     both being texts or lists of words.
 
-    For each number of edits and each shift of b against a, only the furthest place
-    in a that can be reached matters, so equal parts are passed over once."""
+    Most pairs are settled by what differs place by place, or by what one has and the
+    other lacks, as an edit takes one member away and adds one at most.  For the rest,
+    for each number of edits and each shift of b against a, only the furthest place in
+    a that can be reached matters, so equal parts are passed over once."""
     if len(a) > len(b):
         a, b = b, a
     size, gap = len(a), len(b) - len(a)
+    if not gap and sum(map(ne, a, b)) <= edits:
+        return True
+    if gap > edits or len(set(b).difference(a)) > edits or len(set(a).difference(b)) > edits:
+        return False
     reached: dict[int, int] = {}
     for used in range(edits + 1):
         left, now = edits - used, {}
@@ -240,8 +247,9 @@ def _connected(offers: np.ndarray, edits: int | None) -> np.ndarray:
 
 
 def _alike(edits: int):
-    """Of the offers in a bucket, (set, edited, id, size, marks) of lines that may be
-    alike.  Equal sets of lines have the same number, whatever their key."""
+    """Of the offers in a bucket, (lead, edited, id, size, marks) of lines that may be
+    alike.  A set of lines goes by its smallest id: lines that are alike share most of
+    their keys, and sets with the same lead can be compared as one."""
     def find(bucket: pa.Table) -> pa.Table:
         edited = bucket.column("edited")[0].as_py()
         offers = np.frombuffer(b"".join(bucket.column("offers").to_pylist()), _OFFER)
@@ -260,12 +268,11 @@ def _alike(edits: int):
         order = np.argsort(group, kind="stable")
         order = order[size[group[order]] > 1]
         offers, group = offers[order], group[order]
-        number = np.zeros(0, np.uint64)
+        lead = np.zeros(0, np.int64)
         if len(offers):
             starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-            number = mixed(np.add.reduceat(mixed(offers["id"].astype(np.uint64)), starts) + np.uint64(edited))
-            number = np.repeat(number, np.diff(starts, append=len(offers)))
-        return pa.table({"set": number.view(np.int64), "edited": np.full(len(offers), edited), "id": offers["id"],
+            lead = np.repeat(np.minimum.reduceat(offers["id"], starts), np.diff(starts, append=len(offers)))
+        return pa.table({"lead": lead, "edited": np.full(len(offers), edited), "id": offers["id"],
                          "size": offers["size"].astype(np.int32), "marks": offers["marks"].astype(np.int64)})
 
     return find
@@ -307,10 +314,10 @@ def _links(lines: DataFrame, edits: int, most_words: float, by_words: bool) -> D
     those of ``most_words`` words at most, and by changed words if asked for."""
     dealt = lines.mapInArrow(_dealt(edits, most_words, by_words), "edited boolean, bucket int, offers binary")
     alike = reliable_checkpoint(
-        dealt.groupBy("edited", "bucket").applyInArrow(_alike(edits), "set long, edited boolean, id long, size int, marks long")
-        .dropDuplicates(["set", "id"]))
+        dealt.groupBy("edited", "bucket").applyInArrow(_alike(edits), "lead long, edited boolean, id long, size int, marks long")
+        .dropDuplicates(["lead", "edited", "id"]))
     texts = _only(lines, alike.select("id").distinct(), "id").dropDuplicates(["id"])
-    return (alike.join(texts, "id").groupBy("set", "edited").agg(F.collect_list(F.struct("size", "id", "marks", "line")).alias("members"))
+    return (alike.join(texts, "id").groupBy("lead", "edited").agg(F.collect_list(F.struct("size", "id", "marks", "line")).alias("members"))
             .select("edited", "members").mapInArrow(_verified(edits), "a long, b long"))
 
 
@@ -351,14 +358,16 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) ->
     # differ in twice as many words as edits are found by their words.
     few_words = _WORDS_PER_CHANGE * (2 * edits - 1) + edits
     roots = connected_components(_links(long, edits, few_words, True))
-    first = (keyed.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("times"))
-             .join(roots.withColumnRenamed("node", "id"), "id", "left"))
-    repeated = first.where("times > 1 or root is not null").select(
-        "id", "check", "first", F.struct(F.coalesce("root", "id"), F.when(F.col("root").isNull(), F.col("check")).otherwise(0)).alias("group"))
-    kept = repeated.groupBy("group").agg(F.min("first").alias("kept"))
-    repeated = reliable_checkpoint(repeated.join(kept, "group").select("id", "check", "kept"))
-    gone = (keyed.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated, ["id", "check"])
-            .where("place <> kept").groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line_no").alias("__gone"))
+    repeated = reliable_checkpoint(
+        keyed.groupBy("id").count().join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .where("count > 1 or root is not null").select("id", "root"))
+    # Lines that only share an id are told apart by their check.
+    group = F.struct(F.coalesce("root", "id"), F.when(F.col("root").isNull(), F.col("check")).otherwise(0)).alias("group")
+    found = reliable_checkpoint(
+        keyed.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated, "id").select(group, "place"))
+    kept = found.groupBy("group").agg(F.min("place").alias("kept"), F.count("*").alias("times")).where("times > 1")
+    gone = (found.join(kept, "group").where("place <> kept").groupBy("place.doc_id", "place.text_hash")
+            .agg(F.collect_set("place.line_no").alias("__gone"))
             .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__gone"))
     return _without_lines(docs, gone)
 
