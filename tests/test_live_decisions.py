@@ -2,9 +2,11 @@
 whole-batch tables by themselves."""
 
 import datetime as dt
+import pickle
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from vigil.plans.task_runs import active_tasks
 from vigil.session import join_path
 from vigil.sources.tables import read_table
 from vigil.streaming.batches import add_batch, read_batches
-from vigil.streaming.decisions import live_decisions, OUTBOX
+from vigil.streaming.decisions import _decide, live_decisions, OUTBOX
 from vigil.streaming.silences import missed_slots
 
 
@@ -89,6 +91,32 @@ def test_a_restarted_stream_decides_like_one_walk(spark, small_dir, scratch_dir)
     assert {row.check_id for row in outbox} == sent and len({(row.check_id, row.destination) for row in outbox}) == len(outbox)
 
 
+def test_checks_wait_in_a_few_bytes_each():
+    class State:
+        exists, watermark = False, 0
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+    state, start = State(), np.datetime64("2025-03-01T08:00:00", "us")
+    checks = pd.DataFrame({"check_id": np.arange(1000), "ts": start + np.arange(1000) * np.timedelta64(1, "s"), "day_slot": NO_SLOT,
+                           "result": "sent", "mute": 100, "settled": None})
+    assert not list(_decide((7,), iter([checks[500:], checks[:500]]), state))
+    assert len(pickle.dumps(state.get)) < 1000 * 26
+    # Two hours later, with one more check that still waits.
+    state.watermark = int((start + np.timedelta64(2, "h")).astype(np.int64)) // 1000
+    late = checks[:1].assign(check_id=1000, ts=start + np.timedelta64(3, "h"))
+    decided = pd.concat(_decide((7,), iter([late]), state))
+    assert decided["check_id"].tolist() == list(range(1000))
+    assert decided.loc[decided["decision"] == "sent", "check_id"].tolist() == list(range(0, 1000, 101))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_pointers_find_what_a_walk_finds(seed):
     draw = random.Random(seed)

@@ -32,7 +32,13 @@ DECISIONS = "check_id long, task_id long, ts timestamp_ntz, decision string, slo
 OUTBOX = "check_id long, task_id long, ts timestamp_ntz, destination string, code int"
 
 # Of each task: time and slot of its last run, and checks that wait for earlier ones.
-_STATE = "last_time long, last_slot long, ids array<long>, times array<long>, slots array<long>, results array<string>, mute long"
+_STATE = "last_time long, last_slot long, waiting binary, mute long"
+
+# A check that waits.  A task may have millions of them, so each takes 25 bytes.
+_WAITING = np.dtype([("id", "<i8"), ("time", "<i8"), ("slot", "<i8"), ("sends", "?")])
+
+# Decisions passed on at once.
+_ROWS = 100_000
 
 
 def _instant(column: str) -> Column:
@@ -55,8 +61,8 @@ def _judged(ids: np.ndarray, times: np.ndarray, slots: np.ndarray, results: np.n
 def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Judge the checks of one task that no earlier one can precede any more.  A task
     whose last run no longer matters is forgotten."""
-    last_time, last_slot, *waiting, mute = state.get if state.exists else (None, NO_SLOT, [], [], [], [], 0)
-    ids, times, slots, results = ([np.array(part, object if n == 3 else np.int64)] for n, part in enumerate(waiting))
+    last_time, last_slot, waiting, mute = state.get if state.exists else (None, NO_SLOT, b"", 0)
+    parts = [np.frombuffer(waiting, _WAITING)]
     for batch in batches:
         settled = batch["settled"].notna()
         if settled.any():
@@ -64,24 +70,28 @@ def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         batch = batch[~settled]
         if len(batch):
             mute = int(batch["mute"].iloc[0]) * SECOND
-            ids.append(batch["check_id"].to_numpy())
-            times.append(microseconds(batch["ts"]))
-            slots.append(batch["day_slot"].to_numpy())
-            results.append(batch["result"].to_numpy(object))
-    ids, times, slots, results = map(np.concatenate, (ids, times, slots, results))
-    order = np.lexsort((ids, times))
+            part = np.empty(len(batch), _WAITING)
+            part["id"], part["time"] = batch["check_id"], microseconds(batch["ts"])
+            part["slot"], part["sends"] = batch["day_slot"], batch["result"] == "sent"
+            parts.append(part)
+    checks = np.concatenate(parts)
+    parts.clear()
+    checks = checks[np.lexsort((checks["id"], checks["time"]))]
     complete = state.getCurrentWatermarkMs() * 1000 - LATE * SECOND
-    ready = int(np.searchsorted(times[order], complete, "right"))
-    now, later = order[:ready], order[ready:]
+    ready = int(np.searchsorted(checks["time"], complete, "right"))
+    now, later = checks[:ready], checks[ready:]
     if ready:
-        decisions, runs = _judged(ids[now], times[now], slots[now], results[now], mute, last_time, last_slot)
+        results = np.array(["empty", "sent"], object)[now["sends"].astype(np.int8)]
+        decisions, runs = _judged(now["id"], now["time"], now["slot"], results, mute, last_time, last_slot)
         used = np.full(ready, NO_SLOT)
-        used[runs] = slots[now][runs]
-        yield _decisions(key, ids[now], times[now].astype("datetime64[us]"), decisions, used)
+        used[runs] = now["slot"][runs]
+        for at in range(0, ready, _ROWS):
+            part = slice(at, at + _ROWS)
+            yield _decisions(key, now["id"][part], now["time"][part].astype("datetime64[us]"), decisions[part], used[part])
         if len(runs):
-            last_time, last_slot = int(times[now][runs[-1]]), int(used[runs[-1]])
+            last_time, last_slot = int(now["time"][runs[-1]]), int(used[runs[-1]])
     if len(later):
-        needed_until = int(times[later[0]])
+        needed_until = int(later["time"][0])
     elif last_time is None:
         needed_until = None
     else:
@@ -90,7 +100,7 @@ def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         if state.exists:
             state.remove()
         return
-    state.update((last_time, last_slot, *([*map(kind, part[later])] for kind, part in ((int, ids), (int, times), (int, slots), (str, results))), mute))
+    state.update((last_time, last_slot, later.tobytes(), mute))
     state.setTimeoutTimestamp(max((needed_until + LATE * SECOND) // 1000, state.getCurrentWatermarkMs()) + 1)
 
 
