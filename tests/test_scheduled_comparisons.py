@@ -8,8 +8,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import duckdb
 import pytest
 
+from vigil.operators.batch import ChangeSpec, change_report_batch, resolve_batch_periods, tag_rows
 from vigil.plans.runs import due_report_outcomes
 from vigil.plans.scheduled import live_definitions, scheduled_comparisons
+from vigil.sources.tables import read_table
 
 PLACES = Decimal("0.01")
 
@@ -98,3 +100,20 @@ def test_outcomes_count_what_a_report_shows(spark, small_dir):
             assert (row.sections, row.rows) == (len(counts), sum(counts))
         seen.add(template)
     assert len(seen) >= 4
+
+
+def test_only_rows_of_compared_days_are_read_and_they_stay_in_place(spark, small_dir, capsys):
+    facts = read_table(spark, small_dir, "stock_facts")
+    specs = [ChangeSpec(1, "warehouse", "sku", "amount", show_details=3, detail_limit=3), ChangeSpec(2, "region", "item", "qty", interval=7)]
+    periods = resolve_batch_periods(facts, specs)
+    rows = tag_rows(facts, specs, periods)
+    rows.explain()
+    assert "PushedFilters: [In(day" in capsys.readouterr().out
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        change_report_batch(rows, specs, periods).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan.split("BroadcastHashJoin", 1)[1].splitlines()[0]

@@ -81,6 +81,8 @@ def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date:
     whose periods did not resolve are skipped."""
     specs = [s for s in specs if periods.get(s.report_id) is not None]
     tags = []
+    # Few rows are on a day that any report compares, and only those are tried for each.
+    days = sorted({day for s in specs for day in periods[s.report_id]})
     for s in specs:
         prev, cur = periods[s.report_id]
         on = F.col(date).isin(F.lit(prev), F.lit(cur))
@@ -93,7 +95,7 @@ def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date:
             F.coalesce(F.expr(s.value).cast(_VALUE), F.lit(0).cast(_VALUE)).alias("v"),
             (F.col(date) == F.lit(cur)).alias("is_cur"),
             (F.expr(s.link).cast("string") if s.link else F.lit(None).cast("string")).alias("link"))))
-    return facts.select(F.explode(F.array_compact(F.array(*tags))).alias("t")).select("t.*")
+    return facts.where(F.col(date).isin(days)).select(F.explode(F.array_compact(F.array(*tags))).alias("t")).select("t.*")
 
 
 def compared_keys(rows: DataFrame) -> DataFrame:
@@ -171,8 +173,9 @@ def change_report_batch(rows: DataFrame, specs: Sequence[ChangeSpec], periods: d
     movers_rank = Window.partitionBy("report_id").orderBy(F.abs(F.col("change")).desc(), F.col("key"))
     top = diff.withColumn("rank", F.row_number().over(movers_rank)).where(F.col("rank") <= movers)
     rising = (F.col("bucket") == "increase") | ((F.col("bucket") == "normal") & (F.col("change") >= 0))
+    # A few keys of each report, so the rows need not move to meet them.
     parents = ranked.where(F.col("rank") <= show).select("report_id", "key", rising.alias("rising"))
-    children = measured(rows.join(parents.select("report_id", "key"), ["report_id", "key"], "left_semi")
+    children = measured(rows.join(F.broadcast(parents.select("report_id", "key")), ["report_id", "key"], "left_semi")
                         .groupBy("report_id", "key", "detail").agg(*_side_aggs(with_distinct)))
     null_child = F.col("detail").isNull()
     kids = (children.join(parents, ["report_id", "key"])
