@@ -83,3 +83,31 @@ def test_faulty_reports_fail_alone(spark, small_dir, scratch_dir):
     changed = {number for number in before if before[number].status != after[number].status}
     assert changed == set(broken.values())
     assert all(after[number].status == "failed" for number in changed)
+
+
+def test_sources_are_read_once_for_all_reports(spark, tables, scratch_dir):
+    from vigil.plans import runs
+    from vigil.sources.tables import read_table
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def rows_read(template, *infos):
+        before = reads.value
+        outcomes = template(spark, dict(enumerate(infos)), f"{scratch_dir}/{before}")
+        assert all(outcome.error is None and outcome.rows for outcome in outcomes.values())
+        return reads.value - before
+
+    facts = spark.createDataFrame([(dt.date(2025, 1, n % 3 + 1), n % 2, n, n) for n in range(12)], "day date, shop int, item int, qty int")
+    facts.mapInPandas(counted, facts.schema).createOrReplaceTempView("counted_facts")
+    points = read_table(spark, tables, "metric_points")
+    points.mapInPandas(counted, points.schema).createOrReplaceTempView("counted_points")
+    series = {"table": "counted_facts", "groupCol": "shop", "valueExpr": "sum(qty)", "conditions": {"all": "", "few": "qty < 5"}}
+    assert rows_read(runs.series_reports, series, series | {"valueExpr": "count(*)"}, series | {"having": "sum(qty) > 10"}) == 12
+    line = {"sql": ["SELECT x_at, y FROM counted_points"], "names": ["all"], "targets": ["20"]}
+    assert rows_read(runs.progress_reports, line, line | {"cumsum": True}) == 5
+    assert rows_read(runs.table_reports, {"sql": ["SELECT * FROM counted_facts"], "colors": "qty > Q0.5 #ff0000"}) == 12

@@ -4,7 +4,7 @@ long table with a ``section`` column so they are written in a single job
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,13 @@ def change_report(two_days: DataFrame, key: str, detail: str, date: str, measure
             .unionByName(shaped(children, F.lit("detail"), F.col(key), F.col(detail))))
 
 
+def _tagged(df: DataFrame, conditions: Mapping[str, str | None]) -> DataFrame:
+    tags = F.array(*[
+        F.when(F.coalesce(F.expr(c) if c and c.strip() else F.lit(True), F.lit(False)), F.lit(name))
+        for name, c in conditions.items()])
+    return df.withColumn("series", F.explode(tags)).where(F.col("series").isNotNull())
+
+
 def tagged_series(df: DataFrame, key: str, conditions: Mapping[str, str | None], value_expr: str,
                   having: str | None = None) -> DataFrame:
     """Any aggregate expression (SQL text such as ``sum(qty)``) per named
@@ -56,19 +63,28 @@ def tagged_series(df: DataFrame, key: str, conditions: Mapping[str, str | None],
     aggregated once per (key, series).  The tags multiply rows only inside the
     map side, before partial aggregation, so the shuffle carries groups, not
     rows.  ``having`` (an aggregate predicate) filters per series."""
-    tags = F.array_compact(F.array(*[
-        F.when(F.coalesce(F.expr(c) if c and c.strip() else F.lit(True), F.lit(False)), F.lit(name))
-        for name, c in conditions.items()]))
-    exploded = df.withColumn("series", F.explode(tags))
     aggs = [F.expr(value_expr).alias("value")]
     if having:
         aggs.append(F.expr(having).alias("_having"))
-    grouped = exploded.groupBy(key, "series").agg(*aggs)
+    grouped = _tagged(df, conditions).groupBy(key, "series").agg(*aggs)
     if having:
         grouped = grouped.where(F.col("_having")).drop("_having")
     return grouped
 
 
+def tagged_measures(df: DataFrame, key: str, conditions: Mapping[str, str | None],
+                    measures: Sequence[tuple[str, str | None]]) -> DataFrame:
+    """:func:`tagged_series` for several (value, having) pairs in one pass over the
+    rows: (key, series, measure, value), where ``measure`` is the place of the pair."""
+    found = F.array(*[
+        F.struct(F.lit(n).alias("measure"), F.expr(value).cast("double").alias("value"),
+                 (F.expr(having) if having else F.lit(True)).alias("kept"))
+        for n, (value, having) in enumerate(measures)])
+    grouped = _tagged(df, conditions).groupBy(key, "series").agg(found.alias("found"))
+    return (grouped.select(F.col(key).alias("key"), "series", F.explode("found").alias("m"))
+            .where("m.kept").select("key", "series", "m.measure", "m.value"))
+
+
 def flagged_cells_html(rows: DataFrame, by: str, order: list[Column], columns: list[str],
                       rules: list[Rule], limit: int = 10) -> DataFrame:
     """One bounded HTML table per group: the first ``limit`` rows in

@@ -55,7 +55,12 @@ def table_reports(spark: SparkSession, infos: dict[int, dict], root: str, needs_
         try:
             section = spark.sql(query[0])
             rules = [rule for rule in rules_from_text(query[1]) if rule.column in section.columns]
-            write_section(flag_cells(section, rules) if rules else section, path)
+            if rules:  # they read the section before it is written; a cached one keeps its order
+                section.persist()
+            try:
+                write_section(flag_cells(section, rules) if rules else section, path)
+            finally:
+                section.unpersist()
             return spark.read.parquet(path).count()
         except Exception as exc:
             return reason(exc)
@@ -81,7 +86,7 @@ def progress_reports(spark: SparkSession, infos: dict[int, dict], root: str) ->
     """Template: progress of series toward targets; series without a point have no
     table."""
     errors: dict[int, str] = {}
-    paths = one_by_one(lambda some: progress_tables(spark, some), infos, root, errors)
+    paths = one_by_one(lambda some: progress_tables(spark, some, root + "-ends"), infos, root, errors)
     found = spark.read.parquet(*paths).groupBy("report_id").agg(F.count("*"), F.sum("points")).collect() if paths else []
     return _settled(infos, errors, {number: (tables, rows) for number, tables, rows in found}, (0, 0))
 

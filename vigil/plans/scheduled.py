@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.batch import ChangeSpec, change_report_batch, compared_keys, resolve_batch_periods, tag_rows
-from vigil.operators.reports import tagged_series
+from vigil.operators.reports import tagged_measures
 from vigil.operators.series import progress
 from vigil.plans.definitions import definition_checks, report_defs
 from vigil.plans.runner import Outcome
 from vigil.session import join_path, run_folder
-from vigil.sources.sinks import write_section
+from vigil.sources.sinks import stored, write_section
 from vigil.sources.tables import register_tables
 
 SOURCE_TABLES = ("stock_facts", "metric_points", "kpi_targets")
@@ -58,9 +58,9 @@ def one_by_one(build: Callable[[dict], DataFrame], infos: dict[int, dict], path:
             for found in one_by_one(build, {number: infos[number] for number in half}, f"{path}-{n}", errors)]
 
 
-def series_table(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
-    """The tables of multi-series definitions that have table, groupCol, valueExpr,
-    conditions and having in common.
+def series_table(spark: SparkSession, infos: Mapping[int, dict], root: str) -> DataFrame:
+    """The tables of multi-series definitions that have table, groupCol and conditions
+    in common.  Their source is read once; its groups are kept below ``root``.
 
     Every key that any series has is a row of each.  Shares come first, then running
     sums in key order, which pass over gaps, then zeros for gaps; a definition
@@ -68,18 +68,19 @@ def series_table(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
     values."""
     info = next(iter(infos.values()))
     names = list(info["conditions"])
-    found = (tagged_series(spark.table(info["table"]), info["groupCol"], info["conditions"], info["valueExpr"],
-                           info.get("having") or None)
-             .select(F.col(info["groupCol"]).alias("key"), "series", F.col("value").cast("double").alias("value"))
-             .where("key is not null"))
+    measure = {number: (i["valueExpr"], i.get("having") or None) for number, i in infos.items()}
+    measures = list(dict.fromkeys(measure.values()))
+    found = stored(tagged_measures(spark.table(info["table"]), info["groupCol"], info["conditions"], measures)
+                   .where("key is not null"), root)
     options = spark.createDataFrame(
-        [(number, bool(i.get("percent")), bool(i.get("cumsum")), bool(i.get("fillna")), [str(key) for key in i.get("keys") or []])
+        [(number, measures.index(measure[number]), bool(i.get("percent")), bool(i.get("cumsum")), bool(i.get("fillna")),
+          [str(key) for key in i.get("keys") or []])
          for number, i in infos.items()],
-        "report_id long, percent boolean, cumsum boolean, fillna boolean, keys array<string>")
-    keys = found.select("key").distinct()
-    grid = (keys.withColumn("series", F.explode(F.array(*map(F.lit, names)))).join(found, ["key", "series"], "left")
+        "report_id long, measure int, percent boolean, cumsum boolean, fillna boolean, keys array<string>")
+    keys = found.select("measure", "key").distinct()
+    grid = (keys.withColumn("series", F.explode(F.array(*map(F.lit, names)))).join(found, ["measure", "key", "series"], "left")
             # A handful of definitions, each with its own copy of the table.
-            .crossJoin(F.broadcast(options)))
+            .join(F.broadcast(options), "measure"))
     series = Window.partitionBy("report_id", "series")
     share = F.try_divide("value", F.sum("value").over(series))
     grid = grid.withColumn("value", F.when(F.col("percent"), share).otherwise(F.col("value")))
@@ -89,9 +90,9 @@ def series_table(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
     shown = grid.select("report_id", "series", F.col("key").cast("string").alias("group_key"), "value",
                         F.nullif(F.array_position("keys", F.col("key").cast("string")), F.lit(0)).cast("int").alias("key_pos"),
                         F.lit(True).alias("found"))
-    asked = options.select("report_id", F.posexplode("keys").alias("at", "group_key")).groupBy("report_id", "group_key").agg(
-        (F.min("at") + 1).cast("int").alias("key_pos"))
-    absent = (asked.join(keys.select(F.col("key").cast("string").alias("group_key")), "group_key", "left_anti")
+    asked = options.select("report_id", "measure", F.posexplode("keys").alias("at", "group_key")).groupBy(
+        "report_id", "measure", "group_key").agg((F.min("at") + 1).cast("int").alias("key_pos"))
+    absent = (asked.join(keys.select("measure", F.col("key").cast("string").alias("group_key")), ["measure", "group_key"], "left_anti")
               .select("report_id", F.explode(F.array(*map(F.lit, names))).alias("series"), "group_key",
                       F.lit(None).cast("double").alias("value"), "key_pos", F.lit(False).alias("found")))
     return shown.unionByName(absent)
@@ -108,11 +109,11 @@ def multi_series_tables(spark: SparkSession, infos: Mapping[int, dict], root: st
     the errors by definition."""
     shared: dict[str, dict[int, dict]] = {}
     for number, info in infos.items():
-        core = [info.get(name) for name in ("table", "groupCol", "valueExpr", "conditions", "having")]
+        core = [info.get(name) for name in ("table", "groupCol", "conditions")]
         shared.setdefault(json.dumps(core), {})[number] = info
     errors: dict[int, str] = {}
     paths = [path for n, group in enumerate(shared.values())
-             for path in one_by_one(lambda some: series_table(spark, some), group, join_path(root, f"series-{n}"), errors)]
+             for path in one_by_one(lambda some: series_table(spark, some, root), group, join_path(root, f"series-{n}"), errors)]
     return paths, errors
 
 
@@ -135,11 +136,11 @@ def target_rows(text: str | None) -> list[tuple[dt.datetime | None, float]]:
     return [(dt.datetime.fromisoformat(str(at)), float(target)) for at, target in value]
 
 
-def progress_tables(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame:
+def progress_tables(spark: SparkSession, infos: Mapping[int, dict], root: str) -> DataFrame:
     """Latest value and completion of every series of progress definitions.
 
-    Each distinct query runs once.  A running sum ends at the sum of all values, so
-    no series has to be put in order."""
+    Each distinct query runs once, and what it finds is kept below ``root``.  A running
+    sum ends at the sum of all values, so no series has to be put in order."""
     queries: dict[str, int] = {}
     members, targets = [], []
     for number, info in infos.items():
@@ -154,8 +155,8 @@ def progress_tables(spark: SparkSession, infos: Mapping[int, dict]) -> DataFrame
         part = rows.select(F.lit(query).alias("query"), x.cast("timestamp_ntz").alias("x"), y.cast("double").alias("y"))
         points = part if points is None else points.union(part)
     place = F.struct("x", "y")
-    ends = (points.where("x is not null and y is not null and not isnan(y)").groupBy("query")
-            .agg(F.count("*").alias("points"), F.min(place).alias("first"), F.max(place).alias("last"), F.sum("y").alias("total")))
+    ends = stored(points.where("x is not null and y is not null and not isnan(y)").groupBy("query")
+                  .agg(F.count("*").alias("points"), F.min(place).alias("first"), F.max(place).alias("last"), F.sum("y").alias("total")), root)
     series = (spark.createDataFrame(members, "member string, report_id long, pos int, name string, query int, cumsum boolean")
               .join(ends, "query")
               .select("member", "report_id", "pos", "name", "points", F.col("first.x").alias("first_at"), F.col("first.y").alias("first_y"),
@@ -173,7 +174,7 @@ def scheduled_progress(spark: SparkSession, data_dir: str, out_dir: str | None =
     register_tables(spark, data_dir, SOURCE_TABLES)
     errors: dict[int, str] = {}
     infos = live_definitions(spark, data_dir, "lines")
-    paths = one_by_one(lambda some: progress_tables(spark, some), infos, join_path(root, "progress"), errors) if infos else []
+    paths = one_by_one(lambda some: progress_tables(spark, some, root), infos, join_path(root, "progress"), errors) if infos else []
     return _finish(spark, root, paths, PROGRESS_SCHEMA, errors)
 
 
