@@ -86,6 +86,7 @@ def test_faulty_reports_fail_alone(spark, small_dir, scratch_dir):
 
 
 def test_sources_are_read_once_for_all_reports(spark, tables, scratch_dir):
+    """Comparisons read theirs twice: for the days to compare, then for their rows."""
     from vigil.plans import runs
     from vigil.sources.tables import read_table
 
@@ -111,3 +112,5 @@ def test_sources_are_read_once_for_all_reports(spark, tables, scratch_dir):
     line = {"sql": ["SELECT x_at, y FROM counted_points"], "names": ["all"], "targets": ["20"]}
     assert rows_read(runs.progress_reports, line, line | {"cumsum": True}) == 5
     assert rows_read(runs.table_reports, {"sql": ["SELECT * FROM counted_facts"], "colors": "qty > Q0.5 #ff0000"}) == 12
+    change = {"table": "counted_facts", "mainCol": "shop", "detailCol": "item", "value": "qty", "showDetails": 2, "detailLimit": 2}
+    assert rows_read(runs.change_reports, change, change | {"distinct": True, "where": "qty > 0"}) == 24

@@ -12,7 +12,7 @@ shuffle carries per-report groups, not rows.  Per-report parameters
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,20 +53,25 @@ def _map(values: dict) -> Column:
 
 
 def resolve_batch_periods(facts: DataFrame, specs: Sequence[ChangeSpec], date: str = "day") -> dict:
-    """Per report, (previous, current) or None when a day is missing.  Two
-    aggregate passes serve every report: current days per distinct filter,
-    then baselines per distinct (filter, interval)."""
+    """Per report, (previous, current) or None when a day is missing.  The facts are
+    read once, for the days on which each distinct filter holds; current days, and then
+    baselines per distinct (filter, interval), come from those."""
     wheres = sorted({s.where or "" for s in specs})
     cond = {w: F.coalesce(F.expr(w), F.lit(False)) if w else F.lit(True) for w in wheres}
-    row = facts.agg(*[F.max(F.when(cond[w], F.col(date))).alias(f"c{i}") for i, w in enumerate(wheres)]).first()
-    current = {w: row[f"c{i}"] for i, w in enumerate(wheres)}
-    pairs = sorted({(s.where or "", s.interval) for s in specs if current[s.where or ""] is not None})
-    baselines = {}
-    if pairs:
-        cols = [F.max(F.when(cond[w] & (F.col(date) < F.lit(current[w] - dt.timedelta(days=iv))), F.col(date)))
-                .alias(f"p{i}") for i, (w, iv) in enumerate(pairs)]
-        prow = facts.agg(*cols).first()
-        baselines = {pair: prow[f"p{i}"] for i, pair in enumerate(pairs)}
+    days = facts.groupBy(F.col(date).alias("at")).agg(*[F.bool_or(cond[w]).alias(f"w{i}") for i, w in enumerate(wheres)]).persist()
+    try:
+        holds = {w: F.col(f"w{i}") for i, w in enumerate(wheres)}
+        row = days.agg(*[F.max(F.when(holds[w], F.col("at"))).alias(f"c{i}") for i, w in enumerate(wheres)]).first()
+        current = {w: row[f"c{i}"] for i, w in enumerate(wheres)}
+        pairs = sorted({(s.where or "", s.interval) for s in specs if current[s.where or ""] is not None})
+        baselines = {}
+        if pairs:
+            cols = [F.max(F.when(holds[w] & (F.col("at") < F.lit(current[w] - dt.timedelta(days=iv))), F.col("at")))
+                    .alias(f"p{i}") for i, (w, iv) in enumerate(pairs)]
+            prow = days.agg(*cols).first()
+            baselines = {pair: prow[f"p{i}"] for i, pair in enumerate(pairs)}
+    finally:
+        days.unpersist()
     out = {}
     for s in specs:
         cur = current[s.where or ""]
@@ -75,14 +80,17 @@ def resolve_batch_periods(facts: DataFrame, specs: Sequence[ChangeSpec], date: s
     return out
 
 
+def compared_rows(facts: DataFrame, periods: dict, date: str = "day") -> DataFrame:
+    """The facts of all days that any report compares."""
+    return facts.where(F.col(date).isin(sorted({day for days in periods.values() if days for day in days})))
+
+
 def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date: str = "day") -> DataFrame:
     """(report_id, key, detail, v, is_cur, link) rows: every fact row once per
     report whose filter holds on one of that report's two days.  Reports
     whose periods did not resolve are skipped."""
     specs = [s for s in specs if periods.get(s.report_id) is not None]
     tags = []
-    # Few rows are on a day that any report compares, and only those are tried for each.
-    days = sorted({day for s in specs for day in periods[s.report_id]})
     for s in specs:
         prev, cur = periods[s.report_id]
         on = F.col(date).isin(F.lit(prev), F.lit(cur))
@@ -95,15 +103,9 @@ def tag_rows(facts: DataFrame, specs: Sequence[ChangeSpec], periods: dict, date:
             F.coalesce(F.expr(s.value).cast(_VALUE), F.lit(0).cast(_VALUE)).alias("v"),
             (F.col(date) == F.lit(cur)).alias("is_cur"),
             (F.expr(s.link).cast("string") if s.link else F.lit(None).cast("string")).alias("link"))))
-    return facts.where(F.col(date).isin(days)).select(F.explode(F.array_compact(F.array(*tags))).alias("t")).select("t.*")
-
-
-def compared_keys(rows: DataFrame) -> DataFrame:
-    """One row per report in ``rows`` (from :func:`tag_rows`) with the section
-    'compared': its rank is the number of keys found on both days."""
-    keys = rows.where(F.col("key").isNotNull()).groupBy("report_id", "key").agg(F.count_distinct("is_cur").alias("days"))
-    return keys.groupBy("report_id").agg(F.count_if(F.col("days") == 2).cast("int").alias("rank")).select(
-        "report_id", F.lit("compared").alias("section"), "rank")
+    # Few rows are on a day that any report compares, and only those are tried for each.
+    few = compared_rows(facts, {s.report_id: periods[s.report_id] for s in specs}, date)
+    return few.select(F.explode(F.array(*tags)).alias("t")).where("t is not null").select("t.*")
 
 
 def _side_aggs(distinct: bool) -> list[Column]:
@@ -118,6 +120,12 @@ def _side_aggs(distinct: bool) -> list[Column]:
     return cols
 
 
+def _merged_aggs() -> list[Column]:
+    """The aggregates of :func:`_side_aggs`, but distinct ones, over groups that have them."""
+    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "rows": F.sum}
+    return [f(f"{side}_{name}").alias(f"{side}_{name}") for side in "pc" for name, f in merge.items()]
+
+
 def _pick(side: str, aggregate: Column, distinct: Column, with_distinct: bool) -> Column:
     plain = (F.when(aggregate == "count", F.col(f"{side}_count").cast(_VALUE))
               .when(aggregate == "avg", F.try_divide(F.col(f"{side}_sum"), F.col(f"{side}_count")).cast(_VALUE))
@@ -133,11 +141,13 @@ def _pick(side: str, aggregate: Column, distinct: Column, with_distinct: bool) -
 
 
 def change_report_batch(rows: DataFrame, specs: Sequence[ChangeSpec], periods: dict,
-                        movers: int = 10) -> DataFrame:
+                        movers: int = 10, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Stacked sections of every report whose periods resolved: 'total',
     'movers', one section per bucket, and 'detail' drill-downs, with
-    ``report_id`` leading every row.  ``rows`` comes from :func:`tag_rows`;
-    it feeds three aggregates, so callers on large inputs persist it."""
+    ``report_id`` leading every row.  ``rows`` comes from :func:`tag_rows`.
+    ``keep`` stores rows that several sections need, here the groups by key, so that
+    they are computed once.  With it there is also a section 'compared' of one row per
+    report, whose rank is the number of keys found on both days."""
     specs = [s for s in specs if periods.get(s.report_id) is not None]
     if not specs:
         return rows.sparkSession.createDataFrame(
@@ -156,8 +166,12 @@ def change_report_batch(rows: DataFrame, specs: Sequence[ChangeSpec], periods: d
                          _pick("c", aggregate, distinct, with_distinct).alias("current"),
                          (F.col("p_rows") > 0).alias("in_prev"), (F.col("c_rows") > 0).alias("in_cur"))
 
-    per_key = measured(rows.groupBy("report_id", "key").agg(*_side_aggs(with_distinct)))
-    totals = measured(rows.groupBy("report_id").agg(*_side_aggs(with_distinct)))
+    groups = rows.groupBy("report_id", "key").agg(*_side_aggs(with_distinct))
+    if keep:
+        groups = keep(groups)
+    per_key = measured(groups)
+    totals = measured(rows.groupBy("report_id").agg(*_side_aggs(True)) if with_distinct
+                      else groups.groupBy("report_id").agg(*_merged_aggs()))
     diff = (per_key.where(F.col("key").isNotNull() & F.col("in_prev") & F.col("in_cur"))
             .withColumn("change", F.col("current") - F.col("previous"))
             .withColumn("ratio", ratio(F.col("change"), F.col("previous"))))
@@ -198,7 +212,12 @@ def change_report_batch(rows: DataFrame, specs: Sequence[ChangeSpec], periods: d
                          F.col("rank").cast("int").alias("rank"))
 
     none = F.lit(None)
-    return (shaped(totals.withColumn("rank", F.lit(1)), F.lit("total"), none, none)
+    sections = (shaped(totals.withColumn("rank", F.lit(1)), F.lit("total"), none, none)
             .unionByName(shaped(top, F.lit("movers"), none, F.col("key")))
             .unionByName(shaped(ranked, F.col("bucket"), none, F.col("key")))
             .unionByName(shaped(kids, F.lit("detail"), F.col("key"), F.col("detail"))))
+    if not keep:
+        return sections
+    both = F.count_if(F.col("key").isNotNull() & F.col("in_prev") & F.col("in_cur")).cast("int")
+    compared = per_key.groupBy("report_id").agg(both.alias("rank")).withColumn("section", F.lit("compared"))
+    return sections.unionByName(compared, allowMissingColumns=True)

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.batch import ChangeSpec, change_report_batch, compared_keys, resolve_batch_periods, tag_rows
+from vigil.operators.batch import ChangeSpec, change_report_batch, compared_rows, resolve_batch_periods, tag_rows
 from vigil.operators.reports import tagged_measures
 from vigil.operators.series import progress
 from vigil.plans.definitions import definition_checks, report_defs
@@ -190,21 +191,28 @@ def change_spec(number: int, info: Mapping) -> ChangeSpec:
 
 def comparison_tables(spark: SparkSession, infos: Mapping[int, dict], root: str, outcomes: dict[int, Outcome]) -> list[str]:
     """Write the sections of all period-comparison definitions below ``root`` and
-    return the paths.  Definitions over one table share a scan; distinct measures keep
-    more rows, so they have one of their own.  Failures are put into ``outcomes``."""
+    return the paths.  Definitions over one table share its scans: one finds the days
+    to compare, one keeps the rows of those days below ``root``, and all sections come
+    from these.  Failures are put into ``outcomes``."""
     shared: dict[tuple, dict[int, dict]] = {}
     for number, info in infos.items():
-        shared.setdefault((info.get("table"), info.get("date") or "day", bool(info.get("distinct"))), {})[number] = info
+        shared.setdefault((info.get("table"), info.get("date") or "day"), {})[number] = info
     paths, errors = [], {}
-    for n, ((table, date, _), group) in enumerate(shared.items()):
+    for n, ((table, date), group) in enumerate(shared.items()):
         def build(some: dict[int, dict]) -> DataFrame:
             facts = spark.table(table)
             specs = [change_spec(number, info) for number, info in some.items()]
             periods = resolve_batch_periods(facts, specs, date)
             for number in (number for number, days in periods.items() if days is None):
                 outcomes[number] = Outcome(error="no two days to compare")
-            rows = tag_rows(facts, specs, periods, date)
-            return change_report_batch(rows, specs, periods).unionByName(compared_keys(rows), allowMissingColumns=True)
+            few = stored(compared_rows(facts, periods, date), root)
+            sections = []
+            # Distinct measures need other aggregates, which the rest should not pay for.
+            for distinct in (False, True):
+                own = [spec for spec in specs if spec.distinct == distinct and periods[spec.report_id]]
+                if own:
+                    sections.append(change_report_batch(tag_rows(few, own, periods, date), own, periods, keep=partial(stored, root=root)))
+            return reduce(DataFrame.unionByName, sections) if sections else spark.createDataFrame([], CHANGE_SCHEMA)
         paths += one_by_one(build, group, join_path(root, f"changes-{n}"), errors)
     outcomes |= {number: Outcome(error=error) for number, error in errors.items()}
     return paths
